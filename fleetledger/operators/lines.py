@@ -121,7 +121,14 @@ def last_line_attributes(lines: DataFrame) -> DataFrame:
     return last_attributes(annotate_lines(lines))
 
 
-def po_conflicts(a: DataFrame, rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) -> DataFrame:
+def sequence_sample_source(lines: DataFrame) -> DataFrame:
+    """Raw lines shaped like the PO sequences, a cheap frame to pick piece boundaries from."""
+    return lines.select(*GROUP, nulls_last_key(ORDER_COLS).alias("okey"),
+                        F.col("po_distribution_id").isNotNull().cast("int").alias("kind"))
+
+
+def po_conflicts(a: DataFrame, rows_per_piece: int = DEFAULT_ROWS_PER_PIECE,
+                 sample_from: DataFrame | None = None) -> DataFrame:
     """Per group: adjacent costed lines matched to different POs.
 
     Lines without a PO distribution compare converted PO numbers; lines with one
@@ -134,7 +141,7 @@ def po_conflicts(a: DataFrame, rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) ->
         F.col("po_distribution_id").isNotNull().cast("int").alias("kind"),
         F.when(F.col("po_distribution_id").isNotNull(), F.col("po_header_id").cast("string"))
          .otherwise(F.col("conv_po_num")).alias("val"))
-    changes = adjacent_change(seq, GROUP + ["kind"], "okey", "val", rows_per_piece)
+    changes = adjacent_change(seq, GROUP + ["kind"], "okey", "val", rows_per_piece, sample_from)
     return changes.groupBy(*GROUP).agg(
         F.coalesce(F.max(F.when(F.col("kind") == 0, F.col("changed"))), F.lit(False)).alias("conv_po_conflict"),
         F.coalesce(F.max(F.when(F.col("kind") == 1, F.col("changed"))), F.lit(False)).alias("header_conflict"),
@@ -144,7 +151,7 @@ def po_conflicts(a: DataFrame, rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) ->
 def multiple_po_check(lines: DataFrame, rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) -> DataFrame:
     a = annotate_lines(lines)
     groups = a.select(*GROUP).distinct()
-    c = po_conflicts(a, rows_per_piece)
+    c = po_conflicts(a, rows_per_piece, sequence_sample_source(lines))
     out = null_safe_join(groups, c, GROUP, "left")
     return out.select(*GROUP, F.coalesce("conv_po_conflict", F.lit(False)).alias("conv_po_conflict"),
                       F.coalesce("header_conflict", F.lit(False)).alias("header_conflict"))
@@ -169,14 +176,15 @@ def unmatched_po_check(lines: DataFrame) -> DataFrame:
     return agg.where((F.col("costed_lines") > 0) & (F.col("matched") == 0)).drop("matched")
 
 
-def line_checks(a: DataFrame, rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) -> DataFrame:
+def line_checks(a: DataFrame, rows_per_piece: int = DEFAULT_ROWS_PER_PIECE,
+                sample_from: DataFrame | None = None) -> DataFrame:
     """Per group of annotated lines, everything the invoice message needs.
 
     Columns: group keys, ``last_conflict`` (struct or NULL), ``company_failures``
     (after the last conflict when there is one, else all), ``unknown_first``
     (an unknown tag precedes every company failure), ``line_error``.
     """
-    conflicts = po_conflicts(a, rows_per_piece)
+    conflicts = po_conflicts(a, rows_per_piece, sample_from)
     with_p = null_safe_join(a, conflicts.select(*GROUP, "last_conflict"), GROUP, "left")
     fail = ~F.col("company_ok")
     unknown = F.col("costed") & ~exact_in(F.col("tag"), schemas.BUCKETS)

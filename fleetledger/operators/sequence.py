@@ -33,21 +33,26 @@ def _literal(value, dtype: DataType) -> Column:
 
 
 def range_pieces(df: DataFrame, group_cols: Sequence[str], key_col: str,
-                 rows_per_piece: int = DEFAULT_ROWS_PER_PIECE, max_pieces: int = 4096) -> DataFrame:
+                 rows_per_piece: int = DEFAULT_ROWS_PER_PIECE, max_pieces: int = 4096,
+                 sample_from: DataFrame | None = None) -> DataFrame:
     """Add an int column ``piece``: consecutive key ranges over (group, key) order.
 
     Pieces are numbered in key order, so within one group a higher piece holds
     later keys.  The boundaries are literals chosen from a bounded sample, so
-    recomputation after a lost executor gives the same pieces.
+    recomputation after a lost executor gives the same pieces.  ``sample_from``
+    may name a cheaper frame with the same group and key columns (for example
+    the raw scan the rows were derived from) to draw the sample from.
     """
-    total = df.count()
+    source = df if sample_from is None else sample_from
+    total = source.count()
     pieces = min(max_pieces, math.ceil(total / max(rows_per_piece, 1)))
     if pieces <= 1:
         return df.withColumn("piece", F.lit(0))
     sort_key = F.struct(nulls_last_key(list(group_cols), "g").alias("g"), F.col(key_col).alias("k"))
     keyed = df.withColumn("__sk", sort_key)
     fraction = min(1.0, pieces * SAMPLE_ROWS_PER_PIECE / total)
-    sample = keyed.select("__sk").sample(False, fraction, seed=17).orderBy("__sk").collect()
+    sample = (source.select(sort_key.alias("__sk")).sample(False, fraction, seed=17)
+              .orderBy("__sk").collect())
     if len(sample) < 2:
         return df.withColumn("piece", F.lit(0))
     sk_type = keyed.schema["__sk"].dataType
@@ -61,13 +66,14 @@ def range_pieces(df: DataFrame, group_cols: Sequence[str], key_col: str,
 
 
 def running_total(df: DataFrame, group_cols: Sequence[str], key_col: str, weight_col: str,
-                  out_col: str = "running", rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) -> DataFrame:
+                  out_col: str = "running", rows_per_piece: int = DEFAULT_ROWS_PER_PIECE,
+                  sample_from: DataFrame | None = None) -> DataFrame:
     """Sum of ``weight_col`` over rows of the same group with key at or before this row's.
 
     Keys must be unique within a group (aggregate repeats into a weight first).
     """
     group_cols = list(group_cols)
-    p = range_pieces(df, group_cols, key_col, rows_per_piece)
+    p = range_pieces(df, group_cols, key_col, rows_per_piece, sample_from=sample_from)
     piece_totals = p.groupBy(*group_cols, "piece").agg(F.sum(weight_col).alias("__pt"))
     before = Window.partitionBy(*group_cols).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = piece_totals.select(*group_cols, "piece",
@@ -79,7 +85,7 @@ def running_total(df: DataFrame, group_cols: Sequence[str], key_col: str, weight
 
 
 def adjacent_change(df: DataFrame, group_cols: Sequence[str], key_col: str, val_col: str,
-                    rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) -> DataFrame:
+                    rows_per_piece: int = DEFAULT_ROWS_PER_PIECE, sample_from: DataFrame | None = None) -> DataFrame:
     """Per group, whether two consecutive rows (in key order) hold different non-NULL values.
 
     A NULL value between two values breaks the comparison.  Returns the group
@@ -87,7 +93,7 @@ def adjacent_change(df: DataFrame, group_cols: Sequence[str], key_col: str, val_
     the last such pair.
     """
     group_cols = list(group_cols)
-    p = range_pieces(df, group_cols, key_col, rows_per_piece)
+    p = range_pieces(df, group_cols, key_col, rows_per_piece, sample_from=sample_from)
     w = Window.partitionBy(*group_cols, "piece").orderBy(key_col)
     prev = F.lag(F.col(val_col)).over(w)
     q = p.withColumn("__prev", prev)

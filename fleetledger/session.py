@@ -30,6 +30,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.ansi.enabled": "true",
     }
     if driver_memory:
@@ -59,6 +60,14 @@ def checkpoint_dir(spark: SparkSession, local_default: bool = False) -> str:
     return path
 
 
+def ensure_checkpointing(spark: SparkSession, local_default: bool = False) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared checkpoint folder and return it."""
+    path = checkpoint_dir(spark, local_default)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
 def scratch_path(spark: SparkSession, name: str, local_default: bool = True) -> str:
     """A new, unused sub-folder of the checkpoint folder for one job's written tables."""
     base = checkpoint_dir(spark, local_default=local_default)
