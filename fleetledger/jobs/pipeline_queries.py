@@ -26,3 +26,124 @@ def invoice_extract(spark: SparkSession, folder: str) -> DataFrame:
 def invoice_extract_open_only(spark: SparkSession, folder: str) -> DataFrame:
     """The next ledger after the same run under the earlier profile."""
     return _extract(spark, folder, S.PROFILE_OPEN_ONLY).ledger
+
+
+def _vehicle_state(spark: SparkSession, folder: str):
+    from fleetledger.plans.vehicle_load import VehicleState
+    from fleetledger.session import ensure_checkpointing, scratch_path
+    ensure_checkpointing(spark, local_default=True)
+    t = Tables(spark, folder)
+    state = VehicleState(spark, scratch_path(spark, "vehicle_state"))
+    state.initialise(t.vehicle_master, t.vehicle_feed)
+    return t, state, params.load_run(t.vehicle_records, t.load_runs)
+
+
+def vehicle_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The next vehicle master after loading the busiest type 01 run."""
+    from fleetledger.plans.vehicle_load import run_vehicle_load
+    t, state, run = _vehicle_state(spark, folder)
+    result = run_vehicle_load(state, t.vehicle_records, t.org_lookups, t.load_runs, run,
+                              F.lit(params.RUN_TS))
+    return result.master
+
+
+def vehicle_load_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """A load stopped after staging and the master write, then run again to the end; returns the master."""
+    from fleetledger.plans.vehicle_load import run_vehicle_load
+    t, state, run = _vehicle_state(spark, folder)
+    ts = F.lit(params.RUN_TS)
+    run_vehicle_load(state, t.vehicle_records, t.org_lookups, t.load_runs, run, ts, stop_after="master")
+    result = run_vehicle_load(state, t.vehicle_records, t.org_lookups, t.load_runs, run, ts)
+    return result.master
+
+
+def table_stream_path(folder: str, name: str) -> str:
+    """Path pattern a file stream reads a table's arriving files from."""
+    import os
+    return os.path.join(folder, f"{name}.parque[t]")
+
+
+def streaming_feed_action_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed counts per load, computed by a stream over the feed files and read from its sink."""
+    from fleetledger.session import ensure_checkpointing, scratch_path
+    from fleetledger.streaming.feeds import read_feed_action_counts, start_feed_action_counts
+    ensure_checkpointing(spark, local_default=True)
+    base = scratch_path(spark, "feed_counts")
+    q = start_feed_action_counts(spark, table_stream_path(folder, "vehicle_feed"), f"{base}/sink", f"{base}/_ckpt")
+    q.awaitTermination()
+    return read_feed_action_counts(spark, f"{base}/sink")
+
+
+def streaming_ledger_registration(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger ids after registering every arriving header file into the starting ledger."""
+    from fleetledger.session import ensure_checkpointing, scratch_path
+    from fleetledger.sources import store
+    from fleetledger.streaming.registration import current_ledger, start_ledger_registration
+    ensure_checkpointing(spark, local_default=True)
+    base = scratch_path(spark, "ledger_stream")
+    store.write_snapshot(Tables(spark, folder).invoice_ledger, f"{base}/ledger")
+    q = start_ledger_registration(spark, table_stream_path(folder, "invoice_headers"), f"{base}/ledger",
+                                  f"{base}/_ckpt")
+    q.awaitTermination()
+    return current_ledger(spark, f"{base}/ledger").select("invoice_id", "record_id", "sent_status", "error_flag")
+
+
+def streaming_vehicle_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The vehicle master after a stream loads every arriving run, one load per run id."""
+    from fleetledger.session import scratch_path
+    from fleetledger.streaming.vehicle_loads import start_vehicle_loads
+    t, state, _ = _vehicle_state(spark, folder)
+    q = start_vehicle_loads(spark, table_stream_path(folder, "vehicle_records"), state, t.org_lookups,
+                            t.load_runs, scratch_path(spark, "vehicle_stream_ckpt"))
+    q.awaitTermination()
+    from fleetledger import schemas
+    return state.read("vehicle_master", schemas.VEHICLE_MASTER)
+
+
+RESUME_PAGE_SIZE = 5
+
+
+def invoice_extract_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest run extracted in pages, stopped after the first page and resumed to the end."""
+    from fleetledger.plans.replay import run_extract_paged
+    from fleetledger.session import ensure_checkpointing, scratch_path
+    from fleetledger.sources import store
+    ensure_checkpointing(spark, local_default=True)
+    t = Tables(spark, folder)
+    region, run = params.invoice_region_run(t.invoice_headers)
+    base = scratch_path(spark, "ledger_paged")
+    store.write_snapshot(t.invoice_ledger, f"{base}/ledger", version="initial")
+    ts = F.lit(params.RUN_TS)
+    run_extract_paged(spark, f"{base}/ledger", t.invoice_headers, t.invoice_lines, region, run, ts,
+                      RESUME_PAGE_SIZE, f"{base}/work", max_pages=1)
+    return run_extract_paged(spark, f"{base}/ledger", t.invoice_headers, t.invoice_lines, region, run, ts,
+                             RESUME_PAGE_SIZE, f"{base}/work")
+
+
+def invoice_multi_run_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after replaying every region's extract runs in run order."""
+    from fleetledger.plans.replay import replay_history
+    from fleetledger.session import ensure_checkpointing
+    ensure_checkpointing(spark, local_default=True)
+    t = Tables(spark, folder)
+    return replay_history(t.invoice_headers, t.invoice_lines, t.invoice_ledger, F.lit(params.RUN_TS))
+
+
+def invoice_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every validation outcome of the busiest run's pending invoices, side by side."""
+    from fleetledger.plans.validation import validation_report
+    t = Tables(spark, folder)
+    region, run = params.invoice_region_run(t.invoice_headers)
+    return validation_report(t.invoice_headers, t.invoice_lines, t.invoice_ledger, region, run)
+
+
+def invoice_error_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk that each pending invoice of the busiest run ends in Error or Manual, learnt from the ledger."""
+    from fleetledger.operators import ledger as L
+    from fleetledger.plans.risk import score, train, training_set
+    t = Tables(spark, folder)
+    region, run = params.invoice_region_run(t.invoice_headers)
+    model = train(training_set(t.invoice_headers, t.invoice_lines, t.invoice_ledger).cache())
+    pending = L.representative_headers(S.pending_reprocess(t.invoice_headers, t.invoice_ledger, region, run)
+                                       .drop("ledger_status", "prior_status", "in_ledger"))
+    return score(model, pending, t.invoice_lines)

@@ -67,16 +67,45 @@ def _line_work_condition(pay_col: str, amount_col: str, vin_col: str) -> Column:
     return go & ~bad_vin & S.allows_line_work()
 
 
-def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region: str, run: str | None,
+def _scoped_selection(headers: DataFrame, ledger: DataFrame, scope: DataFrame) -> DataFrame:
+    """Selection for explicit (invoice, region, run) steps, reprocess rules."""
+    cond = ((headers.invoice_id == scope.s_invoice_id) & (headers.region == scope.x_region)
+            & (headers.oic_instance_id == scope.x_run))
+    scoped = headers.join(scope, cond).drop("s_invoice_id").distinct()
+    joined = scoped.join(S.ledger_state(ledger), "invoice_id", "left")
+    prior = F.when(exact_in(F.col("ledger_status"), S.TERMINAL), F.lit(None).cast("string")) \
+        .otherwise(F.col("ledger_status"))
+    sel = (joined.withColumn("prior_status", prior)
+           .withColumn("in_ledger", F.coalesce(F.col("in_ledger"), F.lit(False))))
+    info = sel.select("invoice_id", "prior_status", "in_ledger", "x_region", "x_run").distinct()
+    rep = L.representative_headers(sel.drop("prior_status", "in_ledger", "ledger_status", "x_region", "x_run"))
+    return rep.join(info, "invoice_id")
+
+
+def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region: str | None, run: str | None,
                 run_ts: Column, profile: str = S.PROFILE_REPROCESS,
-                rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) -> ExtractResult:
+                rows_per_piece: int = DEFAULT_ROWS_PER_PIECE, scope: DataFrame | None = None) -> ExtractResult:
+    """Run the extract for one region and run, or for explicit steps.
+
+    ``scope`` (columns ``invoice_id``, ``region``, ``run``) processes each listed
+    invoice under its own region and run in the same plan; invoices are
+    independent within a run, so many runs' invoices can be stepped at once.
+    """
     run_ts = run_ts.cast("timestamp_ntz")
     spark = headers.sparkSession
     ensure_checkpointing(spark, local_default=True)
     # The selected headers are a small, reused input of every later step: write
     # them once to the shared checkpoint folder and cut the lineage there.
-    sel = _selected(headers, ledger, region, run, profile).checkpoint(eager=True)
-    run_col = F.lit(run) if run is not None else F.col("h_oic_instance_id")
+    if scope is None:
+        sel = _selected(headers, ledger, region, run, profile).withColumns(
+            {"x_region": F.lit(region).cast("string"), "x_run": F.lit(run).cast("string")})
+    else:
+        sel = _scoped_selection(headers, ledger, scope.select(
+            F.col("invoice_id").alias("s_invoice_id"), F.col("region").alias("x_region"),
+            F.col("run").alias("x_run")))
+        run = None
+    sel = sel.checkpoint(eager=True)
+    run_col = F.coalesce(F.col("x_run"), F.col("h_oic_instance_id"))
     ledger_cols = [f.name for f in schemas.INVOICE_LEDGER.fields]
 
     # 2. base ledger rows of the selected invoices: existing rows plus registrations
@@ -84,7 +113,8 @@ def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region:
     fresh = L.assign_record_ids(
         L.registration_rows(sel.where(~F.col("in_ledger")), ledger, run, run_ts), ledger)
     base = existing.unionByName(fresh.select(*ledger_cols))
-    h = sel.select("invoice_id", "prior_status", "in_ledger", *[F.col(c).alias(f"h_{c}") for c in HEADER_FIELDS])
+    h = sel.select("invoice_id", "prior_status", "in_ledger", "x_region", "x_run",
+                   *[F.col(c).alias(f"h_{c}") for c in HEADER_FIELDS])
     w = base.join(h, "invoice_id")
 
     # 3. requeue and gates, in one projection
@@ -156,7 +186,7 @@ def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region:
         updates[f"frm_{b}"] = F.when(enc, F.coalesce(encode_overpunch(bucket[b]), F.lit("0"))).otherwise(F.col(f"frm_{b}"))
     for c in schemas.HEADER_AMOUNT_COLS:
         updates[f"frm_{c}"] = F.when(enc, encode_overpunch(F.col(f"h_{c}"))).otherwise(F.col(f"frm_{c}"))
-    keep = ledger_cols + ["prior_status", "h_payment", "g_credit", "g_bad_vin", "g_line_error", "g_valid",
+    keep = ledger_cols + ["prior_status", "h_payment", "x_region", "x_run", "g_credit", "g_bad_vin", "g_line_error", "g_valid",
                           "g_encode", "g_touched", "g_line_work", "area"]
     w = w.select(*[updates[c].alias(c) if c in updates else F.col(c) for c in keep], updates["g_changed"].alias("g_changed"))
 
@@ -181,25 +211,25 @@ def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region:
                        "g_touched_all": touched})
 
     # 7. audit of touched rows of the run and region
-    if run is not None:
-        counts = lines.where(exact_eq(F.col("oic_instance_id"), run)).groupBy("invoice_id") \
-            .agg(F.count(F.lit(1)).alias("g_n"))
-        w = w.join(counts, "invoice_id", "left")
-        checked = (F.col("g_touched_all") & exact_eq(F.col("region"), region) & exact_eq(F.col("oic_instance_id"), run)
-                   & F.col("error_flag").isNotNull() & (F.col("error_flag") != "Y"))
-        n = F.coalesce(F.col("g_n"), F.lit(0))
-        no_area = F.col("area_nummber").isNull() | (F.col("area_nummber") == schemas.DEFAULT_AREA)
-        no_po = F.col("po_number").isNull() | F.col("po_number").startswith("0000")
-        po_text = F.concat(F.coalesce(F.col("error_desc"), F.lit("")),
-                           F.lit((" " if profile == S.PROFILE_OPEN_ONLY else "") + schemas.MSG_NO_PO))
-        audit = (F.when(~checked, F.lit(None)).when(n == 0, F.lit(schemas.MSG_NO_LINES))
-                 .when(no_po, po_text).when(no_area, F.lit(schemas.MSG_NO_AREA)))
-        w = w.withColumn("g_audit", audit)
-        w = w.withColumns({
-            "sent_status": F.when(F.col("g_audit").isNotNull(), F.lit(None)).otherwise(F.col("sent_status")),
-            "error_desc": F.coalesce(F.col("g_audit"), F.col("error_desc"))})
-    else:
-        w = w.withColumn("g_audit", F.lit(None).cast("string"))
+    counts = (lines.where(F.col("oic_instance_id").isNotNull())
+              .join(sel.select("invoice_id").distinct(), "invoice_id", "left_semi")
+              .groupBy("invoice_id", F.col("oic_instance_id").alias("x_run")).agg(F.count(F.lit(1)).alias("g_n")))
+    w = w.join(counts, ["invoice_id", "x_run"], "left")
+    checked = (F.col("g_touched_all") & F.col("x_run").isNotNull()
+               & F.coalesce(F.col("region") == F.col("x_region"), F.lit(False))
+               & F.coalesce(F.col("oic_instance_id") == F.col("x_run"), F.lit(False))
+               & F.col("error_flag").isNotNull() & (F.col("error_flag") != "Y"))
+    n = F.coalesce(F.col("g_n"), F.lit(0))
+    no_area = F.col("area_nummber").isNull() | (F.col("area_nummber") == schemas.DEFAULT_AREA)
+    no_po = F.col("po_number").isNull() | F.col("po_number").startswith("0000")
+    po_text = F.concat(F.coalesce(F.col("error_desc"), F.lit("")),
+                       F.lit((" " if profile == S.PROFILE_OPEN_ONLY else "") + schemas.MSG_NO_PO))
+    audit = (F.when(~checked, F.lit(None)).when(n == 0, F.lit(schemas.MSG_NO_LINES))
+             .when(no_po, po_text).when(no_area, F.lit(schemas.MSG_NO_AREA)))
+    w = w.withColumn("g_audit", audit)
+    w = w.withColumns({
+        "sent_status": F.when(F.col("g_audit").isNotNull(), F.lit(None)).otherwise(F.col("sent_status")),
+        "error_desc": F.coalesce(F.col("g_audit"), F.col("error_desc"))})
 
     updated = w.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.INVOICE_LEDGER.fields])
     processed = w.select(

@@ -27,9 +27,14 @@ def _new_name(prefix: str) -> str:
     return f"{prefix}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_snapshot(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of the table at ``base``; returns the version folder."""
-    path = f"{base.rstrip('/')}/{_new_name('v')}"
+def write_snapshot(df: DataFrame, base: str, partition_by: list[str] | None = None,
+                   version: str | None = None) -> str:
+    """Write ``df`` as the next version of the table at ``base``; returns the version folder.
+
+    ``version`` names the folder explicitly (for example a stream epoch) so a
+    replayed write can be recognised with :func:`has_version`.
+    """
+    path = f"{base.rstrip('/')}/{'v-' + version if version else _new_name('v')}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -63,9 +68,15 @@ def read_snapshot(spark: SparkSession, base: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
-def append(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
+def has_version(spark: SparkSession, base: str, version: str, prefix: str = "v") -> bool:
+    """True when a committed folder of that explicit version exists."""
+    fs, hpath, jvm = _fs(spark, f"{base.rstrip('/')}/{prefix}-{version}/_SUCCESS")
+    return bool(fs.exists(hpath))
+
+
+def append(df: DataFrame, base: str, partition_by: list[str] | None = None, version: str | None = None) -> str:
     """Add ``df`` to the append-only table at ``base`` as one new committed folder."""
-    path = f"{base.rstrip('/')}/{_new_name('a')}"
+    path = f"{base.rstrip('/')}/{'a-' + version if version else _new_name('a')}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
