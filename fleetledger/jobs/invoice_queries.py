@@ -28,6 +28,7 @@ def _scope(spark: SparkSession, folder: str):
 def header_run_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Headers of the busiest region and run, as every extract call reads them."""
     t, headers, region, run = _scope(spark, folder)
+    headers = t.scoped("invoice_headers", region=region, oic_instance_id=run)
     return S.header_run_scan(headers, region, run).select(
         "invoice_id", "invoice_number", "region", "oic_instance_id", "payment", "dealer_invoice_amt")
 
@@ -39,7 +40,7 @@ FROM hdr, p WHERE hdr.region = p.region AND hdr.oic_instance_id = p.run"""
 
 def pending_invoice_count(spark: SparkSession, folder: str) -> DataFrame:
     t, headers, region, run = _scope(spark, folder)
-    return S.invoice_count(headers, region, run)
+    return S.invoice_count(t.scoped("invoice_headers", region=region, oic_instance_id=run), region, run)
 
 
 PENDING_INVOICE_COUNT_SQL = f"""WITH {INVOICE_PARAMS_SQL}
@@ -59,6 +60,8 @@ FROM hdr WHERE region IS NOT NULL AND oic_instance_id IS NOT NULL GROUP BY regio
 
 def _pending(spark: SparkSession, folder: str, profile: str = S.PROFILE_REPROCESS):
     t, headers, region, run = _scope(spark, folder)
+    scan_run = run if profile == S.PROFILE_REPROCESS else None
+    headers = t.scoped("invoice_headers", region=region, oic_instance_id=scan_run)
     return t, S.pending(headers, t.invoice_ledger, region, run, profile), region, run
 
 

@@ -34,27 +34,28 @@ def _literal(value, dtype: DataType) -> Column:
 
 def range_pieces(df: DataFrame, group_cols: Sequence[str], key_col: str,
                  rows_per_piece: int = DEFAULT_ROWS_PER_PIECE, max_pieces: int = 4096,
-                 sample_from: DataFrame | None = None) -> DataFrame:
+                 sample_from: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Add an int column ``piece``: consecutive key ranges over (group, key) order.
 
     Pieces are numbered in key order, so within one group a higher piece holds
     later keys.  The boundaries are literals chosen from a bounded sample, so
     recomputation after a lost executor gives the same pieces.  ``sample_from``
     may name a cheaper frame with the same group and key columns (for example
-    the raw scan the rows were derived from) to draw the sample from.
+    the raw scan the rows were derived from) to draw the sample from.  Returns
+    the frame and the number of pieces.
     """
     source = df if sample_from is None else sample_from
     total = source.count()
     pieces = min(max_pieces, math.ceil(total / max(rows_per_piece, 1)))
     if pieces <= 1:
-        return df.withColumn("piece", F.lit(0))
+        return df.withColumn("piece", F.lit(0)), 1
     sort_key = F.struct(nulls_last_key(list(group_cols), "g").alias("g"), F.col(key_col).alias("k"))
     keyed = df.withColumn("__sk", sort_key)
     fraction = min(1.0, pieces * SAMPLE_ROWS_PER_PIECE / total)
     sample = (source.select(sort_key.alias("__sk")).sample(False, fraction, seed=17)
               .orderBy("__sk").collect())
     if len(sample) < 2:
-        return df.withColumn("piece", F.lit(0))
+        return df.withColumn("piece", F.lit(0)), 1
     sk_type = keyed.schema["__sk"].dataType
     bounds = []
     for i in range(1, pieces):
@@ -62,7 +63,7 @@ def range_pieces(df: DataFrame, group_cols: Sequence[str], key_col: str,
         bounds.append(_literal(row, sk_type))
     bound_array = F.array(*bounds)
     piece = F.size(F.filter(bound_array, lambda b: b <= F.col("__sk")))
-    return keyed.withColumn("piece", piece.cast("int")).drop("__sk")
+    return keyed.withColumn("piece", piece.cast("int")).drop("__sk"), pieces
 
 
 def running_total(df: DataFrame, group_cols: Sequence[str], key_col: str, weight_col: str,
@@ -73,12 +74,14 @@ def running_total(df: DataFrame, group_cols: Sequence[str], key_col: str, weight
     Keys must be unique within a group (aggregate repeats into a weight first).
     """
     group_cols = list(group_cols)
-    p = range_pieces(df, group_cols, key_col, rows_per_piece, sample_from=sample_from)
+    p, pieces = range_pieces(df, group_cols, key_col, rows_per_piece, sample_from=sample_from)
+    upto = Window.partitionBy(*group_cols, "piece").orderBy(key_col).rowsBetween(Window.unboundedPreceding, 0)
+    if pieces == 1:
+        return p.withColumn(out_col, F.sum(weight_col).over(upto).cast("long")).drop("piece")
     piece_totals = p.groupBy(*group_cols, "piece").agg(F.sum(weight_col).alias("__pt"))
     before = Window.partitionBy(*group_cols).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = piece_totals.select(*group_cols, "piece",
                                   F.coalesce(F.sum("__pt").over(before), F.lit(0)).alias("__off"))
-    upto = Window.partitionBy(*group_cols, "piece").orderBy(key_col).rowsBetween(Window.unboundedPreceding, 0)
     local = p.withColumn("__loc", F.sum(weight_col).over(upto))
     out = null_safe_join(local, offsets, group_cols + ["piece"], "inner")
     return out.withColumn(out_col, (F.col("__off") + F.col("__loc")).cast("long")).drop("__off", "__loc", "piece")
@@ -93,7 +96,7 @@ def adjacent_change(df: DataFrame, group_cols: Sequence[str], key_col: str, val_
     the last such pair.
     """
     group_cols = list(group_cols)
-    p = range_pieces(df, group_cols, key_col, rows_per_piece, sample_from=sample_from)
+    p, _ = range_pieces(df, group_cols, key_col, rows_per_piece, sample_from=sample_from)
     w = Window.partitionBy(*group_cols, "piece").orderBy(key_col)
     prev = F.lag(F.col(val_col)).over(w)
     q = p.withColumn("__prev", prev)

@@ -154,7 +154,9 @@ def remove_rows(master: DataFrame, removed: DataFrame, run: str) -> DataFrame:
     untouched = master.where(~in_run | F.col("vin").isNull() | F.col("country").isNull())
     run_rows = master.where(in_run & F.col("vin").isNotNull() & F.col("country").isNotNull())
     unaffected = run_rows.join(keys, KEY, "left_anti")
-    affected = run_rows.join(keys, KEY, "left_semi").exceptAll(removed.select(*master.columns))
+    # exceptAll matches columns by position, so both sides use the master's order.
+    affected = run_rows.join(keys, KEY, "left_semi").select(*master.columns) \
+        .exceptAll(removed.select(*master.columns))
     return untouched.unionByName(unaffected).unionByName(affected)
 
 

@@ -33,9 +33,20 @@ def blank_to_null(df: DataFrame) -> DataFrame:
     ])
 
 
-def read_table(spark: SparkSession, folder: str, name: str, normalise: bool | None = None) -> DataFrame:
-    """Read one table of ``folder`` with its declared schema."""
+def read_table(spark: SparkSession, folder: str, name: str, normalise: bool | None = None,
+               where: dict[str, str] | None = None) -> DataFrame:
+    """Read one table of ``folder`` with its declared schema.
+
+    ``where`` holds column equalities with non-empty text values.  They are
+    applied to the stored columns before empty text becomes NULL, which is
+    equivalent for a non-empty value and lets Parquet skip row groups and
+    partitions.
+    """
     df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
+    for col, value in (where or {}).items():
+        if value is None or value == "":
+            raise ValueError(f"scoped read needs a non-empty value for {col}")
+        df = df.where(F.col(col) == F.lit(value))
     if normalise is None:
         normalise = name in BLANK_AS_NULL
     return blank_to_null(df) if normalise else df
@@ -52,3 +63,7 @@ class Tables:
         if name not in schemas.TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+    def scoped(self, name: str, **where: str) -> DataFrame:
+        """The table restricted to rows whose columns equal the given values, filtered at the scan."""
+        return read_table(self.spark, self.folder, name, where={k: v for k, v in where.items() if v is not None})
