@@ -99,11 +99,15 @@ def replace_by_key(master: DataFrame, incoming: DataFrame, keys: list[str] = KEY
     return kept.unionByName(incoming, allowMissingColumns=True)
 
 
-def change_feed(parsed_run: DataFrame, run: str, run_ts: Column | None = None) -> DataFrame:
-    """In/de-fleet actions of one type 01 run: ``vs_value`` is VIN, dash, licence (NULL parts empty)."""
+def change_feed(parsed_run: DataFrame, run: str | Column, run_ts: Column | None = None) -> DataFrame:
+    """In/de-fleet actions of type 01 runs: ``vs_value`` is VIN, dash, licence (NULL parts empty).
+
+    ``run`` is the run id, or a column holding each row's run id.
+    """
     ts = run_ts.cast("timestamp_ntz") if run_ts is not None else F.lit(None).cast("timestamp_ntz")
+    run_col = run if isinstance(run, Column) else F.lit(run)
     return parsed_run.select(
-        F.lit(run).alias("batch_id"),
+        run_col.alias("batch_id"),
         F.concat_ws("", F.col("vin"), F.lit("-"), F.col("license")).alias("vs_value"),
         "country", F.col("status_code").alias("action"), F.lit("N").alias("status"),
         F.lit(None).cast("string").alias("err_message"), F.lit(None).cast("string").alias("created_by"),

@@ -238,6 +238,6 @@ def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region:
         F.when(F.col("g_credit"), "credit_note").when(F.col("g_bad_vin"), "bad_vin")
          .when(F.col("g_line_error"), "line_error").when(F.col("g_valid"), "valid").otherwise("skipped")
          .alias("outcome"),
-        F.col("g_audit").isNotNull().alias("audit_reset"))
-    untouched = ledger.join(updated.select("invoice_id"), "invoice_id", "left_anti")
-    return ExtractResult(untouched.unionByName(updated), processed)
+        F.col("g_encode").alias("encoded"), F.col("g_audit").isNotNull().alias("audit_reset"))
+    untouched = ledger.join(updated.select("invoice_id"), "invoice_id", "left_anti").select(*ledger_cols)
+    return ExtractResult(untouched.unionByName(updated).select(*ledger_cols), processed)

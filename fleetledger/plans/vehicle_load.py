@@ -58,57 +58,100 @@ class VehicleState:
             self.write("vehicle_stage", stage)
 
 
-def stage_schema(parsed_schema) -> list[str]:
-    return schemas.VEHICLE_MASTER.fieldNames()
-
-
-def prepare_incoming(raw: DataFrame, lookups: DataFrame, load_runs: DataFrame, run: str,
-                     run_ts: Column) -> tuple[DataFrame, DataFrame]:
-    """Parsed, cleaned and looked-up rows of one run shaped as master rows, and their warnings."""
-    parsed = V.parse_dates(V.parse_records(raw.where(F.col("oic_instance_id") == run)))
+def prepare_incoming(raw: DataFrame, lookups: DataFrame, load_runs: DataFrame, runs: list[str],
+                     run_ts: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parsed, cleaned and looked-up rows of the given runs shaped as master rows, and their warnings.
+
+    Each row carries its run's file name, object number and user from
+    ``load_runs``; timestamps are ``run_ts`` or, when not given, the run's start.
+    """
+    parsed = V.parse_dates(V.parse_records(raw.where(F.col("oic_instance_id").isin(*runs))))
     parsed = parsed.withColumn("cv_indicator", V.restrict_cv_indicator())
     looked = V.lookup_org(parsed, lookups)
-    staged = V.stage_rows(looked, load_runs, run, run_ts)
+    lr = load_runs.select("oic_instance_id", "file_name", "object_number", F.col("invoked_by").alias("__by"),
+                          F.col("started_at").alias("__started"))
+    ts = (run_ts if run_ts is not None else F.col("__started")).cast("timestamp_ntz")
+    staged = looked.join(lr, "oic_instance_id", "left").select(
+        *[c for c in looked.columns if c != "oic_instance_id"],
+        F.col("oic_instance_id").alias("oracle_instance_id"), "file_name", "object_number",
+        F.col("__by").alias("created_by"), F.col("__by").alias("last_updated_by"),
+        ts.alias("creation_date"), ts.alias("last_update_date"))
     warnings = looked.where(F.col("warning").isNotNull() | F.col("date_error")).select(
-        "record_id", "country", "warning", "date_error")
+        "record_id", "oic_instance_id", "country", "warning", "date_error")
     rows = staged.select(*[F.col(f.name).cast(f.dataType) if f.name in staged.columns
                            else F.lit(None).cast(f.dataType).alias(f.name)
                            for f in schemas.VEHICLE_MASTER.fields], "record_id", "date_error")
     return rows, warnings
 
 
-def run_vehicle_load(state: VehicleState, raw: DataFrame, lookups: DataFrame, load_runs: DataFrame, run: str,
-                     run_ts: Column, stop_after: str | None = None) -> LoadResult:
+def run_order(load_runs: DataFrame, runs: list[str]) -> DataFrame:
+    """Load order of the given runs: by start time, then run id (runs missing from load_runs last)."""
+    spark = load_runs.sparkSession
+    given = spark.createDataFrame([(r,) for r in runs], "oracle_instance_id string")
+    started = load_runs.select(F.col("oic_instance_id").alias("oracle_instance_id"), "started_at")
+    ordered = given.join(started, "oracle_instance_id", "left")
+    return ordered.select("oracle_instance_id", F.struct(F.col("started_at").isNull(), "started_at",
+                                                         "oracle_instance_id").alias("run_rank"))
+
+
+def replace_in_order(master: DataFrame, incoming: DataFrame, order: DataFrame) -> DataFrame:
+    """The master after replacing by key run after run, in one pass.
+
+    Loading runs one after another keeps, for each (vin, country), only the
+    rows of the last run that delivers it, drops master rows of any delivered
+    key and rows marked X, and keeps incoming rows with a NULL key part.
+    """
+    ranked = incoming.join(F.broadcast(order), "oracle_instance_id")
+    keyed = ranked.where(F.col("vin").isNotNull() & F.col("country").isNotNull())
+    winners = keyed.groupBy("vin", "country").agg(F.max("run_rank").alias("__win"))
+    kept_in = ranked.join(winners, ["vin", "country"], "left").where(
+        F.col("__win").isNull() | (F.col("run_rank") == F.col("__win"))).drop("__win", "run_rank")
+    return V.replace_by_key(master, kept_in)
+
+
+def run_vehicle_load(state: VehicleState, raw: DataFrame, lookups: DataFrame, load_runs: DataFrame,
+                     run: str | list[str], run_ts: Column | None = None,
+                     stop_after: str | None = None) -> LoadResult:
+    """Load one run, or several runs as if one after another, into the kept tables.
+
+    A run with an impossible date is rejected as a whole and changes nothing.
+    ``stop_after`` ends early after ``stage``, ``master`` or ``purge`` (used to
+    exercise restarts); running again completes the load.
+    """
     spark = state.spark
-    incoming, warnings = prepare_incoming(raw, lookups, load_runs, run, run_ts)
+    runs = [run] if isinstance(run, str) else list(run)
+    incoming, warnings = prepare_incoming(raw, lookups, load_runs, runs, run_ts)
     incoming = incoming.checkpoint(eager=True)
     master = state.read("vehicle_master", schemas.VEHICLE_MASTER)
     feed = state.read("vehicle_feed", schemas.VEHICLE_FEED)
-    if incoming.where("date_error").limit(1).count() > 0:
+    bad = {r[0] for r in incoming.where("date_error").select("oracle_instance_id").distinct().collect()}
+    runs = [r for r in runs if r not in bad]
+    if not runs:
         return LoadResult(False, master, feed, warnings)
-    rows = incoming.drop("date_error")
-    in_run = F.coalesce(F.col("oracle_instance_id") == F.lit(run), F.lit(False))
+    rows = incoming.where(F.col("oracle_instance_id").isin(*runs)).drop("date_error")
+    in_runs = F.coalesce(F.col("oracle_instance_id").isin(*runs), F.lit(False))
 
     stage_cols = schemas.VEHICLE_MASTER.fieldNames() + ["record_id"]
     stage = state.read("vehicle_stage", rows.schema) if store.latest_snapshot_path(
         spark, state.path("vehicle_stage")) else spark.createDataFrame([], rows.schema)
-    stage = state.write("vehicle_stage", stage.where(~in_run).unionByName(rows.select(*stage_cols)))
+    stage = state.write("vehicle_stage", stage.where(~in_runs).unionByName(rows.select(*stage_cols)))
     if stop_after == "stage":
         return LoadResult(True, master, feed, warnings)
 
-    staged_run = stage.where(in_run).drop("record_id")
-    next_master = V.replace_by_key(master.where(~in_run), staged_run)
+    staged_runs = stage.where(in_runs).drop("record_id")
+    next_master = replace_in_order(master.where(~in_runs), staged_runs, run_order(load_runs, runs))
     master = state.write("vehicle_master", next_master.select(*schemas.VEHICLE_MASTER.fieldNames()))
     if stop_after == "master":
         return LoadResult(True, master, feed, warnings)
 
-    state.write("vehicle_stage", stage.where(~in_run))
+    state.write("vehicle_stage", stage.where(~in_runs))
     if stop_after == "purge":
         return LoadResult(True, master, feed, warnings)
 
-    gate = load_runs.where((F.col("oic_instance_id") == run) & V.is_feed_file(F.col("file_name"))) \
+    feed_runs = load_runs.where(F.col("oic_instance_id").isin(*runs) & V.is_feed_file(F.col("file_name"))) \
         .select(F.col("oic_instance_id").alias("oracle_instance_id"))
-    new_feed = V.change_feed(staged_run.join(gate, "oracle_instance_id", "left_semi"), run, run_ts)
-    same_load = F.coalesce(F.col("batch_id") == F.lit(run), F.lit(False))
+    new_feed = V.change_feed(staged_runs.join(feed_runs, "oracle_instance_id", "left_semi"),
+                             F.col("oracle_instance_id"), F.col("creation_date"))
+    same_load = F.coalesce(F.col("batch_id").isin(*runs), F.lit(False))
     feed = state.write("vehicle_feed", feed.where(~same_load).unionByName(new_feed))
     return LoadResult(True, master, feed, warnings)

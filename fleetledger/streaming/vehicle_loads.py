@@ -13,7 +13,7 @@ from fleetledger.plans.vehicle_load import VehicleState, run_vehicle_load
 def start_vehicle_loads(spark: SparkSession, source: str, state: VehicleState, lookups: DataFrame,
                         load_runs: DataFrame, checkpoint: str, files_per_trigger: int = 1,
                         available_now: bool = True) -> StreamingQuery:
-    """Each micro-batch loads the runs whose record files arrived, in run id order.
+    """Each micro-batch loads the runs whose record files arrived, in load order, in one pass.
 
     A run's records arrive as one file, and a load is idempotent per run id, so
     a batch replayed after a restart leaves the master and feed unchanged.
@@ -22,15 +22,11 @@ def start_vehicle_loads(spark: SparkSession, source: str, state: VehicleState, l
            .parquet(source))
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        # The run ids of one micro-batch: one per arrived file, a bounded list.
         runs = [r[0] for r in batch.select("oic_instance_id").where(F.col("oic_instance_id").isNotNull())
-                .distinct().orderBy("oic_instance_id").collect()]
-        for run in runs:
-            ts = load_runs.where(F.col("oic_instance_id") == run).select("started_at")
-            started = ts.collect()
-            run_ts = F.lit(started[0][0]) if started else F.current_timestamp()
-            run_vehicle_load(state, batch, lookups, load_runs, run, run_ts)
-        batch.unpersist()
+                .distinct().collect()]
+        if runs:
+            run_vehicle_load(state, batch, lookups, load_runs, sorted(runs))
 
     writer = raw.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
