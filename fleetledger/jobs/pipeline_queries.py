@@ -147,3 +147,12 @@ def invoice_error_risk(spark: SparkSession, folder: str) -> DataFrame:
     pending = L.representative_headers(S.pending_reprocess(t.invoice_headers, t.invoice_ledger, region, run)
                                        .drop("ledger_status", "prior_status", "in_ledger"))
     return score(model, pending, t.invoice_lines)
+
+
+def extract_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of one extract run per gate result and resulting status: what operations check after a run."""
+    result = _extract(spark, folder, S.PROFILE_REPROCESS)
+    return result.processed.groupBy("outcome", "sent_status", "inv_status_code").agg(
+        F.count(F.lit(1)).cast("long").alias("invoices"),
+        F.count(F.when(F.col("audit_reset"), F.lit(1))).cast("long").alias("audit_resets"),
+        F.count(F.when(F.col("encoded"), F.lit(1))).cast("long").alias("encoded"))

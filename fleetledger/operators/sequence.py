@@ -33,7 +33,7 @@ def _literal(value, dtype: DataType) -> Column:
 
 
 def range_pieces(df: DataFrame, group_cols: Sequence[str], key_col: str,
-                 rows_per_piece: int = DEFAULT_ROWS_PER_PIECE, max_pieces: int = 4096,
+                 rows_per_piece: int = DEFAULT_ROWS_PER_PIECE, max_pieces: int = 1024,
                  sample_from: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Add an int column ``piece``: consecutive key ranges over (group, key) order.
 
@@ -45,16 +45,16 @@ def range_pieces(df: DataFrame, group_cols: Sequence[str], key_col: str,
     the frame and the number of pieces.
     """
     source = df if sample_from is None else sample_from
-    total = source.count()
-    pieces = min(max_pieces, math.ceil(total / max(rows_per_piece, 1)))
-    if pieces <= 1:
-        return df.withColumn("piece", F.lit(0)), 1
+    # Sampling at 64 rows per piece-size both sizes the pieces and places their
+    # boundaries in one pass over the key columns, with no separate count.
+    fraction = min(1.0, SAMPLE_ROWS_PER_PIECE / max(rows_per_piece, 1))
     sort_key = F.struct(nulls_last_key(list(group_cols), "g").alias("g"), F.col(key_col).alias("k"))
     keyed = df.withColumn("__sk", sort_key)
-    fraction = min(1.0, pieces * SAMPLE_ROWS_PER_PIECE / total)
     sample = (source.select(sort_key.alias("__sk")).sample(False, fraction, seed=17)
               .orderBy("__sk").collect())
-    if len(sample) < 2:
+    estimated_rows = len(sample) / fraction
+    pieces = min(max_pieces, math.ceil(estimated_rows / max(rows_per_piece, 1)))
+    if pieces <= 1 or len(sample) < 2:
         return df.withColumn("piece", F.lit(0)), 1
     sk_type = keyed.schema["__sk"].dataType
     bounds = []

@@ -12,7 +12,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "fleetledger", driver_memory: str | None = None) -> SparkSession:
+                  app_name: str = "fleetledger", driver_memory: str | None = None,
+                  checkpoint: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs rely on.
 
     Adaptive execution stays on so that skewed join partitions (one fleet
@@ -31,10 +32,17 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Long sessions run many large plans; keep only recent execution records.
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.retainedJobs": "50",
+        "spark.ui.retainedStages": "50",
+        "spark.ui.retainedTasks": "1000",
         "spark.sql.ansi.enabled": "true",
     }
     if driver_memory:
         conf["spark.driver.memory"] = driver_memory
+    if checkpoint:
+        conf[CHECKPOINT_CONF] = checkpoint
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     for key, value in conf.items():
@@ -45,19 +53,20 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_dir(spark: SparkSession, local_default: bool = False) -> str:
     """Return the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``.  Only when that is unset
-    and ``local_default`` is requested (single-machine runs and tests) is a
-    fresh private folder created and registered on the session.
+    The folder comes from ``spark.checkpoint.dir`` (or the folder already set
+    on the SparkContext).  Only when neither is set, ``local_default`` is
+    requested and Spark runs in local mode (one machine, as in tests) is a
+    fresh private folder created and set on the context; on a cluster an unset
+    folder is an error.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if path:
         return path
-    if not local_default:
+    if not local_default or not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"{CHECKPOINT_CONF} is not set; configure a shared folder for checkpoints")
     path = tempfile.mkdtemp(prefix="fleetledger-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir() or path
 
 
 def ensure_checkpointing(spark: SparkSession, local_default: bool = False) -> str:

@@ -33,10 +33,12 @@ def header_quarantine(headers: DataFrame) -> tuple[DataFrame, DataFrame]:
                          _text_cols(schemas.INVOICE_HEADERS)).select("invoice_id", "reason")
     rejects = null_key.unionByName(dup).unionByName(wide).select(
         F.lit("invoice_headers").alias("table_name"), "invoice_id", "reason")
-    bad_rows = width_rejects(d, schemas.HEADER_STAGING_WIDTHS, schemas.STAGING_DEFAULT_WIDTH,
-                             _text_cols(schemas.INVOICE_HEADERS)).drop("reason").distinct()
-    accepted = (d.where(F.col("invoice_id").isNotNull()).join(dup_ids, "invoice_id", "left_anti")
-                .exceptAll(bad_rows.join(dup_ids, "invoice_id", "left_anti")))
+    too_long = F.lit(False)
+    for c in _text_cols(schemas.INVOICE_HEADERS):
+        width = schemas.HEADER_STAGING_WIDTHS.get(c, schemas.STAGING_DEFAULT_WIDTH)
+        too_long = too_long | F.coalesce(F.octet_length(F.col(c)) > width, F.lit(False))
+    accepted = (d.where(F.col("invoice_id").isNotNull() & ~too_long)
+                .join(dup_ids, "invoice_id", "left_anti"))
     return accepted, rejects
 
 

@@ -12,10 +12,9 @@ from fleetledger.session import build_session, checkpoint_dir
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=8, app_name="fleetledger-tests", driver_memory="8g")
+    s = build_session("local[4]", shuffle_partitions=8, app_name="fleetledger-tests", driver_memory="8g",
+                      checkpoint=tempfile.mkdtemp(prefix="fleetledger-tests-"))
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="fleetledger-tests-"))
     s.sparkContext.setCheckpointDir(checkpoint_dir(s))
     yield s
 
