@@ -49,15 +49,20 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
     """
     d = distinct_lines(lines).withColumn("okey", nulls_last_key(ORDER_COLS))
     both = F.col("org_id").isNotNull() & F.col("segment1").isNotNull()
-    ref = d.groupBy(*GROUP).agg(
-        F.min(F.when(both, F.struct("okey", "org_id", "segment1"))).alias("ref"),
-        F.min("line_number").alias("min_line_number"))
-    ref = ref.select(*GROUP, F.col("ref.org_id").alias("ref_org"), F.col("ref.segment1").alias("ref_seg"),
-                     "min_line_number")
-    firsts = (d.where(F.col("line_number").isNotNull())
-              .groupBy(*GROUP, "line_number").agg(F.min("okey").alias("first_key")))
-    a = null_safe_join(d, ref, GROUP, "left")
-    a = null_safe_join(a, firsts, GROUP + ["line_number"], "left")
+    # Per line number (NULL is its own): its first line and the pieces of the
+    # group reference; then per group: the reference pair and smallest number.
+    per_number = d.groupBy(*GROUP, "line_number").agg(
+        F.min("okey").alias("first_key"),
+        F.min(F.when(both, F.struct("okey", "org_id", "segment1"))).alias("ref"))
+    per_group = per_number.groupBy(*GROUP).agg(
+        F.min("ref").alias("ref"), F.min("line_number").alias("min_line_number"))
+    info = null_safe_join(
+        per_number.select(*GROUP, "line_number", "first_key"),
+        per_group.select(*GROUP, F.col("ref.org_id").alias("ref_org"), F.col("ref.segment1").alias("ref_seg"),
+                         "min_line_number"),
+        GROUP, "inner")
+    # One join of the lines with a table of one row per line number.
+    a = null_safe_join(d, info, GROUP + ["line_number"], "left")
     company_ok = F.coalesce(both & (F.col("org_id") == F.col("ref_org")) & (F.col("segment1") == F.col("ref_seg")),
                             F.lit(False))
     type_ok = F.col("line_type").isNotNull() & (F.col("line_type") != F.lit("TAX"))
