@@ -60,7 +60,7 @@ def master_run(master: DataFrame, load_runs: DataFrame) -> str:
     return _busiest(master.join(runs, "oracle_instance_id", "left_semi"), "oracle_instance_id")
 
 
-# The same choices in SQL, for the reference statements of the queries.
+# The same choices in SQL, for the DuckDB statements of the query results.
 HEADERS_CLEAN_SQL = "hdr AS (SELECT " + ", ".join(
     f"NULLIF({f.name}, '') AS {f.name}" if f.dataType.simpleString() == "string" else f.name
     for f in schemas.INVOICE_HEADERS.fields) + " FROM invoice_headers)"

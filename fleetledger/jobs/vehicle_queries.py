@@ -150,7 +150,7 @@ def purge_loaded_run(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "purge")
     raw_path = store.write_snapshot(raw_left, f"{base}/vehicle_records")
     store.write_snapshot(parsed_left, f"{base}/vehicle_stage")
-    store.write_snapshot(t.retention_requests.limit(0), f"{base}/retention_requests")
+    store.write_snapshot(t.retention_requests.where(F.lit(False)), f"{base}/retention_requests")
     return spark.read.schema(schemas.VEHICLE_RECORDS).parquet(raw_path).select("record_id", "oic_instance_id")
 
 
@@ -191,7 +191,7 @@ WHERE oracle_instance_id = pm.run GROUP BY vin, country HAVING count(*) > 1"""
 
 
 def _feed_gate(t: Tables, run: str) -> bool:
-    return t.load_runs.where((F.col("oic_instance_id") == run) & V.is_feed_file(F.col("file_name"))).limit(1).count() > 0
+    return not t.load_runs.where((F.col("oic_instance_id") == run) & V.is_feed_file(F.col("file_name"))).isEmpty()
 
 
 def vehicle_duplicate_cleanup(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +201,7 @@ def vehicle_duplicate_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     run = params.master_run(master, t.load_runs)
     report, removed = V.duplicate_cleanup(master, run)
     if not _feed_gate(t, run):
-        return report.limit(0)
+        return report.where(F.lit(False))
     store.write_snapshot(V.remove_rows(master, removed, run), scratch_path(spark, "vehicle_master"))
     return report
 
@@ -227,7 +227,7 @@ def duplicate_cleanup_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     run = params.master_run(t.vehicle_master, t.load_runs)
     out = V.cleanup_fixpoint(t.vehicle_master, run)
-    return out if _feed_gate(t, run) else out.limit(0)
+    return out if _feed_gate(t, run) else out.where(F.lit(False))
 
 
 DUPLICATE_CLEANUP_FIXPOINT_SQL = f"""WITH {MASTER_RUN_SQL},
@@ -279,7 +279,7 @@ def retention_flag_update(spark: SparkSession, folder: str) -> DataFrame:
     flagged = V.flag_retention(t.vehicle_master, t.retention_requests)
     base = scratch_path(spark, "retention")
     written = store.write_snapshot(flagged.select(*_MASTER_COLS), f"{base}/vehicle_master")
-    store.write_snapshot(t.retention_requests.limit(0), f"{base}/retention_requests")
+    store.write_snapshot(t.retention_requests.where(F.lit(False)), f"{base}/retention_requests")
     return spark.read.schema(schemas.VEHICLE_MASTER).parquet(written).select(
         "unit", "license", "vin", "country", "data_retention_flag")
 

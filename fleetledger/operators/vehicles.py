@@ -76,12 +76,10 @@ def lookup_org(vehicles: DataFrame, lookups: DataFrame, lookup_type: str = schem
 
 def stage_rows(parsed: DataFrame, load_runs: DataFrame, run: str, run_ts: Column) -> DataFrame:
     """Parsed vehicles of one run with run id, file name, object number, user and timestamps."""
-    # load_runs is unique on the run id, so this side is at most one row.
-    lr = load_runs.where(F.col("oic_instance_id") == run).select(
-        "file_name", "object_number", F.col("invoked_by").alias("__by")).limit(1)
-    rows = parsed.where(F.col("oic_instance_id") == run).drop("oic_instance_id")
-    j = rows.join(F.broadcast(lr), F.lit(True), "left")
-    return j.select(*rows.columns, F.lit(run).alias("oracle_instance_id"), "file_name", "object_number",
+    lr = load_runs.select("oic_instance_id", "file_name", "object_number", F.col("invoked_by").alias("__by"))
+    rows = parsed.where(F.col("oic_instance_id") == run)
+    j = rows.join(lr, "oic_instance_id", "left")
+    return j.select(*[c for c in rows.columns if c != "oic_instance_id"], F.lit(run).alias("oracle_instance_id"), "file_name", "object_number",
                     F.col("__by").alias("created_by"), F.col("__by").alias("last_updated_by"),
                     run_ts.cast("timestamp_ntz").alias("creation_date"),
                     run_ts.cast("timestamp_ntz").alias("last_update_date"))

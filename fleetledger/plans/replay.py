@@ -11,6 +11,7 @@ from fleetledger import schemas
 from fleetledger.operators import selection as S
 from fleetledger.operators.sequence import running_total
 from fleetledger.plans.invoice_extract import run_extract
+from fleetledger.session import ensure_checkpointing
 from fleetledger.sources import store
 
 
@@ -34,6 +35,7 @@ def replay_history(headers: DataFrame, lines: DataFrame, ledger: DataFrame, run_
     all invoices by one of their own runs per pass: the number of passes is the
     largest number of runs any invoice appears in, not the number of runs.
     """
+    ensure_checkpointing(headers.sparkSession, local_default=True)
     occ = run_occurrences(headers).checkpoint(eager=True)
     steps = occ.agg(F.max("step")).collect()[0][0] or 0
     current = ledger

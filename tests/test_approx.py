@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from fleetledger.jobs.invoice_queries import approx_distinct_vins
-from tests.oracle import duck
+from tests.duck_compare import duck
 
 EXACT_SQL = """SELECT region, count(DISTINCT vin) AS n FROM (
   SELECT region, vin FROM invoice_headers UNION ALL SELECT region, vin FROM invoice_backlog) GROUP BY region"""
