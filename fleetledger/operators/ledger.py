@@ -103,14 +103,15 @@ def assign_record_ids(new_rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
     ``record_id = max(existing) + invoice_id - min(new invoice_id) + 1``: unique
     because invoice ids are unique among new rows, computed per row with no
-    global ordering, and the same on every rerun of the same input.
+    global ordering, and the same on every rerun of the same input.  The two
+    bounds are single-value aggregates read back as literals.
     """
-    # Two single-row aggregates: broadcasting them is bounded by construction.
-    bounds = ledger.agg(F.max("record_id").alias("__max_rid")).crossJoin(
-        new_rows.agg(F.min("invoice_id").alias("__min_new")))
-    out = new_rows.crossJoin(F.broadcast(bounds))
-    rid = F.coalesce(F.col("__max_rid"), F.lit(0)) + F.col("invoice_id") - F.col("__min_new") + F.lit(1)
-    return out.withColumn("record_id", rid.cast("long")).drop("__max_rid", "__min_new")
+    max_rid = ledger.agg(F.max("record_id")).first()[0] or 0
+    min_new = new_rows.agg(F.min("invoice_id")).first()[0]
+    if min_new is None:
+        return new_rows.withColumn("record_id", F.lit(None).cast("long"))
+    rid = F.lit(max_rid) + F.col("invoice_id") - F.lit(min_new) + F.lit(1)
+    return new_rows.withColumn("record_id", rid.cast("long"))
 
 
 def requeue_rows(pending_rows: DataFrame, ledger: DataFrame, run: str) -> DataFrame:

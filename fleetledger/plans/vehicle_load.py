@@ -102,6 +102,7 @@ def replace_in_order(master: DataFrame, incoming: DataFrame, order: DataFrame) -
     rows of the last run that delivers it, drops master rows of any delivered
     key and rows marked X, and keeps incoming rows with a NULL key part.
     """
+    # One row per run being loaded, a list the caller bounds (one micro-batch's files).
     ranked = incoming.join(F.broadcast(order), "oracle_instance_id")
     keyed = ranked.where(F.col("vin").isNotNull() & F.col("country").isNotNull())
     winners = keyed.groupBy("vin", "country").agg(F.max("run_rank").alias("__win"))
