@@ -229,3 +229,43 @@ def error_message(checks: DataFrame, number_col: str = "invoice_number", org_col
     start = F.when(F.col("last_conflict").isNotNull(), conflict_text) \
         .when(F.col("unknown_first"), F.lit(schemas.MSG_UNKNOWN_BUCKET)).otherwise(F.lit(""))
     return F.when(F.col("line_error"), F.concat(start, company))
+
+
+def line_summary(a: DataFrame, rows_per_piece: int = DEFAULT_ROWS_PER_PIECE,
+                 sample_from: DataFrame | None = None) -> DataFrame:
+    """Everything an extract needs per (invoice, run) from its annotated lines, in one aggregation.
+
+    Combines :func:`line_checks`, :func:`bucket_sums` and :func:`last_attributes`:
+    the PO conflicts are computed first, their last position joined to the
+    lines, and one grouped aggregate yields the message inputs, the eleven
+    bucket sums and the last-line attributes.
+    """
+    conflicts = po_conflicts(a, rows_per_piece, sample_from)
+    w = null_safe_join(a, conflicts.select(*GROUP, "last_conflict"), GROUP, "left")
+    fail = ~F.col("company_ok")
+    costed = F.col("costed")
+    unknown = costed & ~exact_in(F.col("tag"), schemas.BUCKETS)
+    after_p = F.col("last_conflict").isNull() | (F.col("okey") > F.col("last_conflict.okey"))
+    no_dist = F.col("po_distribution_id").isNull()
+    sums = [F.coalesce(F.sum(F.when(costed & exact_eq(F.col("tag"), b), F.col("net_amount"))),
+                       F.lit(0)).cast(schemas.MONEY).alias(b.lower()) for b in schemas.BUCKETS]
+    agg = w.groupBy(*GROUP).agg(
+        F.first("last_conflict", ignorenulls=True).alias("last_conflict"),
+        F.count(F.when(fail & after_p, F.lit(1))).cast("int").alias("company_failures"),
+        F.count(F.when(fail, F.lit(1))).cast("int").alias("all_company_failures"),
+        F.min(F.when(fail, F.col("okey"))).alias("first_fail"),
+        F.min(F.when(unknown, F.col("okey"))).alias("first_unknown"),
+        *sums,
+        F.max(F.when(costed, F.struct("okey", "lookup_code"))).alias("__a"),
+        F.max(F.when(costed & no_dist, F.struct("okey", "conv_po_num"))).alias("__c"),
+        F.max(F.when(costed & ~no_dist, F.struct("okey", "interface_source_code"))).alias("__s"))
+    unknown_first = F.col("first_unknown").isNotNull() & (
+        F.col("first_fail").isNull() | (F.col("first_unknown") < F.col("first_fail")))
+    line_error = (F.col("last_conflict").isNotNull() | (F.col("all_company_failures") > 0)
+                  | F.col("first_unknown").isNotNull())
+    return agg.select(
+        *GROUP, "last_conflict", "company_failures", unknown_first.alias("unknown_first"),
+        line_error.alias("line_error"), *schemas.BUCKET_COLS,
+        F.col("first_unknown").isNotNull().alias("unknown_tag"),
+        F.when(F.col("__a").isNull(), F.lit(schemas.DEFAULT_AREA)).otherwise(F.col("__a.lookup_code")).alias("area"),
+        F.col("__c.conv_po_num").alias("conv_po"), F.col("__s.interface_source_code").alias("source_code"))

@@ -96,11 +96,15 @@ def adjacent_change(df: DataFrame, group_cols: Sequence[str], key_col: str, val_
     the last such pair.
     """
     group_cols = list(group_cols)
-    p, _ = range_pieces(df, group_cols, key_col, rows_per_piece, sample_from=sample_from)
+    p, pieces = range_pieces(df, group_cols, key_col, rows_per_piece, sample_from=sample_from)
     w = Window.partitionBy(*group_cols, "piece").orderBy(key_col)
     prev = F.lag(F.col(val_col)).over(w)
     q = p.withColumn("__prev", prev)
     change = q["__prev"].isNotNull() & F.col(val_col).isNotNull() & (q["__prev"] != F.col(val_col))
+    if pieces == 1:
+        # Every group lies in one piece: no seams to stitch.
+        one = q.groupBy(*group_cols).agg(F.max(F.when(change, F.col(key_col))).alias("last_change_key"))
+        return one.select(*group_cols, F.col("last_change_key").isNotNull().alias("changed"), "last_change_key")
     per_piece = q.groupBy(*group_cols, "piece").agg(
         F.min(F.struct(F.col(key_col).alias("k"), F.col(val_col).alias("v"))).alias("first"),
         F.max(F.struct(F.col(key_col).alias("k"), F.col(val_col).alias("v"))).alias("last"),

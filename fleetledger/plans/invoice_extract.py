@@ -134,10 +134,7 @@ def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region:
             .select("invoice_id", "oic_instance_id"))
     work_lines = lines.join(keys, ["invoice_id", "oic_instance_id"], "left_semi")
     a = LN.annotate_lines(work_lines)
-    per_invoice = (LN.line_checks(a, rows_per_piece, LN.sequence_sample_source(lines))
-                   .join(LN.bucket_sums(a).drop("unknown_tag"), LN.GROUP, "full")
-                   .join(LN.last_attributes(a), LN.GROUP, "full")
-                   .drop("oic_instance_id"))
+    per_invoice = LN.line_summary(a, rows_per_piece, LN.sequence_sample_source(work_lines)).drop("oic_instance_id")
     # One row per invoice; materialised so the line work runs once and a lost
     # executor never sends the run back to the lines.
     per_invoice = per_invoice.select("invoice_id", "last_conflict", "company_failures", "unknown_first",
