@@ -253,9 +253,11 @@ def encoded_amount_check(ledger: DataFrame) -> DataFrame:
 
 
 def encode_amounts(df: DataFrame) -> DataFrame:
-    """Encoded columns of the extract: 3 header amounts, 11 buckets (IC keeps its sign), total and zero.
+    """Encoded columns of the extract: 3 header amounts, 11 buckets, total and zero.
 
-    Buckets and the total store ``0`` when an amount has no encoding; header amounts stay NULL.
+    Expects the summed (signed) buckets, so IC keeps its sign in ``frm_ic``.
+    Buckets and the total store ``0`` when an amount has no encoding; header
+    amounts stay NULL.
     """
     out = df
     for c in schemas.HEADER_AMOUNT_COLS:

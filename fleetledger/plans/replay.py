@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +84,3 @@ def run_extract_paged(spark, ledger_base: str, headers: DataFrame, lines: DataFr
         done += 1
     return store.read_snapshot(spark, ledger_base, schemas.INVOICE_LEDGER)
 
-
-def page_count(n: int, page_size: int) -> int:
-    return math.ceil(n / page_size)

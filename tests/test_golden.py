@@ -160,3 +160,14 @@ def test_group_keys_with_null_run(spark):
     joined = null_safe_join(lines.select("invoice_id", "oic_instance_id"), LN.cost_buckets(lines),
                             LN.GROUP)
     assert joined.count() == 1
+
+
+def test_encode_amounts_keeps_ic_sign_and_total(spark):
+    from fleetledger.operators.ledger import encode_amounts
+    row = {c: Decimal("0") for c in schemas.BUCKET_COLS}
+    row.update(ic=Decimal("-12.34"), bo=Decimal("1.005"))
+    row.update({c: None for c in schemas.HEADER_AMOUNT_COLS})
+    fields = ", ".join(f"{c} decimal(24,6)" for c in list(row))
+    out = encode_amounts(spark.createDataFrame([tuple(row.values())], fields)).collect()[0]
+    assert out.frm_ic == "123M" and out.frm_bo == "0" and out.sum_of_amounts == "0"
+    assert out.frm_dealer_invoice_amt == "0000000000{" and out.format_zero == "0000000000{"
