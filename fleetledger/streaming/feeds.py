@@ -19,12 +19,15 @@ def _epoch(epoch_id: int) -> str:
 
 
 def start_feed_action_counts(spark: SparkSession, source: str, sink_base: str, checkpoint: str,
-                             files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                             files_per_trigger: int = 1, available_now: bool = True,
+                             state_partitions: int = 8) -> StreamingQuery:
     """Count I and D actions per load over an arriving feed.
 
     The counts live in the stream's state store (one row per load, so bounded
-    by the number of loads).  Each micro-batch's updated loads are merged into
-    the sink snapshot; there is no watermark because no row is ever late.
+    by the number of loads), spread over ``state_partitions`` partitions; that
+    number is fixed in the checkpoint when the stream first starts.  Each
+    micro-batch's updated loads are merged into the sink snapshot; there is no
+    watermark because no row is ever late.
     """
     feed = (spark.readStream.schema(schemas.VEHICLE_FEED).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(source))
@@ -42,7 +45,12 @@ def start_feed_action_counts(spark: SparkSession, source: str, sink_base: str, c
     writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_feed_action_counts(spark: SparkSession, sink_base: str) -> DataFrame:
