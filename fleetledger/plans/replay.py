@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger import schemas
@@ -16,13 +16,14 @@ from fleetledger.sources import store
 def run_occurrences(headers: DataFrame) -> DataFrame:
     """Each invoice's extract runs in run order: (invoice_id, region, run, step).
 
-    ``step`` numbers an invoice's runs 1, 2, ...; an invoice has only as many
-    steps as runs that delivered its header, so the window is small per invoice.
+    ``step`` numbers an invoice's runs 1, 2, ... as a running count over
+    (run, region) within the invoice, computed in bounded pieces so an invoice
+    delivered in very many runs is still split across tasks.
     """
     occ = (headers.where(F.col("region").isNotNull() & F.col("oic_instance_id").isNotNull())
-           .select("invoice_id", "region", F.col("oic_instance_id").alias("run")).distinct())
-    w = Window.partitionBy("invoice_id").orderBy("run", "region")
-    return occ.withColumn("step", F.row_number().over(w))
+           .select("invoice_id", "region", F.col("oic_instance_id").alias("run")).distinct()
+           .withColumns({"__k": F.struct("run", "region"), "__w": F.lit(1)}))
+    return running_total(occ, ["invoice_id"], "__k", "__w", "step").drop("__k", "__w")
 
 
 def replay_history(headers: DataFrame, lines: DataFrame, ledger: DataFrame, run_ts: Column,
