@@ -3,8 +3,9 @@
 A word can be cut into pieces of an existing vocabulary in many ways.  The
 probability of the word is the sum over all of them, each the product of its
 pieces' probabilities; a forward recursion in log space adds them up without
-listing them.  Piece probabilities start from the vocabulary's own scores and are
-re-estimated once from the expected counts over all training texts.
+listing them.  Piece probabilities start from the vocabulary's own scores, settle on
+about ``START_ROWS`` texts, and are then estimated from the expected counts over all
+training texts.
 
 Words seen in training are pieces too: a discounted part of the probability goes
 to the counted words, and the rest to the lattice, which spells out any other word.
@@ -28,6 +29,7 @@ from fleetledger.llm.tables import kept
 from fleetledger.llm.textarrays import Slice, Words, _byte_values, mix, per_text, slices, sums, words
 
 FREQUENT = 1e-6
+START_ROWS, START_ROUNDS = 400, 6
 END = 0  # stands for the end of a text among word hashes
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.uint64(mix(np.array([77], dtype=np.uint64))[0])
@@ -168,8 +170,36 @@ def _distinct(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return np.unique(found.hashes, return_index=True, return_inverse=True, return_counts=True)
 
 
+def _estimated(pieces: Pieces, uses: np.ndarray) -> Pieces:
+    expected = uses[:pieces.end + 1] + 0.01
+    return pieces._replace(logs=np.append(np.log(expected / expected.sum()), -np.inf))
+
+
+def settled(df: DataFrame, pieces: Pieces, text: str) -> Pieces:
+    """Re-estimate the pieces a few times on a small part of the texts, chosen by their hashes."""
+    share = min(1.0, START_ROWS / max(1, df.count()))
+    sample = df.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < share * (1 << 30)).select(text)
+    shared = df.sparkSession.sparkContext.broadcast(pieces)
+
+    def settle(batches):
+        parts = [part for batch in batches for part in slices(batch.column(0))]
+        found, pieces = [words(part) for part in parts], shared.value
+        for _ in range(START_ROUNDS if parts else 0):
+            uses = np.zeros(pieces.end + 2)
+            uses[pieces.end] = sum(len(part.offsets) - 1 for part in parts)
+            for part, w in zip(parts, found, strict=True):
+                _, at, _, n = _distinct(w)
+                uses += Lattice(pieces, part, w.start[at], w.end[at]).expected(n)
+            pieces = _estimated(pieces, uses)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pieces.logs))), pa.array(pieces.logs)], names=["piece", "log"])
+
+    logs = sample.repartition(1).mapInArrow(settle, "piece long, log double").toPandas().sort_values("piece")["log"].to_numpy()
+    return pieces._replace(logs=logs) if len(logs) else pieces
+
+
 def learn(df: DataFrame, pieces: Pieces, text: str = "text") -> Model:
     """Count words and expected pieces over all texts of ``df``."""
+    pieces = settled(df, pieces, text)
     shared = df.sparkSession.sparkContext.broadcast(pieces)
 
     def count(batches):
@@ -191,8 +221,8 @@ def learn(df: DataFrame, pieces: Pieces, text: str = "text") -> Model:
 
     counted = kept(df.select(text).mapInArrow(count, "word boolean, key long, n double").groupBy("word", "key").agg(F.sum("n").alias("n")), "counts")
     uses = counted.where("not word").toPandas()
-    expected = np.full(pieces.end + 1, 0.01)
-    expected[uses["key"].to_numpy(dtype=np.int64)] += uses["n"]
+    expected = np.zeros(pieces.end + 2)
+    expected[uses["key"].to_numpy(dtype=np.int64)] = uses["n"]
     totals = counted.where("word").agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct"),
                                        F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     tokens = int(totals.tokens or 0)
@@ -201,7 +231,7 @@ def learn(df: DataFrame, pieces: Pieces, text: str = "text") -> Model:
     hashes = frequent["hash"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(hashes)
     discount = max(0.1, min(0.9, totals.once / max(1, totals.once + 2 * totals.twice)))
-    return Model(pieces._replace(logs=np.append(np.log(expected / expected.sum()), -np.inf)), hashes[order],
+    return Model(_estimated(pieces, expected), hashes[order],
                  frequent["count"].to_numpy(dtype=np.int64)[order], counts, tokens, totals.distinct, discount)
 
 

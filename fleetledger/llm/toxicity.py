@@ -6,7 +6,8 @@ Each weight has its own learning rate, and the L1 penalty keeps all but the
 telling ones at exactly zero, so the model is a short list of weights.
 
 The model is fitted in one task to a bounded sample of the labelled rows, the
-``max_rows`` documents (nearly) with the smallest hashed ids.  Null and empty texts
+``max_rows`` documents (nearly) with the smallest hashed ids; features in fewer than
+``MIN_TEXTS`` of them get no weight.  Null and empty texts
 have no features and get the score of the intercept.  Without labels every score is 0.5.
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from fleetledger.llm.textarrays import ALPHANUMERIC, mix, per_text, slices, words
 
 BITS = 22
+MIN_TEXTS = 5
 _PAIR, _SKIP = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
 
@@ -44,7 +46,7 @@ def _features(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def learn(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", max_rows: int = 20_000,
-          passes: int = 2, alpha: float = 0.1, beta: float = 1.0, l1: float = 1.0, l2: float = 1.0) -> Weights:
+          passes: int = 5, alpha: float = 0.5, beta: float = 1.0, l1: float = 1.0, l2: float = 0.0) -> Weights:
     """Fit weights to the texts of ``df`` whose key has a 0 or 1 ``label`` in ``labels``."""
     known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("double").alias("_label"))
     share = min(1.0, max_rows / max(1, known.count()))
@@ -66,6 +68,10 @@ def learn(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     def fit(batches):
         z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
         documents = [(f.values.to_numpy(), y) for b in batches for f, y in zip(b.column(1), b.column(2).to_pylist(), strict=True)]
+        texts = np.zeros(1 << BITS, dtype=np.int32)
+        for features, _ in documents:
+            texts[features] += 1
+        documents = [(f[texts[f] >= MIN_TEXTS], y) for f, y in documents]
 
         def weights(at: np.ndarray) -> np.ndarray:
             return np.where(np.abs(z[at]) <= l1 * (at < 1 << BITS), 0.0,
