@@ -46,7 +46,7 @@ def _features(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def learn(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", max_rows: int = 20_000,
-          passes: int = 5, alpha: float = 0.5, beta: float = 1.0, l1: float = 1.0, l2: float = 0.0) -> Weights:
+          passes: int = 4, alpha: float = 5.0, beta: float = 1.0, l1: float = 12.0, l2: float = 0.0) -> Weights:
     """Fit weights to the texts of ``df`` whose key has a 0 or 1 ``label`` in ``labels``."""
     known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("double").alias("_label"))
     share = min(1.0, max_rows / max(1, known.count()))
