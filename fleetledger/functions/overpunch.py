@@ -41,6 +41,6 @@ def decode_overpunch(text: Column) -> Column:
     neg_idx = F.instr(F.lit(NEGATIVE_DIGITS), last)
     digit = F.when(pos_idx > 0, pos_idx - 1).otherwise(neg_idx - 1)
     sign = F.when(pos_idx > 0, F.lit(1)).otherwise(F.lit(-1))
-    cents = lead.try_cast("decimal(38,0)") * F.lit(10) + digit.cast("decimal(38,0)")
+    cents = F.try_add(F.try_multiply(lead.try_cast("decimal(38,0)"), F.lit(10)), digit.cast("decimal(38,0)"))
     value = (cents * sign / F.lit(100)).try_cast(MONEY)
     return F.when(valid, value)

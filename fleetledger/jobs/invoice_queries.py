@@ -14,7 +14,7 @@ from fleetledger.operators import selection as S
 from fleetledger.operators.common import exact_eq, exact_in
 from fleetledger.sources import store
 from fleetledger.sources.staging import load_invoice_staging
-from fleetledger.sources.tables import Tables
+from fleetledger.sources.tables import Tables, read_table
 from fleetledger.session import scratch_path
 
 
@@ -245,7 +245,11 @@ FROM r WHERE rn = 1"""
 
 def invoice_requeue(spark: SparkSession, folder: str) -> DataFrame:
     t, p, region, run = _pending(spark, folder)
-    return L.requeue_rows(p, t.invoice_ledger, run)
+    rows = L.requeue_rows(p, t.invoice_ledger, run)
+    base = scratch_path(spark, "ledger")
+    store.write_snapshot(L.requeue(t.invoice_ledger, rows), base)
+    after = store.read_snapshot(spark, base, t.invoice_ledger.schema)
+    return after.join(rows, "invoice_id", "left_semi").select("invoice_id", "sent_status", "oic_instance_id", "error_desc")
 
 
 INVOICE_REQUEUE_SQL = _PENDING_SQL + """
@@ -540,3 +544,29 @@ SELECT batch_id, string_agg(DISTINCT invoice_number, ',' ORDER BY invoice_number
   string_agg(DISTINCT vin, ',' ORDER BY vin) AS vin_list,
   string_agg(DISTINCT region, ',' ORDER BY region) AS region_list
 FROM bb GROUP BY batch_id"""
+
+
+def ledger_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows whose status, code or message the following run changed, with old and new values."""
+    t = Tables(spark, folder)
+    return L.snapshot_diff(t.invoice_ledger, t.invoice_ledger_next)
+
+
+_DIFF_COLUMNS = ("sent_status", "inv_status_code", "error_desc")
+LEDGER_SNAPSHOT_DIFF_SQL = "SELECT record_id, coalesce(n.invoice_id, o.invoice_id) AS invoice_id, " \
+    "CASE WHEN o.invoice_id IS NULL THEN 'added' WHEN n.invoice_id IS NULL THEN 'removed' ELSE 'changed' END AS change, " \
+    + ", ".join(f"nullif({s}.{c}, '') AS {w}_{c}" for c in _DIFF_COLUMNS for s, w in (("o", "old"), ("n", "new"))) \
+    + " FROM invoice_ledger o FULL JOIN invoice_ledger_next n USING (record_id) WHERE o.invoice_id IS NULL OR n.invoice_id IS NULL OR " \
+    + " OR ".join(f"nullif(o.{c}, '') IS DISTINCT FROM nullif(n.{c}, '')" for c in _DIFF_COLUMNS)
+
+
+def invoice_fleet_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger invoices billed for vehicles that the master doesn't have, or has only as de-fleeted."""
+    return L.fleet_findings(read_table(spark, folder, "invoice_ledger", normalise=False), Tables(spark, folder).vehicle_master)
+
+
+INVOICE_FLEET_CHECK_SQL = """WITH m AS (SELECT upper(trim(vin, ' ')) AS k, bool_and(status_code IS NOT DISTINCT FROM 'D') AS gone
+  FROM vehicle_master GROUP BY 1)
+SELECT record_id, invoice_id, vin, sent_status, dealer_invoice_amt, CASE WHEN m.k IS NULL THEN 'unknown' ELSE 'defleeted' END AS finding
+FROM invoice_ledger l LEFT JOIN m ON m.k = upper(trim(l.vin, ' '))
+WHERE nullif(trim(l.vin, ' '), '') IS NOT NULL AND coalesce(m.gone, true)"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger import schemas
-from fleetledger.operators.vehicles import is_feed_file
+from fleetledger.operators.vehicles import is_feed_file, parse_dates, parse_records
 
 # Fixed parameters of the published queries.
 PAGE_OFFSET = 3
@@ -54,6 +54,12 @@ def load_run(records: DataFrame, load_runs: DataFrame) -> str:
     return _busiest(records.join(runs, "oic_instance_id", "left_semi"), "oic_instance_id")
 
 
+def loadable_run(records: DataFrame, load_runs: DataFrame) -> str:
+    """The type 01 load run with the most raw records among those without an impossible date (or of all, if there is none)."""
+    bad = parse_dates(parse_records(records)).where("date_error").select("oic_instance_id").distinct()
+    return load_run(records.join(bad, "oic_instance_id", "left_anti"), load_runs) or load_run(records, load_runs)
+
+
 def master_run(master: DataFrame, load_runs: DataFrame) -> str:
     """The type 01 load run with the most master rows."""
     runs = load_runs.where(is_feed_file(F.col("file_name"))).select(F.col("oic_instance_id").alias("oracle_instance_id"))

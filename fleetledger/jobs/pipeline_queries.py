@@ -35,11 +35,11 @@ def _vehicle_state(spark: SparkSession, folder: str):
     t = Tables(spark, folder)
     state = VehicleState(spark, scratch_path(spark, "vehicle_state"))
     state.initialise(t.vehicle_master, t.vehicle_feed)
-    return t, state, params.load_run(t.vehicle_records, t.load_runs)
+    return t, state, params.loadable_run(t.vehicle_records, t.load_runs)
 
 
 def vehicle_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The next vehicle master after loading the busiest type 01 run."""
+    """The next vehicle master after loading the busiest type 01 run that isn't refused."""
     from fleetledger.plans.vehicle_load import run_vehicle_load
     t, state, run = _vehicle_state(spark, folder)
     result = run_vehicle_load(state, t.vehicle_records, t.org_lookups, t.load_runs, run,
@@ -91,11 +91,11 @@ def streaming_ledger_registration(spark: SparkSession, folder: str) -> DataFrame
 def streaming_vehicle_load(spark: SparkSession, folder: str) -> DataFrame:
     """The vehicle master after a stream loads every arriving run, one load per run id."""
     from fleetledger.session import scratch_path
-    from fleetledger.streaming.vehicle_loads import start_vehicle_loads
+    from fleetledger.streaming.vehicle_loads import load_arrived_runs, start_vehicle_arrivals
     t, state, _ = _vehicle_state(spark, folder)
-    q = start_vehicle_loads(spark, table_stream_path(folder, "vehicle_records"), state, t.org_lookups,
-                            t.load_runs, scratch_path(spark, "vehicle_stream_ckpt"))
+    q = start_vehicle_arrivals(spark, table_stream_path(folder, "vehicle_records"), state, scratch_path(spark, "vehicle_stream_ckpt"))
     q.awaitTermination()
+    load_arrived_runs(state, t.org_lookups, t.load_runs)
     from fleetledger import schemas
     return state.read("vehicle_master", schemas.VEHICLE_MASTER)
 
@@ -143,9 +143,12 @@ def invoice_error_risk(spark: SparkSession, folder: str) -> DataFrame:
     from fleetledger.plans.risk import score, train, training_set
     t = Tables(spark, folder)
     region, run = params.invoice_region_run(t.invoice_headers)
-    model = train(training_set(t.invoice_headers, t.invoice_lines, t.invoice_ledger).cache())
     pending = L.representative_headers(S.pending_reprocess(t.invoice_headers, t.invoice_ledger, region, run)
                                        .drop("ledger_status", "prior_status", "in_ledger"))
+    past = t.invoice_ledger.join(pending.select("invoice_id"), "invoice_id", "left_anti")
+    known = training_set(t.invoice_headers, t.invoice_lines, past).cache()
+    model = train(known)
+    known.unpersist()
     return score(model, pending, t.invoice_lines)
 
 

@@ -359,3 +359,22 @@ def unbatched_feed_summary(spark: SparkSession, folder: str) -> DataFrame:
 UNBATCHED_FEED_SUMMARY_SQL = """SELECT batch_id, action, CAST(count(*) AS BIGINT) AS row_count,
   CAST(count(DISTINCT vs_value) AS BIGINT) AS distinct_values, min(creation_date) AS first_created
 FROM vehicle_feed WHERE batch_no IS NULL GROUP BY batch_id, action"""
+
+
+def vehicle_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Warnings and impossible dates of all loads, written to a rejects table, with the runs refused for them."""
+    t = Tables(spark, folder)
+    rejects = V.load_rejects(t.vehicle_records, t.org_lookups)
+    base = scratch_path(spark, "vehicle_rejects")
+    store.write_snapshot(rejects, base)
+    return store.read_snapshot(spark, base, rejects.schema)
+
+
+VEHICLE_LOAD_REJECTS_SQL = f"""WITH f AS (SELECT record_id, oic_instance_id, {_field_sql('country')} AS country,
+    {_field_sql('delivery_date')} AS d, {_field_sql('service_date')} AS s, {_DE} AS de, {_SE} AS se FROM vehicle_records),
+m AS (SELECT lookup_code, count(*) AS n FROM org_lookups WHERE lookup_type = 'FLEET_COUNTRY_ORG' GROUP BY 1),
+r AS (SELECT record_id, oic_instance_id, CASE WHEN n IS NULL THEN 'no_match' ELSE 'multiple' END AS reason, country AS value
+      FROM f LEFT JOIN m ON lookup_code = country WHERE n IS NULL OR n > 1
+  UNION ALL SELECT record_id, oic_instance_id, 'bad_delivery_date', d FROM f WHERE de
+  UNION ALL SELECT record_id, oic_instance_id, 'bad_service_date', s FROM f WHERE se)
+SELECT record_id, reason, oic_instance_id, value, oic_instance_id IN (SELECT oic_instance_id FROM f WHERE de OR se) AS run_refused FROM r"""

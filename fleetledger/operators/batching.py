@@ -34,7 +34,7 @@ def backlog_batch_spans(backlog: DataFrame, run: str, size: int = BACKLOG_BATCH_
     Rows are numbered by invoice number (code-point order, NULL last), then VIN
     and region, so a run's copies of one invoice may span two batches.
     """
-    rows = backlog.where(exact_eq(F.col("oic_instance_id"), run)).select(*BACKLOG_ORDER)
+    rows = backlog.where(F.col("oic_instance_id") == F.lit(run)).select(*BACKLOG_ORDER)
     pos = _positions(rows, [], BACKLOG_ORDER, rows_per_piece)
     start = F.col("pos_end") - F.col("copies") + 1
     first_b = F.ceil(start / F.lit(size))
@@ -73,7 +73,7 @@ def feed_batches(feed: DataFrame, batch_id: str, size: int, actions: tuple[str,
     ceil(number / size)``; all copies of one value take the batch of the last
     copy.  Other actions keep their stored batch number.
     """
-    rows = feed.where(exact_eq(F.col("batch_id"), batch_id))
+    rows = feed.where(F.col("batch_id") == F.lit(batch_id))
     batched = rows.where(F.col("action").isin(*actions))
     pos = _positions(batched.select("action", "vs_value"), ["action"], ["vs_value"], rows_per_piece)
     numbers = pos.select("action", "vs_value", F.ceil(F.col("pos_end") / F.lit(size)).cast("long").alias("__new"))

@@ -122,6 +122,38 @@ def requeue_rows(pending_rows: DataFrame, ledger: DataFrame, run: str) -> DataFr
         F.lit(None).cast("string").alias("error_desc"))
 
 
+def requeue(ledger: DataFrame, rows: DataFrame) -> DataFrame:
+    """The next ledger with the status, run id and error text of ``rows`` (from :func:`requeue_rows`) put in place."""
+    changed = ["sent_status", "oic_instance_id", "error_desc"]
+    new = rows.select("invoice_id", F.struct(*changed).alias("__new"))
+    return ledger.join(new, "invoice_id", "left").select(*[
+        (F.when(F.col("__new").isNotNull(), F.col("__new")[c]).otherwise(F.col(c)).alias(c) if c in changed else F.col(c))
+        for c in ledger.columns])
+
+
+def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Ledger rows whose status, status code or message differs between two snapshots, or that only one has."""
+    compared = ["sent_status", "inv_status_code", "error_desc"]
+    side = lambda df, name: df.select("record_id", F.struct("invoice_id", *compared).alias(name))
+    both = side(before, "old").join(side(after, "new"), "record_id", "full")
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.struct(*[F.col("old")[c] for c in compared]).eqNullSafe(F.struct(*[F.col("new")[c] for c in compared])), "changed"))
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "record_id", F.when(F.col("new").isNull(), F.col("old.invoice_id")).otherwise(F.col("new.invoice_id")).alias("invoice_id"), "change",
+        *[F.col(f"{s}.{c}").alias(f"{s}_{c}") for c in compared for s in ("old", "new")])
+
+
+def fleet_findings(ledger: DataFrame, master: DataFrame) -> DataFrame:
+    """Ledger invoices whose VIN the vehicle master doesn't have (unknown), or only on de-fleeted vehicles (defleeted)."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    key = F.nullif(F.trim(F.translate("vin", letters, letters.upper())), F.lit(""))
+    gone = master.select(key.alias("__vin"), F.col("status_code").eqNullSafe("D").alias("__gone")).groupBy("__vin").agg(F.min("__gone").alias("__gone"))
+    found = ledger.withColumn("__vin", key).where(F.col("__vin").isNotNull()).join(gone, "__vin", "left")
+    return found.where(F.coalesce("__gone", F.lit(True))).select(
+        "record_id", "invoice_id", "vin", "sent_status", "dealer_invoice_amt",
+        F.when(F.col("__gone").isNull(), "unknown").otherwise("defleeted").alias("finding"))
+
+
 def merge_ledger(ledger: DataFrame, scoped_headers: DataFrame, run: str, run_ts: Column | None = None) -> DataFrame:
     """Next ledger after registering unseen invoices and requeueing NULL, Paid and Manual ones."""
     in_scope = scoped_headers.select("invoice_id").distinct().withColumn("__scoped", F.lit(True))
@@ -184,9 +216,9 @@ def audit_completeness(ledger: DataFrame, lines: DataFrame, region: str, run: st
 
     Returns ``invoice_id``, ``sent_status`` (NULL) and the new ``error_desc`` for changed rows.
     """
-    checked = ledger.where(exact_eq(F.col("region"), region) & exact_eq(F.col("oic_instance_id"), run)
+    checked = ledger.where((F.col("region") == F.lit(region)) & (F.col("oic_instance_id") == F.lit(run))
                            & F.col("error_flag").isNotNull() & (F.col("error_flag") != "Y"))
-    counts = (lines.where(exact_eq(F.col("oic_instance_id"), run)).groupBy("invoice_id")
+    counts = (lines.where(F.col("oic_instance_id") == F.lit(run)).groupBy("invoice_id")
               .agg(F.count(F.lit(1)).alias("__n")))
     j = checked.join(counts, "invoice_id", "left")
     n = F.coalesce(F.col("__n"), F.lit(0))
@@ -224,7 +256,7 @@ def po_area_max(lines: DataFrame) -> DataFrame:
 
 def strip_po_prefix(conv_po: Column, source: Column) -> Column:
     """PO number sent downstream: the ARIBA source (any case) prefixes two characters to strip."""
-    return F.when(exact_eq(F.upper(source), "ARIBA"), F.nullif(F.substring(conv_po, 3, 1 << 20), F.lit(""))) \
+    return F.when(exact_eq(F.upper(source), "ARIBA"), F.nullif(F.substr(conv_po, F.lit(3)), F.lit(""))) \
         .otherwise(conv_po)
 
 

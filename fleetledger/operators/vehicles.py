@@ -116,7 +116,7 @@ def change_feed(parsed_run: DataFrame, run: str | Column, run_ts: Column | None
 
 def duplicate_keys(master: DataFrame, run: str) -> DataFrame:
     """(vin, country) groups of one run with more than one master row; NULLs group together."""
-    return (master.where(exact_eq(F.col("oracle_instance_id"), run)).groupBy(*KEY)
+    return (master.where((F.col("oracle_instance_id") == F.lit(run))).groupBy(*KEY)
             .agg(F.count(F.lit(1)).cast("long").alias("row_count")).where(F.col("row_count") > 1))
 
 
@@ -132,7 +132,7 @@ def duplicate_cleanup(master: DataFrame, run: str) -> tuple[DataFrame, DataFrame
     licence 99 row goes first, else a de-fleet row; among candidates the
     smallest by unit, licence and the other columns (NULLs last) goes.
     """
-    rows = master.where(exact_eq(F.col("oracle_instance_id"), run) & F.col("vin").isNotNull()
+    rows = master.where((F.col("oracle_instance_id") == F.lit(run)) & F.col("vin").isNotNull()
                         & F.col("country").isNotNull())
     cols = master.columns
     order_cols = ["unit", "license"] + [c for c in cols if c not in ("unit", "license")]
@@ -165,7 +165,7 @@ def remove_rows(master: DataFrame, removed: DataFrame, run: str) -> DataFrame:
 def cleanup_fixpoint(master: DataFrame, run: str) -> DataFrame:
     """Where repeating the one-row cleanup ends: each pass removes one licence 99 or de-fleet row
     until none is left or the key has a single row."""
-    rows = master.where(exact_eq(F.col("oracle_instance_id"), run) & F.col("vin").isNotNull()
+    rows = master.where((F.col("oracle_instance_id") == F.lit(run)) & F.col("vin").isNotNull()
                         & F.col("country").isNotNull())
     per_key = rows.groupBy(*KEY).agg(
         F.count(F.lit(1)).cast("long").alias("rows_before"),
@@ -188,6 +188,18 @@ def flag_retention(master: DataFrame, requests: DataFrame) -> DataFrame:
         .drop("__u", "__l", "__unit_hit", "__lic_hit")
 
 
+def load_rejects(records: DataFrame, lookups: DataFrame) -> DataFrame:
+    """One row per record and reason: org lookup warnings and impossible dates, and whether the run is refused for its dates."""
+    looked = lookup_org(parse_records(records), lookups)
+    dated = lambda c, reason: F.when(parse_yyyymmdd(F.col(c))[1], F.struct(F.lit(reason).alias("reason"), F.col(c).alias("value")))
+    reasons = F.array(F.when(F.col("warning").isNotNull(), F.struct(F.col("warning").alias("reason"), F.col("country").alias("value"))),
+                      dated("delivery_text", "bad_delivery_date"), dated("service_text", "bad_service_date"))
+    rows = looked.select("record_id", "oic_instance_id", F.explode(F.array_compact(reasons)).alias("__r")).select("record_id", "oic_instance_id", "__r.*")
+    refused = rows.where(F.col("reason").startswith("bad_")).select("oic_instance_id").distinct().withColumn("run_refused", F.lit(True))
+    return rows.join(refused, "oic_instance_id", "left").select(
+        "record_id", "reason", "oic_instance_id", "value", F.coalesce("run_refused", F.lit(False)).alias("run_refused"))
+
+
 def replace_by_org(master: DataFrame, incoming: DataFrame) -> DataFrame:
     """Master rows of orgs that do not arrive, plus every incoming row (org-wide refresh)."""
     orgs = incoming.where(F.col("org_id").isNotNull()).select("org_id").distinct()

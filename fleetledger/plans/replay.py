@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +47,9 @@ def replay_history(headers: DataFrame, lines: DataFrame, ledger: DataFrame, run_
     return current
 
 
-def _page_tag(run: str, page: int) -> str:
-    return f"run-{run}-page-{page:06d}"
+def _run_tag(region: str, run: str) -> str:
+    """Label of one region's run, usable in a folder name."""
+    return f"{quote(region, safe='')}~{quote(run, safe='')}"
 
 
 def run_extract_paged(spark, ledger_base: str, headers: DataFrame, lines: DataFrame, region: str, run: str,
@@ -60,7 +63,7 @@ def run_extract_paged(spark, ledger_base: str, headers: DataFrame, lines: DataFr
     uninterrupted call gives.  ``max_pages`` stops after that many new pages.
     """
     pages_base = f"{work_base.rstrip('/')}/pages"
-    pages_path = store.latest_snapshot_path(spark, pages_base)
+    pages_path = store.version_path(spark, pages_base, _run_tag(region, run))
     if pages_path is None:
         ledger = store.read_snapshot(spark, ledger_base, schemas.INVOICE_LEDGER)
         ids = S.pending(headers, ledger, region, run, profile).select("invoice_id").distinct() \
@@ -68,12 +71,12 @@ def run_extract_paged(spark, ledger_base: str, headers: DataFrame, lines: DataFr
         ranked = running_total(ids.withColumn("__k", F.struct("invoice_id")), [], "__k", "__w", "pos")
         pages = ranked.select("invoice_id", F.lit(region).alias("region"), F.lit(run).alias("run"),
                               F.ceil(F.col("pos") / F.lit(page_size)).cast("int").alias("page"))
-        pages_path = store.write_snapshot(pages, pages_base)
+        pages_path = store.write_snapshot(pages, pages_base, version=_run_tag(region, run))
     pages = spark.read.parquet(pages_path)
     n_pages = pages.agg(F.max("page")).collect()[0][0] or 0
     done = 0
     for p in range(1, n_pages + 1):
-        tag = _page_tag(run, p)
+        tag = f"{_run_tag(region, run)}~page{p:06d}"
         if store.has_version(spark, ledger_base, tag):
             continue
         if max_pages is not None and done >= max_pages:

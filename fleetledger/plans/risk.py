@@ -22,6 +22,7 @@ from fleetledger.plans.validation import invoice_signals
 FEATURES = ["vin_invalid", "credit_note", "pay_y", "pay_n", "pay_p", "pay_other", "log_lines",
             "company_failures", "conv_po_conflict", "header_conflict", "unknown_bucket", "no_lines",
             "area_missing", "po_missing"]
+GOOD_OUTCOMES = ["Sent", "Paid"]
 BAD_OUTCOMES = ["Error", "Manual"]
 
 
@@ -37,12 +38,12 @@ def features(signals: DataFrame) -> DataFrame:
         F.when(pay == "P", 1.0).otherwise(0.0).alias("pay_p"),
         F.when(~exact_in(pay, ["Y", "N", "P"]), 1.0).otherwise(0.0).alias("pay_other"),
         F.log1p(F.col("line_rows").cast("double")).alias("log_lines"),
-        F.least(F.col("company_failures").cast("double"), F.lit(10.0)).alias("company_failures"))
+        F.log1p(F.col("company_failures").cast("double")).alias("company_failures"))
 
 
 def training_set(headers: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ledger invoices with a final status, their features and label."""
-    labelled = ledger.where(F.col("sent_status").isNotNull()).select(
+    labelled = ledger.where(F.col("sent_status").isin(GOOD_OUTCOMES + BAD_OUTCOMES)).select(
         "invoice_id", F.when(exact_in(F.col("sent_status"), BAD_OUTCOMES), 1.0).otherwise(0.0).alias("label"))
     invoices = L.representative_headers(headers.join(labelled.select("invoice_id"), "invoice_id", "left_semi"))
     return features(invoice_signals(invoices, lines)).join(labelled, "invoice_id")

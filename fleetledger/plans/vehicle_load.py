@@ -5,14 +5,14 @@ rejects the whole load), restrict the commercial-vehicle indicator, look up
 org ids, stage the rows, replace master rows by (vin, country), purge the
 run from staging, and for type 01 files write the change feed.
 
-Every step is keyed by the run id, so running the same run again gives the
-same state: staging and feed rows of the run are replaced rather than added,
-and master rows carrying the run id are dropped before the replacement.  A
-load that stopped part-way is finished by running it again.
+A load first records which master and feed versions it starts from.  A load that
+stopped part-way is finished by running it again: it begins from those versions,
+so the outcome is that of an uninterrupted load.  A finished load is not repeated.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -52,6 +52,26 @@ class VehicleState:
         written = store.write_snapshot(df, self.path(name))
         return self.spark.read.schema(df.schema).parquet(written)
 
+    def begin(self, load: str) -> tuple[DataFrame, DataFrame]:
+        """Master and feed that this load starts from, recorded at its first start."""
+        loads = self.path("loads")
+        labels = store.labels(self.spark, loads)
+        others = {x[6:] for x in labels if x.startswith("begin-")} - {x[4:] for x in labels if x.startswith("end-")} - {load}
+        if others:
+            raise RuntimeError(f"a load that stopped part-way must be finished first: {sorted(others)}")
+        if f"begin-{load}" not in labels:
+            paths = [store.latest_snapshot_path(self.spark, self.path(n)) for n in ("vehicle_master", "vehicle_feed")]
+            store.write_snapshot(self.spark.createDataFrame([paths], "master string, feed string"), loads, version=f"begin-{load}")
+        base = self.spark.read.parquet(store.version_path(self.spark, loads, f"begin-{load}")).first()
+        read = lambda path, schema: self.spark.read.schema(schema).parquet(path) if path else self.spark.createDataFrame([], schema)
+        return read(base.master, schemas.VEHICLE_MASTER), read(base.feed, schemas.VEHICLE_FEED)
+
+    def end(self, load: str) -> None:
+        store.write_snapshot(self.spark.createDataFrame([(load,)], "load string"), self.path("loads"), version=f"end-{load}")
+
+    def ended(self, load: str) -> bool:
+        return store.has_version(self.spark, self.path("loads"), f"end-{load}")
+
     def initialise(self, master: DataFrame, feed: DataFrame, stage: DataFrame | None = None) -> None:
         self.write("vehicle_master", master.select(*schemas.VEHICLE_MASTER.fieldNames()))
         self.write("vehicle_feed", feed.select(*schemas.VEHICLE_FEED.fieldNames()))
@@ -102,8 +122,7 @@ def replace_in_order(master: DataFrame, incoming: DataFrame, order: DataFrame) -
     rows of the last run that delivers it, drops master rows of any delivered
     key and rows marked X, and keeps incoming rows with a NULL key part.
     """
-    # One row per run being loaded, a list the caller bounds (one micro-batch's files).
-    ranked = incoming.join(F.broadcast(order), "oracle_instance_id")
+    ranked = incoming.join(order, "oracle_instance_id")
     keyed = ranked.where(F.col("vin").isNotNull() & F.col("country").isNotNull())
     winners = keyed.groupBy("vin", "country").agg(F.max("run_rank").alias("__win"))
     kept_in = ranked.join(winners, ["vin", "country"], "left").where(
@@ -123,14 +142,16 @@ def run_vehicle_load(state: VehicleState, raw: DataFrame, lookups: DataFrame, lo
     spark = state.spark
     ensure_checkpointing(spark, local_default=True)
     runs = [run] if isinstance(run, str) else list(run)
+    load = hashlib.sha256("\n".join(sorted(runs)).encode()).hexdigest()[:16]
     incoming, warnings = prepare_incoming(raw, lookups, load_runs, runs, run_ts)
+    if state.ended(load):
+        return LoadResult(True, state.read("vehicle_master", schemas.VEHICLE_MASTER), state.read("vehicle_feed", schemas.VEHICLE_FEED), warnings)
     incoming = incoming.checkpoint(eager=True)
-    master = state.read("vehicle_master", schemas.VEHICLE_MASTER)
-    feed = state.read("vehicle_feed", schemas.VEHICLE_FEED)
     bad = {r[0] for r in incoming.where("date_error").select("oracle_instance_id").distinct().collect()}
     runs = [r for r in runs if r not in bad]
     if not runs:
-        return LoadResult(False, master, feed, warnings)
+        return LoadResult(False, state.read("vehicle_master", schemas.VEHICLE_MASTER), state.read("vehicle_feed", schemas.VEHICLE_FEED), warnings)
+    master, feed = state.begin(load)
     rows = incoming.where(F.col("oracle_instance_id").isin(*runs)).drop("date_error")
     in_runs = F.coalesce(F.col("oracle_instance_id").isin(*runs), F.lit(False))
 
@@ -142,7 +163,7 @@ def run_vehicle_load(state: VehicleState, raw: DataFrame, lookups: DataFrame, lo
         return LoadResult(True, master, feed, warnings)
 
     staged_runs = stage.where(in_runs).drop("record_id")
-    next_master = replace_in_order(master.where(~in_runs), staged_runs, run_order(load_runs, runs))
+    next_master = replace_in_order(master, staged_runs, run_order(load_runs, runs))
     master = state.write("vehicle_master", next_master.select(*schemas.VEHICLE_MASTER.fieldNames()))
     if stop_after == "master":
         return LoadResult(True, master, feed, warnings)
@@ -155,6 +176,6 @@ def run_vehicle_load(state: VehicleState, raw: DataFrame, lookups: DataFrame, lo
         .select(F.col("oic_instance_id").alias("oracle_instance_id"))
     new_feed = V.change_feed(staged_runs.join(feed_runs, "oracle_instance_id", "left_semi"),
                              F.col("oracle_instance_id"), F.col("creation_date"))
-    same_load = F.coalesce(F.col("batch_id").isin(*runs), F.lit(False))
-    feed = state.write("vehicle_feed", feed.where(~same_load).unionByName(new_feed))
+    feed = state.write("vehicle_feed", feed.unionByName(new_feed))
+    state.end(load)
     return LoadResult(True, master, feed, warnings)

@@ -129,6 +129,7 @@ TABLES = {
     "invoice_headers": INVOICE_HEADERS,
     "invoice_lines": INVOICE_LINES,
     "invoice_ledger": INVOICE_LEDGER,
+    "invoice_ledger_next": INVOICE_LEDGER,
     "invoice_backlog": INVOICE_BACKLOG,
     "vehicle_records": VEHICLE_RECORDS,
     "load_runs": LOAD_RUNS,

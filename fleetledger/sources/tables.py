@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 from fleetledger import schemas
 
 # Tables whose empty strings stand for NULL.
-BLANK_AS_NULL = {"invoice_headers", "invoice_lines", "invoice_ledger"}
+BLANK_AS_NULL = {"invoice_headers", "invoice_lines", "invoice_ledger", "invoice_ledger_next"}
 
 
 def table_path(folder: str, name: str) -> str:

@@ -1,4 +1,4 @@
-"""Running the vehicle load continuously as raw record files arrive, one load per run id."""
+"""Loading vehicle records that arrive as files: collect them on a stream, load each run once it is complete."""
 
 from __future__ import annotations
 
@@ -7,27 +7,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger import schemas
-from fleetledger.plans.vehicle_load import VehicleState, run_vehicle_load
+from fleetledger.plans.vehicle_load import LoadResult, VehicleState, run_vehicle_load
+from fleetledger.sources import store
 
 
-def start_vehicle_loads(spark: SparkSession, source: str, state: VehicleState, lookups: DataFrame,
-                        load_runs: DataFrame, checkpoint: str, files_per_trigger: int = 1,
-                        available_now: bool = True) -> StreamingQuery:
-    """Each micro-batch loads the runs whose record files arrived, in load order, in one pass.
+def start_vehicle_arrivals(spark: SparkSession, source: str, state: VehicleState, checkpoint: str,
+                           files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Append arriving raw records to the state's raw table, one committed folder per micro-batch.
 
-    A run's records arrive as one file, and a load is idempotent per run id, so
-    a batch replayed after a restart leaves the master and feed unchanged.
+    A run may be spread over any number of files and micro-batches; nothing is
+    loaded here.
     """
     raw = (spark.readStream.schema(schemas.VEHICLE_RECORDS).option("maxFilesPerTrigger", files_per_trigger)
            .parquet(source))
 
-    def load(batch: DataFrame, epoch_id: int) -> None:
-        # The run ids of one micro-batch: one per arrived file, a bounded list.
-        runs = [r[0] for r in batch.select("oic_instance_id").where(F.col("oic_instance_id").isNotNull())
-                .distinct().collect()]
-        if runs:
-            run_vehicle_load(state, batch, lookups, load_runs, sorted(runs))
+    def collect(batch: DataFrame, epoch_id: int) -> None:
+        epoch = f"e{epoch_id:012d}"
+        if not store.has_version(spark, state.path("vehicle_raw"), epoch, prefix="a"):
+            store.append(batch, state.path("vehicle_raw"), version=epoch)
 
-    writer = raw.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    writer = raw.writeStream.foreachBatch(collect).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def load_arrived_runs(state: VehicleState, lookups: DataFrame, load_runs: DataFrame, runs: list[str] | None = None) -> LoadResult | None:
+    """Load runs whose delivery is complete, as if one after another; all that have arrived unless ``runs`` names them."""
+    raw = store.read_appended(state.spark, state.path("vehicle_raw"), schemas.VEHICLE_RECORDS)
+    if runs is None:
+        # One short id for each delivered run.
+        runs = sorted(r[0] for r in raw.select("oic_instance_id").where(F.col("oic_instance_id").isNotNull()).distinct().collect())
+    return run_vehicle_load(state, raw, lookups, load_runs, runs) if runs else None
