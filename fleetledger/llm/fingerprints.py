@@ -6,8 +6,8 @@ order of paragraphs doesn't matter, and a paragraph is inserted or deleted by
 adding or subtracting its vector.
 
 A vector has two parts.  Eight exact numbers come from the whole paragraph and
-tell equal documents from others.  The other 128 are votes, one up or down from
-each of its phrases (the runs between punctuation marks); they stay close when
+tell equal documents from others.  The other 64 are votes, one up or down from
+each of its longer phrases (the runs between punctuation marks); they stay close when
 paragraphs share most phrases, and their cosine is the likeness of two documents.
 
 A null text counts as empty, and all empty texts share one fingerprint.  Equal
@@ -24,7 +24,7 @@ from fleetledger.llm.tables import kept
 
 EXACT_BITS, VOTE_BITS = 32, 22
 MARKS = ".,;:!?\n"
-VOTERS = 2  # hashes of each phrase, with 64 votes each
+MIN_PHRASE = 12  # characters; shorter phrases are in most texts
 _EVERY = 1 | 1 << VOTE_BITS | 1 << 2 * VOTE_BITS
 
 
@@ -44,11 +44,10 @@ def fingerprint(text: Column) -> Column:
     low = F.lit((1 << EXACT_BITS) - 1)
     exact = F.aggregate(F.split(text, "\n"), zeros(8), lambda total, paragraph: _added(
         total, F.transform(numbers(8), lambda k: F.xxhash64(k, paragraph).bitwiseAND(low)), EXACT_BITS))
-    phrases = F.split(F.translate(text, MARKS, MARKS[0] * len(MARKS)), r"\.")
-    packed = [F.aggregate(F.transform(phrases, lambda phrase, seed=seed: F.xxhash64(F.lit(seed), phrase)), zeros(VOTE_BITS), lambda total, h: F.zip_with(
+    phrases = F.filter(F.split(F.translate(text, MARKS, MARKS[0] * len(MARKS)), r"\."), lambda p: F.length(p) >= MIN_PHRASE)
+    packed = F.aggregate(F.transform(phrases, lambda phrase: F.xxhash64(phrase)), zeros(VOTE_BITS), lambda total, h: F.zip_with(
         total, numbers(VOTE_BITS), lambda a, k: (a + F.call_function("shiftrightunsigned", h, k).bitwiseAND(F.lit(_EVERY))).bitwiseAND(F.lit((1 << 63) - 1))))
-        for seed in range(VOTERS)]
-    return F.struct(exact.alias("exact"), F.concat(*packed).alias("packed"), F.size(phrases).cast("long").alias("phrases"))
+    return F.struct(exact.alias("exact"), packed.alias("packed"), F.size(phrases).cast("long").alias("phrases"))
 
 
 def combined(a: Column, b: Column) -> Column:
@@ -72,10 +71,10 @@ def votes(print_: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Cosine of two vectors of votes, 0 where they point apart; 1 for equal ones."""
+    """Cosine of two vectors of votes, 0 where they point apart or one has none."""
     dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, p: total + p)
     norms = F.sqrt(dot(a, a)) * F.sqrt(dot(b, b))
-    return F.when(a == b, F.lit(1.0)).when(norms == 0, F.lit(0.0)).otherwise(
+    return F.when(norms == 0, F.lit(0.0)).otherwise(
         F.greatest(F.lit(0.0), F.least(F.lit(1.0), dot(a, b) / norms)))
 
 
@@ -117,6 +116,7 @@ def compare_edits(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         key, "n_chars", F.sha2("_edited", 256).alias("edited_sha256"), *[
             fingerprint(F.col(c)).alias(n) for c, n in ((text, "_own"), ("_edited", "_copy"), ("next_text", "_next"))])
     compared = prints.select("*", votes(F.col("_own")).alias("_a"), votes(F.col("_copy")).alias("_b"), votes(F.col("_next")).alias("_c"))
+    near = lambda other, votes: F.when(F.col("_own") == F.col(other), F.lit(1.0)).otherwise(likeness(F.col("_a"), F.col(votes)))
     return compared.select(
         key, "n_chars", "edited_sha256", encoded(F.col("_own")).alias("fingerprint"), encoded(F.col("_copy")).alias("edited_fingerprint"),
-        likeness(F.col("_a"), F.col("_b")).alias("near_edited"), likeness(F.col("_a"), F.col("_c")).alias("near_next"))
+        near("_copy", "_b").alias("near_edited"), near("_next", "_c").alias("near_next"))

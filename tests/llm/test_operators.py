@@ -65,10 +65,10 @@ def test_fingerprints_of_edited_texts(docs, rows):
 
 
 def test_fingerprints_add_up(spark):
-    row = spark.sql("select 'a b.\nc' as x, 'd\nc' as y, 'c\nd\na b.\nc' as whole, 'c\na b.' as turned").select(
+    row = spark.sql("select 'some longer words.\nand other long words' as x, 'd\nc' as y, 'c\nd\nsome longer words.\nand other long words' as whole, 'and other long words\nsome longer words.' as turned").select(
         *[fingerprints.encoded(p) for p in (fingerprints.combined(fingerprints.fingerprint(F.col("x")), fingerprints.fingerprint(F.col("y"))),
                                             fingerprints.fingerprint(F.col("whole")), fingerprints.fingerprint(F.col("x")), fingerprints.fingerprint(F.col("turned")))]).first()
-    assert row[0][:64] == row[1][:64] and row[2][:64] == row[3][:64] and row[1] != row[2]
+    assert row[0] == row[1] != row[2] == row[3]
 
 
 def test_languages(docs, rows, none):
