@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetledger.llm.tables import kept
 from fleetledger.llm.textarrays import mix
 
 UNDETERMINED = "und"
@@ -85,8 +86,9 @@ def learn(df: DataFrame, text: str = "text", language: str = "lang", min_rate: f
     trigrams, and at least ``min_ratio`` of the rate in the language that uses it
     most.  So a language has at most ``1 / min_rate`` trigrams.
     """
-    rate = F.col("n") / F.sum("n").over(Window.partitionBy("language"))
-    typical = (trigram_counts(df, text, language).withColumn("rate", rate)
+    counts = kept(trigram_counts(df, text, language), "trigrams")
+    totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
+    typical = (counts.join(totals, "language").withColumn("rate", F.col("n") / F.col("total"))
                .where(F.col("rate") >= min_rate)
                .withColumn("top", F.max("rate").over(Window.partitionBy("gram")))
                .where(F.col("rate") >= min_ratio * F.col("top")).select("language", "gram").toPandas())
