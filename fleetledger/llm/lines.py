@@ -4,8 +4,9 @@ Lines are normalised (lower case, digits as 0, marks and spaces as one space) an
 get a 64-bit SimHash of their words.  The hash is cut into five blocks; lines whose
 hashes differ in at most three bits agree in two blocks at least, so lines are
 joined on every pair of blocks.  Candidates within ``MAX_BITS`` bits are verified by
-edit similarity, verified pairs are joined into connected groups, and of each
-group only the first occurrence in document order stays.
+edit similarity: first over whole words, where at most half may differ, then over
+characters.  Verified pairs are joined into connected groups, and of each group only
+the first occurrence in document order stays.
 
 Lines of fewer than ``MIN_WORDS`` words always stay, as do null texts.  Everything
 runs on DataFrame functions.
@@ -63,19 +64,24 @@ def candidates(hashes: DataFrame) -> DataFrame:
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
 
+def word_codes(line: Column) -> Column:
+    """The line with one character for each word; equal words have equal characters."""
+    code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0xD7FF)) + 1), 4, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
+
+
 def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """(key, at): the lines to remove.  The first occurrence is the one with the least key, then the least line number."""
-    places = kept(occurrences(df, key, text).select("key", "at", F.xxhash64("line").alias("id")), "lines")
-    pairs = kept(candidates(kept(line_hashes(occurrences(df, key, text)), "simhashes")), "pairs")
+    found = kept(occurrences(df, key, text).withColumn("id", F.xxhash64("line")), "lines")
+    places = found.select("key", "at", "id")
+    pairs = kept(candidates(kept(line_hashes(found), "simhashes")), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # Only one document for each wanted line is read again.
+    # Of each wanted line, only the copies in one document are moved.
     first = places.join(wanted, "id").groupBy("id").agg(F.min("key").alias("key"))
-    readers = first.groupBy("key").agg(F.collect_set("id").alias("ids"))
-    texts = kept(occurrences(df.select(key, text).join(readers.withColumnRenamed("key", key), key, "left_semi"), key, text)
-                 .withColumn("id", F.xxhash64("line")).join(first, ["id", "key"]).select("id", "line").dropDuplicates(["id"]), "texts")
-    left, right = texts.select(F.col("id").alias("a"), F.col("line").alias("x")), texts.select(F.col("id").alias("b"), F.col("line").alias("y"))
-    longest = F.greatest(F.length("x"), F.length("y"))
-    near = pairs.join(left, "a").join(right, "b").where(F.levenshtein("x", "y") <= (1 - similarity) * longest)
+    texts = kept(found.join(first, ["id", "key"]).select("id", "line", word_codes(F.col("line")).alias("codes")).dropDuplicates(["id"]), "texts")
+    near = pairs.join(texts.toDF("a", "x", "v"), "a").join(texts.toDF("b", "y", "w"), "b").where(
+        F.when(F.levenshtein("v", "w") * 2 <= F.greatest(F.length("v"), F.length("w")),
+               F.levenshtein("x", "y") <= (1 - similarity) * F.greatest(F.length("x"), F.length("y"))))
     groups = linked_groups(near.select("a", "b")).withColumnRenamed("node", "id")
     grouped = places.join(groups, "id", "left").select("key", "at", F.coalesce("label", "id").alias("line"))
     stays = grouped.groupBy("line").agg(F.min(F.struct("key", "at")).alias("stays"), F.count(F.lit(1)).alias("n")).where("n > 1")
