@@ -18,10 +18,11 @@ document ids are separate documents.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +35,9 @@ from pyspark.sql import functions as F
 
 CHUNK_IDS = 1 << 17
 CACHED_WORDS = 1_000_000
+WORDS_AT_ONCE = 1000
+LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")  # before every space that stands alone between two other characters
+SPACE = "\u0120"  # how byte-level vocabularies write a space
 CHUNKS = ("range int, start long, size long, doc_ids array<long>, doc_numbers array<long>, doc_sizes array<long>, "
           "planes array<binary>")
 _POLYNOMIAL = 0xEDB88320
@@ -52,13 +56,24 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        tokens = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(tokens.values()) + 1, dtype=bool)
+        self.opens[[number for token, number in tokens.items() if token.startswith(SPACE)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words that have one space each, at their start: encoded as one text, and cut at the tokens that open with a space."""
+        for k in range(0, len(words), WORDS_AT_ONCE):
+            ids = np.array(self.tokenizer.encode("".join(words[k:k + WORDS_AT_ONCE]), add_special_tokens=False).ids, dtype="<u4")
+            cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            yield from (data[a:b] for a, b in pairwise(cuts))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [self._pieces(t) for t in texts]
+        split = [LONE_SPACE.split(t) for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = list(set(chain.from_iterable(split)).difference(self.known))
@@ -66,22 +81,13 @@ class WordEncoder:
         bare = {w: w[:-1] for w in new if len(w) > 1 and w[-1] in ".,!?" and w[-2].isalpha()}
         marks = dict(zip(".,!?", self._encode(list(".,!?")), strict=True)) if bare else {}
         whole = list(({w for w in new if w not in bare} | set(bare.values())).difference(self.known))
-        self.known.update(zip(whole, self._encode(whole), strict=True))
+        spaced = [w for w in whole if w[:1] == " " and w.count(" ") == 1 and not w[-1].isspace()]
+        others = list(set(whole).difference(spaced))
+        self.known.update(zip(spaced, self._encode_words(spaced), strict=True))
+        self.known.update(zip(others, self._encode(others), strict=True))
         self.known.update({w: self.known[b] + marks[w[-1]] for w, b in bare.items()})
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        """Cut before every space that stands alone between two other characters."""
-        first, *rest = text.split(" ")
-        pieces, spaces = [first], False
-        for word in rest:
-            if word and not spaces and not word[0].isspace() and pieces[-1] and not pieces[-1][-1].isspace():
-                pieces.append(" " + word)
-            else:
-                pieces[-1] += " " + word
-        return pieces
-
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> WordEncoder:
