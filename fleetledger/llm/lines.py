@@ -14,6 +14,7 @@ runs on DataFrame functions.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ from fleetledger.llm.tables import kept, linked_groups
 
 MIN_WORDS = 5
 MAX_BITS = 10
+VOTE_BITS = 32
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
 
 
@@ -39,16 +41,19 @@ def occurrences(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def line_hashes(lines: DataFrame) -> DataFrame:
-    """(id, simhash, size) for each distinct line; copies add their votes again, which changes no sign."""
-    voters = (lines.select(F.xxhash64("line").alias("id"), F.length("line").alias("size"), F.explode(F.split("line", " ")).alias("word"))
-              .select("id", "size", F.xxhash64("word").alias("h")))
-    votes = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(1).cast("long"))).alias(f"v{k}") for k in range(64)]
-    counted = voters.groupBy("id", "size").agg(F.count(F.lit(1)).alias("n"), *votes)
-    bits = [F.when(F.col(f"v{k}") * 2 > F.col("n"), F.lit((1 << k) - (1 << 64 if k == 63 else 0))).otherwise(F.lit(0)) for k in range(64)]
-    total = bits[0].cast("long")
-    for b in bits[1:]:
-        total = total.bitwiseOR(b.cast("long"))
-    return counted.select("id", "size", total.alias("simhash"))
+    """(id, simhash, size) for each distinct line.
+
+    Two bits of a word's hash are counted in each sum, ``VOTE_BITS`` apart.
+    Copies are counted on their own, so that no count outgrows its place.
+    """
+    every = F.lit(1 | 1 << VOTE_BITS)
+    voters = (lines.select("key", "at", "id", F.length("line").alias("size"), F.explode(F.split("line", " ")).alias("word"))
+              .select("key", "at", "id", "size", F.xxhash64("word").alias("h")))
+    votes = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(every)).alias(f"v{k}") for k in range(VOTE_BITS)]
+    counted = voters.groupBy("key", "at", "id", "size").agg(F.count(F.lit(1)).alias("n"), *votes)
+    up = lambda k: F.shiftrightunsigned(f"v{k % VOTE_BITS}", k // VOTE_BITS * VOTE_BITS).bitwiseAND(F.lit((1 << VOTE_BITS) - 1))
+    bits = [F.when(up(k) * 2 > F.col("n"), F.lit((1 << k) - (1 << 64 if k == 63 else 0))).otherwise(F.lit(0)).cast("long") for k in range(64)]
+    return counted.select("id", "size", reduce(Column.bitwiseOR, bits).alias("simhash")).distinct()
 
 
 def candidates(hashes: DataFrame) -> DataFrame:
@@ -70,6 +75,12 @@ def word_codes(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
 
 
+def within(a: str, b: str, share: float) -> Column:
+    """Whether at most this share of the longer text's characters must be edited to turn one into the other."""
+    most = F.floor(share * F.greatest(F.length(a), F.length(b)) + 1e-9).cast("int")
+    return F.call_function("levenshtein", F.col(a), F.col(b), most) >= 0
+
+
 def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """(key, at): the lines to remove.  The first occurrence is the one with the least key, then the least line number."""
     found = kept(occurrences(df, key, text).withColumn("id", F.xxhash64("line")), "lines")
@@ -80,8 +91,7 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", simil
     first = places.join(wanted, "id").groupBy("id").agg(F.min("key").alias("key"))
     texts = kept(found.join(first, ["id", "key"]).select("id", "line", word_codes(F.col("line")).alias("codes")).dropDuplicates(["id"]), "texts")
     near = pairs.join(texts.toDF("a", "x", "v"), "a").join(texts.toDF("b", "y", "w"), "b").where(
-        F.when(F.levenshtein("v", "w") * 2 <= F.greatest(F.length("v"), F.length("w")),
-               F.levenshtein("x", "y") <= (1 - similarity) * F.greatest(F.length("x"), F.length("y"))))
+        F.when(within("v", "w", 0.5), within("x", "y", 1 - similarity)))
     groups = linked_groups(near.select("a", "b")).withColumnRenamed("node", "id")
     grouped = places.join(groups, "id", "left").select("key", "at", F.coalesce("label", "id").alias("line"))
     stays = grouped.groupBy("line").agg(F.min(F.struct("key", "at")).alias("stays"), F.count(F.lit(1)).alias("n")).where("n > 1")
