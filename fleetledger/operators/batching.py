@@ -12,22 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.common import exact_eq, nulls_last_key
-from fleetledger.operators.sequence import DEFAULT_ROWS_PER_PIECE, running_total
+from fleetledger.operators.sequence import running_total
 
 BACKLOG_BATCH_SIZE = 200
 BACKLOG_ORDER = ["invoice_number", "vin", "region"]
 
 
-def _positions(df: DataFrame, group_cols: list[str], order_cols: list[str], rows_per_piece: int) -> DataFrame:
+def _positions(df: DataFrame, group_cols: list[str], order_cols: list[str], pieces: int | None) -> DataFrame:
     """Distinct (group, order) values with ``copies`` and their last position ``pos_end`` (1-based)."""
     counted = df.groupBy(*group_cols, *order_cols).agg(F.count(F.lit(1)).alias("copies"))
     keyed = counted.withColumn("__key", nulls_last_key(order_cols))
-    out = running_total(keyed, group_cols, "__key", "copies", "pos_end", rows_per_piece)
+    out = running_total(keyed, group_cols, "__key", "copies", "pos_end", pieces)
     return out.drop("__key")
 
 
 def backlog_batch_spans(backlog: DataFrame, run: str, size: int = BACKLOG_BATCH_SIZE,
-                        rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) -> DataFrame:
+                        pieces: int | None = None) -> DataFrame:
     """Per distinct (invoice number, VIN, region) of the run's backlog and per batch it falls in:
     ``batch_id`` and ``rows`` of its copies in that batch.
 
@@ -35,7 +35,7 @@ def backlog_batch_spans(backlog: DataFrame, run: str, size: int = BACKLOG_BATCH_
     and region, so a run's copies of one invoice may span two batches.
     """
     rows = backlog.where(F.col("oic_instance_id") == F.lit(run)).select(*BACKLOG_ORDER)
-    pos = _positions(rows, [], BACKLOG_ORDER, rows_per_piece)
+    pos = _positions(rows, [], BACKLOG_ORDER, pieces)
     start = F.col("pos_end") - F.col("copies") + 1
     first_b = F.ceil(start / F.lit(size))
     last_b = F.ceil(F.col("pos_end") / F.lit(size))
@@ -46,17 +46,17 @@ def backlog_batch_spans(backlog: DataFrame, run: str, size: int = BACKLOG_BATCH_
 
 
 def backlog_batches(backlog: DataFrame, run: str, size: int = BACKLOG_BATCH_SIZE,
-                    rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) -> DataFrame:
+                    pieces: int | None = None) -> DataFrame:
     """Every backlog row of the run with its batch: ``batch_id = ceil(position / size)``."""
-    spans = backlog_batch_spans(backlog, run, size, rows_per_piece)
+    spans = backlog_batch_spans(backlog, run, size, pieces)
     return spans.select(*BACKLOG_ORDER, "batch_id", F.explode(F.array_repeat(F.lit(1), F.col("rows"))).alias("__r")) \
         .drop("__r")
 
 
 def backlog_lists(backlog: DataFrame, run: str, size: int = BACKLOG_BATCH_SIZE,
-                  rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) -> DataFrame:
+                  pieces: int | None = None) -> DataFrame:
     """Per batch: sorted, distinct, comma-joined invoice, VIN and region lists (NULL when empty)."""
-    spans = backlog_batch_spans(backlog, run, size, rows_per_piece)
+    spans = backlog_batch_spans(backlog, run, size, pieces)
 
     def listed(c: str):
         values = F.array_sort(F.collect_set(F.col(c)))
@@ -66,7 +66,7 @@ def backlog_lists(backlog: DataFrame, run: str, size: int = BACKLOG_BATCH_SIZE,
 
 
 def feed_batches(feed: DataFrame, batch_id: str, size: int, actions: tuple[str, ...] = ("I", "D"),
-                 rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) -> DataFrame:
+                 pieces: int | None = None) -> DataFrame:
     """Batch numbers for one load's in- and de-fleet rows; equal values share the highest batch.
 
     Rows of each action are numbered by ``vs_value`` and ``batch_no =
@@ -75,7 +75,7 @@ def feed_batches(feed: DataFrame, batch_id: str, size: int, actions: tuple[str,
     """
     rows = feed.where(F.col("batch_id") == F.lit(batch_id))
     batched = rows.where(F.col("action").isin(*actions))
-    pos = _positions(batched.select("action", "vs_value"), ["action"], ["vs_value"], rows_per_piece)
+    pos = _positions(batched.select("action", "vs_value"), ["action"], ["vs_value"], pieces)
     numbers = pos.select("action", "vs_value", F.ceil(F.col("pos_end") / F.lit(size)).cast("long").alias("__new"))
     j = rows.join(numbers, ["action", "vs_value"], "left")
     return j.withColumn("batch_no", F.when(F.col("__new").isNotNull(), F.col("__new"))

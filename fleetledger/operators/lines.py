@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetledger import schemas
 from fleetledger.operators.common import exact_eq, exact_in, null_safe_join, nulls_last_key
-from fleetledger.operators.sequence import DEFAULT_ROWS_PER_PIECE, adjacent_change
+from fleetledger.operators.sequence import adjacent_change
 
 GROUP = ["invoice_id", "oic_instance_id"]
 ORDER_COLS = ["line_number"] + schemas.LINE_TIEBREAK_COLS
@@ -126,14 +126,7 @@ def last_line_attributes(lines: DataFrame) -> DataFrame:
     return last_attributes(annotate_lines(lines))
 
 
-def sequence_sample_source(lines: DataFrame) -> DataFrame:
-    """Raw lines shaped like the PO sequences, a cheap frame to pick piece boundaries from."""
-    return lines.select(*GROUP, nulls_last_key(ORDER_COLS).alias("okey"),
-                        F.col("po_distribution_id").isNotNull().cast("int").alias("kind"))
-
-
-def po_conflicts(a: DataFrame, rows_per_piece: int = DEFAULT_ROWS_PER_PIECE,
-                 sample_from: DataFrame | None = None) -> DataFrame:
+def po_conflicts(a: DataFrame, pieces: int | None = None) -> DataFrame:
     """Per group: adjacent costed lines matched to different POs.
 
     Lines without a PO distribution compare converted PO numbers; lines with one
@@ -146,17 +139,17 @@ def po_conflicts(a: DataFrame, rows_per_piece: int = DEFAULT_ROWS_PER_PIECE,
         F.col("po_distribution_id").isNotNull().cast("int").alias("kind"),
         F.when(F.col("po_distribution_id").isNotNull(), F.col("po_header_id").cast("string"))
          .otherwise(F.col("conv_po_num")).alias("val"))
-    changes = adjacent_change(seq, GROUP + ["kind"], "okey", "val", rows_per_piece, sample_from)
+    changes = adjacent_change(seq, GROUP + ["kind"], "okey", "val", pieces)
     return changes.groupBy(*GROUP).agg(
         F.coalesce(F.max(F.when(F.col("kind") == 0, F.col("changed"))), F.lit(False)).alias("conv_po_conflict"),
         F.coalesce(F.max(F.when(F.col("kind") == 1, F.col("changed"))), F.lit(False)).alias("header_conflict"),
         F.max(F.when(F.col("changed"), F.struct(F.col("last_change_key").alias("okey"), "kind"))).alias("last_conflict"))
 
 
-def multiple_po_check(lines: DataFrame, rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) -> DataFrame:
+def multiple_po_check(lines: DataFrame, pieces: int | None = None) -> DataFrame:
     a = annotate_lines(lines)
     groups = a.select(*GROUP).distinct()
-    c = po_conflicts(a, rows_per_piece, sequence_sample_source(lines))
+    c = po_conflicts(a, pieces)
     out = null_safe_join(groups, c, GROUP, "left")
     return out.select(*GROUP, F.coalesce("conv_po_conflict", F.lit(False)).alias("conv_po_conflict"),
                       F.coalesce("header_conflict", F.lit(False)).alias("header_conflict"))
@@ -181,15 +174,14 @@ def unmatched_po_check(lines: DataFrame) -> DataFrame:
     return agg.where((F.col("costed_lines") > 0) & (F.col("matched") == 0)).drop("matched")
 
 
-def line_checks(a: DataFrame, rows_per_piece: int = DEFAULT_ROWS_PER_PIECE,
-                sample_from: DataFrame | None = None) -> DataFrame:
+def line_checks(a: DataFrame, pieces: int | None = None) -> DataFrame:
     """Per group of annotated lines, everything the invoice message needs.
 
     Columns: group keys, ``last_conflict`` (struct or NULL), ``company_failures``
     (after the last conflict when there is one, else all), ``unknown_first``
     (an unknown tag precedes every company failure), ``line_error``.
     """
-    conflicts = po_conflicts(a, rows_per_piece, sample_from)
+    conflicts = po_conflicts(a, pieces)
     with_p = null_safe_join(a, conflicts.select(*GROUP, "last_conflict"), GROUP, "left")
     fail = ~F.col("company_ok")
     unknown = F.col("costed") & ~exact_in(F.col("tag"), schemas.BUCKETS)
@@ -231,8 +223,7 @@ def error_message(checks: DataFrame, number_col: str = "invoice_number", org_col
     return F.when(F.col("line_error"), F.concat(start, company))
 
 
-def line_summary(a: DataFrame, rows_per_piece: int = DEFAULT_ROWS_PER_PIECE,
-                 sample_from: DataFrame | None = None) -> DataFrame:
+def line_summary(a: DataFrame, pieces: int | None = None) -> DataFrame:
     """Everything an extract needs per (invoice, run) from its annotated lines, in one aggregation.
 
     Combines :func:`line_checks`, :func:`bucket_sums` and :func:`last_attributes`:
@@ -240,7 +231,7 @@ def line_summary(a: DataFrame, rows_per_piece: int = DEFAULT_ROWS_PER_PIECE,
     lines, and one grouped aggregate yields the message inputs, the eleven
     bucket sums and the last-line attributes.
     """
-    conflicts = po_conflicts(a, rows_per_piece, sample_from)
+    conflicts = po_conflicts(a, pieces)
     w = null_safe_join(a, conflicts.select(*GROUP, "last_conflict"), GROUP, "left")
     fail = ~F.col("company_ok")
     costed = F.col("costed")

@@ -1,83 +1,46 @@
 """Order-dependent computations that stay parallel when one group is huge.
 
 A window partitioned by invoice would put a fleet invoice that carries a
-large share of all lines into a single task.  Here a group's ordered rows are
-cut into *pieces* at literal key boundaries taken from a sample, so every
-piece is bounded and all branches of a plan see the same pieces.  Work inside
-a piece uses ordinary windows; the few piece boundaries are stitched together
-with small aggregates.
+large share of all lines into a single task.  Here the rows are range-partitioned
+by group and key, so a huge group is spread over several consecutive *pieces*.
+Work inside a piece uses ordinary windows; the piece boundaries, at most one per
+partition, are stitched together with small aggregates.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
-from fleetledger.operators.common import null_safe_join, nulls_last_key
+from fleetledger.operators.common import null_safe_join
+from fleetledger.session import ensure_checkpointing
 
-DEFAULT_ROWS_PER_PIECE = 4_000_000
-SAMPLE_ROWS_PER_PIECE = 64
 
-
-def _literal(value, dtype: DataType) -> Column:
-    if isinstance(dtype, StructType):
-        return F.struct(*[_literal(value[f.name] if value is not None else None, f.dataType).alias(f.name)
-                          for f in dtype.fields])
-    if isinstance(dtype, ArrayType):
-        raise TypeError("array keys are not supported")
-    return F.lit(value).cast(dtype)
-
-
-def range_pieces(df: DataFrame, group_cols: Sequence[str], key_col: str,
-                 rows_per_piece: int = DEFAULT_ROWS_PER_PIECE, max_pieces: int = 1024,
-                 sample_from: DataFrame | None = None) -> tuple[DataFrame, int]:
-    """Add an int column ``piece``: consecutive key ranges over (group, key) order.
+def range_pieces(df: DataFrame, group_cols: Sequence[str], key_col: str, pieces: int | None = None) -> DataFrame:
+    """Add an int column ``piece``: consecutive ranges in (group, key) order.
 
     Pieces are numbered in key order, so within one group a higher piece holds
-    later keys.  The boundaries are literals chosen from a bounded sample, so
-    recomputation after a lost executor gives the same pieces.  ``sample_from``
-    may name a cheaper frame with the same group and key columns (for example
-    the raw scan the rows were derived from) to draw the sample from.  Returns
-    the frame and the number of pieces.
+    later keys.  The result is checkpointed: every branch of a plan, and a rerun
+    after a lost executor, sees the same pieces.  ``pieces`` defaults to the
+    session's number of shuffle partitions.
     """
-    source = df if sample_from is None else sample_from
-    # Sampling at 64 rows per piece-size both sizes the pieces and places their
-    # boundaries in one pass over the key columns, with no separate count.
-    fraction = min(1.0, SAMPLE_ROWS_PER_PIECE / max(rows_per_piece, 1))
-    sort_key = F.struct(nulls_last_key(list(group_cols), "g").alias("g"), F.col(key_col).alias("k"))
-    keyed = df.withColumn("__sk", sort_key)
-    sample = (source.select(sort_key.alias("__sk")).sample(False, fraction, seed=17)
-              .orderBy("__sk").collect())
-    estimated_rows = len(sample) / fraction
-    pieces = min(max_pieces, math.ceil(estimated_rows / max(rows_per_piece, 1)))
-    if pieces <= 1 or len(sample) < 2:
-        return df.withColumn("piece", F.lit(0)), 1
-    sk_type = keyed.schema["__sk"].dataType
-    bounds = []
-    for i in range(1, pieces):
-        row = sample[min(len(sample) - 1, (len(sample) * i) // pieces)]["__sk"]
-        bounds.append(_literal(row, sk_type))
-    bound_array = F.array(*bounds)
-    piece = F.size(F.filter(bound_array, lambda b: b <= F.col("__sk")))
-    return keyed.withColumn("piece", piece.cast("int")).drop("__sk"), pieces
+    ensure_checkpointing(df.sparkSession, local_default=True)
+    order = [*group_cols, key_col]
+    ranged = df.repartitionByRange(pieces, *order) if pieces else df.repartitionByRange(*order)
+    return ranged.withColumn("piece", F.spark_partition_id()).checkpoint()
 
 
 def running_total(df: DataFrame, group_cols: Sequence[str], key_col: str, weight_col: str,
-                  out_col: str = "running", rows_per_piece: int = DEFAULT_ROWS_PER_PIECE,
-                  sample_from: DataFrame | None = None) -> DataFrame:
+                  out_col: str = "running", pieces: int | None = None) -> DataFrame:
     """Sum of ``weight_col`` over rows of the same group with key at or before this row's.
 
     Keys must be unique within a group (aggregate repeats into a weight first).
     """
     group_cols = list(group_cols)
-    p, pieces = range_pieces(df, group_cols, key_col, rows_per_piece, sample_from=sample_from)
+    p = range_pieces(df, group_cols, key_col, pieces)
     upto = Window.partitionBy(*group_cols, "piece").orderBy(key_col).rowsBetween(Window.unboundedPreceding, 0)
-    if pieces == 1:
-        return p.withColumn(out_col, F.sum(weight_col).over(upto).cast("long")).drop("piece")
     piece_totals = p.groupBy(*group_cols, "piece").agg(F.sum(weight_col).alias("__pt"))
     before = Window.partitionBy(*group_cols).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = piece_totals.select(*group_cols, "piece",
@@ -88,7 +51,7 @@ def running_total(df: DataFrame, group_cols: Sequence[str], key_col: str, weight
 
 
 def adjacent_change(df: DataFrame, group_cols: Sequence[str], key_col: str, val_col: str,
-                    rows_per_piece: int = DEFAULT_ROWS_PER_PIECE, sample_from: DataFrame | None = None) -> DataFrame:
+                    pieces: int | None = None) -> DataFrame:
     """Per group, whether two consecutive rows (in key order) hold different non-NULL values.
 
     A NULL value between two values breaks the comparison.  Returns the group
@@ -96,15 +59,11 @@ def adjacent_change(df: DataFrame, group_cols: Sequence[str], key_col: str, val_
     the last such pair.
     """
     group_cols = list(group_cols)
-    p, pieces = range_pieces(df, group_cols, key_col, rows_per_piece, sample_from=sample_from)
+    p = range_pieces(df, group_cols, key_col, pieces)
     w = Window.partitionBy(*group_cols, "piece").orderBy(key_col)
     prev = F.lag(F.col(val_col)).over(w)
     q = p.withColumn("__prev", prev)
     change = q["__prev"].isNotNull() & F.col(val_col).isNotNull() & (q["__prev"] != F.col(val_col))
-    if pieces == 1:
-        # Every group lies in one piece: no seams to stitch.
-        one = q.groupBy(*group_cols).agg(F.max(F.when(change, F.col(key_col))).alias("last_change_key"))
-        return one.select(*group_cols, F.col("last_change_key").isNotNull().alias("changed"), "last_change_key")
     per_piece = q.groupBy(*group_cols, "piece").agg(
         F.min(F.struct(F.col(key_col).alias("k"), F.col(val_col).alias("v"))).alias("first"),
         F.max(F.struct(F.col(key_col).alias("k"), F.col(val_col).alias("v"))).alias("last"),

@@ -31,7 +31,6 @@ from fleetledger.operators import ledger as L
 from fleetledger.operators import lines as LN
 from fleetledger.operators import selection as S
 from fleetledger.operators.common import exact_eq, exact_in
-from fleetledger.operators.sequence import DEFAULT_ROWS_PER_PIECE
 from fleetledger.session import ensure_checkpointing
 
 HEADER_FIELDS = ["invoice_number", "vin", "payment", "check_date", "dealer_invoice_amt", "service_vehicle_tax_amt",
@@ -84,7 +83,7 @@ def _scoped_selection(headers: DataFrame, ledger: DataFrame, scope: DataFrame) -
 
 def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region: str | None, run: str | None,
                 run_ts: Column, profile: str = S.PROFILE_REPROCESS,
-                rows_per_piece: int = DEFAULT_ROWS_PER_PIECE, scope: DataFrame | None = None) -> ExtractResult:
+                pieces: int | None = None, scope: DataFrame | None = None) -> ExtractResult:
     """Run the extract for one region and run, or for explicit steps.
 
     ``scope`` (columns ``invoice_id``, ``region``, ``run``) processes each listed
@@ -134,7 +133,7 @@ def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region:
             .select("invoice_id", "oic_instance_id"))
     work_lines = lines.join(keys, ["invoice_id", "oic_instance_id"], "left_semi")
     a = LN.annotate_lines(work_lines)
-    per_invoice = LN.line_summary(a, rows_per_piece, LN.sequence_sample_source(work_lines)).drop("oic_instance_id")
+    per_invoice = LN.line_summary(a, pieces).drop("oic_instance_id")
     # One row per invoice; materialised so the line work runs once and a lost
     # executor never sends the run back to the lines.
     per_invoice = per_invoice.select("invoice_id", "last_conflict", "company_failures", "unknown_first",

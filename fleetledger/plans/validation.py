@@ -20,8 +20,8 @@ def invoice_signals(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     keys = invoices.select("invoice_id", "oic_instance_id").distinct()
     own = lines.join(keys, ["invoice_id", "oic_instance_id"], "left_semi")
     a = LN.annotate_lines(own)
-    checks = LN.line_checks(a, sample_from=LN.sequence_sample_source(own))
-    conflicts = LN.po_conflicts(a, sample_from=LN.sequence_sample_source(own)).drop("last_conflict")
+    checks = LN.line_checks(a)
+    conflicts = LN.po_conflicts(a).drop("last_conflict")
     sums = LN.bucket_sums(a).select(*LN.GROUP, "unknown_tag")
     attrs = LN.last_attributes(a)
     counts = own.groupBy(*LN.GROUP).agg(F.count(F.lit(1)).cast("long").alias("line_rows"))

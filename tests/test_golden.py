@@ -148,8 +148,8 @@ def test_pieces_match_single_piece(spark):
         rows.append((i + 1, "ITEM", "BO", 1, 0, {"conv_po_num": po}))
     lines = make_lines(spark, rows).unionByName(make_lines(spark, rows[:50], invoice_id=2))
     a = LN.annotate_lines(lines)
-    one = LN.po_conflicts(a).orderBy("invoice_id").collect()
-    many = LN.po_conflicts(a, rows_per_piece=7).orderBy("invoice_id").collect()
+    one = LN.po_conflicts(a, pieces=1).orderBy("invoice_id").collect()
+    many = LN.po_conflicts(a, pieces=40).orderBy("invoice_id").collect()
     assert [r.asDict(recursive=True) for r in one] == [r.asDict(recursive=True) for r in many]
 
 

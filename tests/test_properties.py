@@ -22,7 +22,7 @@ def test_line_rules_ignore_partitioning(spark):
     for rule in (LN.cost_buckets, LN.last_line_attributes, LN.company_consistency):
         assert same(rule(shuffled), rule(single)), rule.__name__
     a1, a2 = LN.annotate_lines(shuffled), LN.annotate_lines(single)
-    c1 = LN.line_summary(a1, rows_per_piece=500).drop("last_conflict")
+    c1 = LN.line_summary(a1, pieces=50).drop("last_conflict")
     c2 = LN.line_summary(a2).drop("last_conflict")
     assert same(c1, c2)
 
@@ -30,6 +30,6 @@ def test_line_rules_ignore_partitioning(spark):
 def test_backlog_lists_ignore_partitioning(spark):
     backlog = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).invoice_backlog
     run = backlog.groupBy("oic_instance_id").count().orderBy(F.desc("count"), "oic_instance_id").first()[0]
-    a = B.backlog_lists(backlog.repartition(5), run, rows_per_piece=3)
+    a = B.backlog_lists(backlog.repartition(5), run, pieces=40)
     b = B.backlog_lists(backlog.coalesce(1), run)
     assert same(a, b)

@@ -90,10 +90,10 @@ def test_backlog_copies_span_batches_with_pieces(spark):
     # 150 copies of one invoice then 300 distinct: copies occupy positions 1..150.
     rows = [("R", "A", "V", "EU")] * 150 + [("R", f"B{i:03d}", None, "EU") for i in range(300)]
     b = spark.createDataFrame(rows, "oic_instance_id string, invoice_number string, vin string, region string")
-    one = sorted(tuple(r) for r in B.backlog_batches(b, "R").collect())
-    many = sorted(tuple(r) for r in B.backlog_batches(b, "R", rows_per_piece=13).collect())
+    one = sorted(tuple(r) for r in B.backlog_batches(b, "R", pieces=1).collect())
+    many = sorted(tuple(r) for r in B.backlog_batches(b, "R", pieces=13).collect())
     assert one == many and len(one) == 450
-    lists = {r.batch_id: r for r in B.backlog_lists(b, "R", rows_per_piece=13).collect()}
+    lists = {r.batch_id: r for r in B.backlog_lists(b, "R", pieces=13).collect()}
     assert lists[1].invoice_list.startswith("A,B000") and lists[3].vin_list is None
 
 
@@ -108,8 +108,8 @@ def test_feed_batches_share_value(spark):
 def test_running_total_with_pieces_matches_window(spark):
     df = spark.range(0, 1000).select((F.col("id") % 3).alias("g"), F.col("id").alias("k"),
                                      (F.col("id") % 5 + 1).alias("w"))
-    many = running_total(df, ["g"], "k", "w", rows_per_piece=37).orderBy("g", "k").collect()
-    one = running_total(df, ["g"], "k", "w").orderBy("g", "k").collect()
+    many = running_total(df, ["g"], "k", "w", pieces=37).orderBy("g", "k").collect()
+    one = running_total(df, ["g"], "k", "w", pieces=1).orderBy("g", "k").collect()
     assert [r.running for r in many] == [r.running for r in one]
 
 
