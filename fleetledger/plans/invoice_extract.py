@@ -12,7 +12,7 @@ Order of the run, all as joins and per-invoice aggregates:
 5. valid invoices advance their status and get encoded amounts, invalid ones
    are routed to Manual or Error with the combined message;
 6. PO number and area are resolved over all runs' lines;
-7. touched rows of the run and region are audited for missing lines, area or PO.
+7. every touched row of the region is audited for missing lines, area or PO.
 
 The result is the whole ledger: untouched rows unchanged plus one updated row
 per selected invoice.
@@ -173,7 +173,7 @@ def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region:
         "sum_of_amounts": F.when(enc, F.coalesce(encode_overpunch(total), F.lit("0"))).otherwise(F.col("sum_of_amounts")),
         "format_zero": F.when(enc, F.lit(schemas.ENCODED_ZERO)).otherwise(F.col("format_zero")),
         "po_number": F.when(enc, L.strip_po_prefix(F.col("conv_po"), F.col("source_code"))).otherwise(F.col("po_number")),
-        "area_nummber": F.when(enc, F.col("area")).otherwise(F.col("area_nummber")),
+        "area_nummber": F.when(enc, F.coalesce("area", F.lit(schemas.DEFAULT_AREA))).otherwise(F.col("area_nummber")),
         "g_changed": changed,
     }
     for b in schemas.BUCKET_COLS:
@@ -201,19 +201,18 @@ def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region:
         area = (F.when(ok, F.col("r_area")).when(F.col("g_line_work") & F.col("area").isNotNull(), F.col("area"))
                 .otherwise(F.col("area_nummber")))
     w = w.join(res, "invoice_id", "left")
-    touched = F.col("g_touched") | F.col("g_changed") | F.col("g_bad_vin") | F.col("g_encode")
+    touched = F.col("g_touched") | F.col("g_changed") | F.col("g_bad_vin")
     w = w.withColumns({"po_number": po, "area_nummber": area,
                        "last_update_date": F.when(touched, run_ts).otherwise(F.col("last_update_date")),
                        "g_touched_all": touched})
 
-    # 7. audit of touched rows of the run and region
+    # 7. audit of the region's touched rows, also those registered by an earlier run
     counts = (lines.where(F.col("oic_instance_id").isNotNull())
               .join(sel.select("invoice_id").distinct(), "invoice_id", "left_semi")
               .groupBy("invoice_id", F.col("oic_instance_id").alias("x_run")).agg(F.count(F.lit(1)).alias("g_n")))
     w = w.join(counts, ["invoice_id", "x_run"], "left")
     checked = (F.col("g_touched_all") & F.col("x_run").isNotNull()
                & F.coalesce(F.col("region") == F.col("x_region"), F.lit(False))
-               & F.coalesce(F.col("oic_instance_id") == F.col("x_run"), F.lit(False))
                & F.col("error_flag").isNotNull() & (F.col("error_flag") != "Y"))
     n = F.coalesce(F.col("g_n"), F.lit(0))
     no_area = F.col("area_nummber").isNull() | (F.col("area_nummber") == schemas.DEFAULT_AREA)
