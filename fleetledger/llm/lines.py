@@ -90,8 +90,10 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", simil
     # Of each wanted line, only the copies in one document are moved.
     first = places.join(wanted, "id").groupBy("id").agg(F.min("key").alias("key"))
     texts = kept(found.join(first, ["id", "key"]).select("id", "line", word_codes(F.col("line")).alias("codes")).dropDuplicates(["id"]), "texts")
-    near = pairs.join(texts.toDF("a", "x", "v"), "a").join(texts.toDF("b", "y", "w"), "b").where(
-        F.when(within("v", "w", 0.5), within("x", "y", 1 - similarity)))
+    # Word codes are short: the lines themselves are moved only for pairs that share half of their words.
+    codes, whole = texts.select("id", "codes"), texts.select("id", "line")
+    close = pairs.join(codes.toDF("a", "v"), "a").join(codes.toDF("b", "w"), "b").where(within("v", "w", 0.5)).select("a", "b")
+    near = close.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b").where(within("x", "y", 1 - similarity))
     groups = linked_groups(near.select("a", "b")).withColumnRenamed("node", "id")
     grouped = places.join(groups, "id", "left").select("key", "at", F.coalesce("label", "id").alias("line"))
     stays = grouped.groupBy("line").agg(F.min(F.struct("key", "at")).alias("stays"), F.count(F.lit(1)).alias("n")).where("n > 1")
