@@ -1,21 +1,25 @@
 """Remove lines that occur before, exactly or nearly, anywhere in the corpus.
 
-Lines are normalised (lower case, digits as 0, marks and spaces as one space) and
-get a 64-bit SimHash of their words.  The hash is cut into five blocks; lines whose
-hashes differ in at most three bits agree in two blocks at least, so lines are
-joined on every pair of blocks.  Candidates within ``MAX_BITS`` bits are verified by
-edit similarity: first over whole words, where at most half may differ, then over
-characters.  Verified pairs are joined into connected groups, and of each group only
+Lines are compared normalised (lower case, digits as 0, marks and spaces as one
+space), or as they are if nothing is left of them then.  Equal lines are copies,
+however short; only blank lines always stay, as do null texts.
+
+Lines of ``MIN_WORDS`` words or more are also compared with lines like them.  In
+scripts without spaces every character counts as a word.  Each line gets ``BANDS``
+bands of ``ROWS`` MinHash values over its words; longer words have smaller values and win
+more often, as they make up more of the line.  Lines at similarity 0.8 share about 0.6 of
+the words' weight, and so a band with a chance of 0.99.  Candidates that differ in too
+many bits of a sketch of these values are dropped, the others verified by edit
+similarity: first over whole words, where at most half may differ, then over
+characters unless so few words differ that the answer is known.  Verified pairs are joined into connected groups, and of each group only
 the first occurrence in document order stays.
 
-Lines of fewer than ``MIN_WORDS`` words always stay, as do null texts.  Everything
-runs on DataFrame functions.
+Everything runs on DataFrame functions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +27,11 @@ from pyspark.sql import functions as F
 from fleetledger.llm.tables import kept, linked_groups
 
 MIN_WORDS = 5
-MAX_BITS = 10
-VOTE_BITS = 32
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+BANDS, ROWS = 26, 3
+SKETCH_BITS = 64
+MAX_BITS = 26  # of the sketch; lines that share half of their words differ in 16 on average
+# Thai, Lao, Burmese, Khmer, kana and Han characters; ranges are tested much faster than script names.
+UNSPACED = r"([\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}])"
 
 
 def normalised(line: Column) -> Column:
@@ -34,67 +40,71 @@ def normalised(line: Column) -> Column:
 
 
 def occurrences(df: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, at, line): every line that counts, with its number in the text from 0."""
+    """(key, at, line): every line that isn't blank, with its number in the text from 0."""
     lines = df.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("at", "raw"))
-    return (lines.select("key", "at", normalised(F.col("raw")).alias("line"))
-            .where(F.length("line") - F.length(F.replace("line", F.lit(" "))) >= MIN_WORDS - 1))
-
-
-def line_hashes(lines: DataFrame) -> DataFrame:
-    """(id, simhash, size) for each distinct line.
-
-    Two bits of a word's hash are counted in each sum, ``VOTE_BITS`` apart.
-    Copies are counted on their own, so that no count outgrows its place.
-    """
-    every = F.lit(1 | 1 << VOTE_BITS)
-    voters = (lines.select("key", "at", "id", F.length("line").alias("size"), F.explode(F.split("line", " ")).alias("word"))
-              .select("key", "at", "id", "size", F.xxhash64("word").alias("h")))
-    votes = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(every)).alias(f"v{k}") for k in range(VOTE_BITS)]
-    counted = voters.groupBy("key", "at", "id", "size").agg(F.count(F.lit(1)).alias("n"), *votes)
-    up = lambda k: F.shiftrightunsigned(f"v{k % VOTE_BITS}", k // VOTE_BITS * VOTE_BITS).bitwiseAND(F.lit((1 << VOTE_BITS) - 1))
-    bits = [F.when(up(k) * 2 > F.col("n"), F.lit((1 << k) - (1 << 64 if k == 63 else 0))).otherwise(F.lit(0)).cast("long") for k in range(64)]
-    return counted.select("id", "size", reduce(Column.bitwiseOR, bits).alias("simhash")).distinct()
-
-
-def candidates(hashes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of line ids whose hashes agree in two blocks and are close in length and over all bits."""
-    part = lambda k: F.shiftrightunsigned("simhash", BLOCKS[k][0]).bitwiseAND(F.lit((1 << BLOCKS[k][1]) - 1).cast("long"))
-    keys = F.array(*[F.shiftleft(F.shiftleft(part(i), 13).bitwiseOR(part(j)), 4).bitwiseOR(F.lit(n).cast("long"))
-                     for n, (i, j) in enumerate(combinations(range(5), 2))])
-    blocks = hashes.select("id", "size", "simhash", F.explode(keys).alias("block"))
-    a, b = blocks.alias("a"), blocks.alias("b")
-    close = F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))) <= MAX_BITS
-    alike = (F.col("a.size") * 5 >= F.col("b.size") * 4) & (F.col("b.size") * 5 >= F.col("a.size") * 4)
-    return (a.join(b, (F.col("a.block") == F.col("b.block")) & (F.col("a.id") < F.col("b.id")) & alike & close)
+    line = F.coalesce(F.nullif(normalised(F.col("raw")), F.lit("")), F.regexp_replace("raw", r"(?U)\s+", ""))
+    return lines.select("key", "at", line.alias("line")).where("line <> ''")
+
+
+def words(line: Column) -> Column:
+    """The line's words."""
+    return F.split(F.trim(F.regexp_replace(line, UNSPACED, " $1 ")), " +")
+
+
+def signatures(lines: DataFrame) -> DataFrame:
+    """(id, size, sketch, bands) for each distinct line of enough words."""
+    long = lines.select("id", "line").distinct().withColumn("words", words(F.col("line"))).where(F.size("words") >= MIN_WORDS)
+    each = (long.select("id", "line", F.explode("words").alias("word"))
+            .select("id", "line", F.xxhash64("word").alias("h"), F.length("word").alias("weight")))
+    least = [F.min(F.expr(f"cast((hash(h, {k}) & 2147483647) div weight as int)")).alias(f"m{k}") for k in range(BANDS * ROWS)]
+    found = each.groupBy("id", "line").agg(*least)
+    sketch = reduce(Column.bitwiseOR, [F.shiftleft(F.col(f"m{k}").bitwiseAND(1).cast("long"), k) for k in range(SKETCH_BITS)])
+    bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + k}" for k in range(ROWS)]) for b in range(BANDS)])
+    return found.select("id", F.length("line").alias("size"), sketch.alias("sketch"), bands.alias("bands"))
+
+
+def candidates(signed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of line ids that share a band and are close in length and sketch."""
+    banded = signed.select("id", "size", "sketch", F.explode("bands").alias("band"))
+    a, b = banded.alias("a"), banded.alias("b")
+    close = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= MAX_BITS
+    alike = F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9
+    return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id")) & alike & close)
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
 
 def word_codes(line: Column) -> Column:
     """The line with one character for each word; equal words have equal characters."""
     code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0xD7FF)) + 1), 4, "0")
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
+    return F.decode(F.unhex(F.array_join(F.transform(words(line), code), "")), "UTF-16BE")
 
 
-def within(a: str, b: str, share: float) -> Column:
-    """Whether at most this share of the longer text's characters must be edited to turn one into the other."""
-    most = F.floor(share * F.greatest(F.length(a), F.length(b)) + 1e-9).cast("int")
-    return F.call_function("levenshtein", F.col(a), F.col(b), most) >= 0
+def edits(a: str, b: str, share: float) -> Column:
+    """Characters to edit to turn one text into the other, or -1 if that is more than this share of the longer one."""
+    return F.call_function("levenshtein", F.col(a), F.col(b), F.floor(share * F.greatest(F.length(a), F.length(b)) + 1e-9).cast("int"))
 
 
 def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """(key, at): the lines to remove.  The first occurrence is the one with the least key, then the least line number."""
     found = kept(occurrences(df, key, text).withColumn("id", F.xxhash64("line")), "lines")
     places = found.select("key", "at", "id")
-    pairs = kept(candidates(kept(line_hashes(found), "simhashes")), "pairs")
+    pairs = kept(candidates(kept(signatures(found), "signatures"), similarity), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # Of each wanted line, only the copies in one document are moved.
     first = places.join(wanted, "id").groupBy("id").agg(F.min("key").alias("key"))
-    texts = kept(found.join(first, ["id", "key"]).select("id", "line", word_codes(F.col("line")).alias("codes")).dropDuplicates(["id"]), "texts")
+    longest = F.array_max(F.transform(words(F.col("line")), F.length))
+    texts = kept(found.join(first, ["id", "key"]).select("id", "line").dropDuplicates(["id"]).select(
+        "id", "line", word_codes(F.col("line")).alias("codes"), F.length("line").alias("size"), longest.alias("longest")), "texts")
     # Word codes are short: the lines themselves are moved only for pairs that share half of their words.
-    codes, whole = texts.select("id", "codes"), texts.select("id", "line")
-    close = pairs.join(codes.toDF("a", "v"), "a").join(codes.toDF("b", "w"), "b").where(within("v", "w", 0.5)).select("a", "b")
-    near = close.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b").where(within("x", "y", 1 - similarity))
-    groups = linked_groups(near.select("a", "b")).withColumnRenamed("node", "id")
+    codes, whole = texts.select("id", "codes", "size", "longest"), texts.select("id", "line")
+    close = (pairs.join(codes.toDF("a", "v", "size_a", "longest_a"), "a").join(codes.toDF("b", "w", "size_b", "longest_b"), "b")
+             .withColumn("changed", edits("v", "w", 0.5)).where("changed >= 0"))
+    # An edited word costs its length and a space at most, so few edited words settle a pair.
+    few = F.col("changed") * (F.greatest("longest_a", "longest_b") + 1) <= (1 - similarity) * F.greatest("size_a", "size_b")
+    close = kept(close.select("a", "b", few.alias("few")), "close")
+    rest = close.where("not few").join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b").where(edits("x", "y", 1 - similarity) >= 0)
+    near = close.where("few").select("a", "b").union(rest.select("a", "b"))
+    groups = linked_groups(near).withColumnRenamed("node", "id")
     grouped = places.join(groups, "id", "left").select("key", "at", F.coalesce("label", "id").alias("line"))
     stays = grouped.groupBy("line").agg(F.min(F.struct("key", "at")).alias("stays"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return grouped.join(stays, "line").where(F.struct("key", "at") != F.col("stays")).select(F.col("key").alias(key), "at")

@@ -100,12 +100,37 @@ def test_repeated_lines(spark):
              (3, f"first\n{line.upper()}!"), (4, None), (5, "")]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     removed = lines.repeated_lines(docs)
-    assert {(r.doc_id, r["at"]) for r in removed.collect()} == {(2, 0), (3, 1)}
+    assert {(r.doc_id, r["at"]) for r in removed.collect()} == {(2, 0), (3, 0), (3, 1)}
     left = by_id(lines.without_lines(docs, removed))
-    assert left[1].text == texts[0][1] and left[3].text == "first" and left[4].text is None and left[5].text == ""
+    assert left[1].text == texts[0][1] and left[3].text == "" and left[4].text is None and left[5].text == ""
     assert lines.repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_of_ordinary_length(spark):
+    # Made-up lines of 10 to 30 words, each with a copy in which up to a fifth of the characters belong to other words.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 10)))
+    pairs = []
+    for k in range(300):
+        line = [word() for _ in range(10 + k % 21)]
+        copy, left = list(line), len(" ".join(line)) // 5
+        for at in rng.sample(range(len(line)), len(line)):
+            if len(line[at]) <= left:
+                left -= len(line[at])
+                copy[at] = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=len(line[at])))
+        pairs.append((" ".join(line), " ".join(copy)))
+    texts = [(k, "\n".join(p[k] for p in pairs)) for k in range(2)]
+    removed = {(r.doc_id, r["at"]) for r in lines.repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert removed <= {(1, k) for k in range(300)} and len(removed) >= 0.97 * 300
+
+
+def test_short_and_unspaced_lines(spark):
+    # Made-up texts: short copies, marks only, blank lines, and a line without spaces with one character changed.
+    texts = [(1, "All rights reserved.\n\n***\n天地玄黄宇宙洪荒日月盈昃"), (2, "all rights reserved\n\n***\n天地玄黄宇宙洪荒日月盈冬\n---"), (3, " \nOne\nOne")]
+    removed = lines.repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {(r.doc_id, r["at"]) for r in removed.collect()} == {(2, 0), (2, 2), (2, 3), (3, 2)}
+
+
 def test_token_files_round_trip(spark, docs, rows, none, monkeypatch):
     from tokenizers import Tokenizer
 
