@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps, w
 the columns of the documents table; the last one writes the token files and
 returns what they hold.  ``run`` writes every stage's result as Parquet in the
 shared checkpoint folder and reads it again for the next stage.
+
+Document ids may be missing or repeated: stages keep, drop and repeat rows by a number
+that each gives to its own rows.
 """
 
 from __future__ import annotations
@@ -21,6 +24,11 @@ from fleetledger.sources.tables import table_path
 MIN_LANGUAGE_SCORE = 0.3
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number ``_row`` of their own; kept, so that every use sees the same numbers."""
+    return kept(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters or in none of the languages that the labelled documents teach."""
     found = language.identify(docs.withColumnRenamed("lang", "_lang"), language.learn(docs))
@@ -29,22 +37,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    others = nearduplicates.join_similar(docs).where("class_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: that with the least id, if any has one."""
+    rows = _numbered(docs)
+    classes = nearduplicates.join_similar(rows, "_row").select("_row", "class_id").join(rows.select("_row", "doc_id"), "_row")
+    first = classes.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that benchmark passages make up a twentieth of or more."""
     benchmark = spark.read.parquet(table_path(folder, "benchmark"))
-    found = decontamination.find_passages(docs, benchmark).where(decontamination.is_contaminated()).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    found = decontamination.find_passages(rows, benchmark, "_row").where(decontamination.is_contaminated()).select("_row")
+    return rows.join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the weighted mix of sources does; repeats are rows of their own."""
-    taken = mixing.mix_sources(docs).where("repeats > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "repeats")).alias("_repeat"))
-    return docs.join(taken, "doc_id").select(*docs.columns)
+    rows = _numbered(docs)
+    # Shuffled by id or else by text, so that the mix doesn't depend on how the rows are stored.
+    named = rows.withColumn("_name", F.coalesce(F.col("doc_id"), F.xxhash64("text")))
+    taken = mixing.mix_sources(named, "_row", shuffle_by="_name").where("repeats > 0")
+    return rows.join(taken.select("_row", F.explode(F.sequence(F.lit(1), "repeats"))), "_row").select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -58,15 +58,16 @@ def source_targets(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Dat
     return targets(ranked, budget)
 
 
-def mix_sources(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 0) -> DataFrame:
+def mix_sources(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 0,
+                shuffle_by: str | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     Returns for every row its key, ``size``, ``source``, ``source_size``,
     ``target`` and ``repeats`` (0 to ``MAX_REPEATS``).  The same rows and seed
-    give the same mix.
+    give the same mix.  Documents are shuffled by a hash of ``shuffle_by``, or else of their key.
     """
     docs = kept(df.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"),
-                          F.xxhash64(F.lit(seed), F.col(key)).alias("shuffled")), "sizes")
+                          F.xxhash64(F.lit(seed), F.col(shuffle_by or key)).alias("shuffled")), "sizes")
     goals = source_targets(docs)
     queued = running_total(docs.withColumn("unnamed", F.col("source").isNull()), ["unnamed", "source", "shuffled", "key"], "size", "done")
     starts = queued.groupBy("source").agg(F.min(F.col("done") - F.col("size")).alias("start"))
