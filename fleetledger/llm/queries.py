@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.llm import (decontamination, fingerprints, language, likelihood, lines, mixing, nearduplicates, quality, tokenfiles,
-                             toxicity)
+from fleetledger.llm import (collocations, decontamination, fingerprints, language, likelihood, lines, mixing, nearduplicates, packing,
+                             quality, tokenfiles, toxicity, whitening)
 from fleetledger.llm.tables import kept, remainder
 from fleetledger.session import scratch_path
 from fleetledger.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
 END_ID = 2
 
@@ -99,3 +100,27 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     scored = quality.score(statistics, quality.learn(statistics.join(labels, "doc_id"), "label"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of at most 4096, with a checksum of each piece."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER), END_ID)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand out most from their words' frequencies."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 leading components, a row for each component."""
+    steps = whitening.whole_steps(_table(spark, folder, "embeddings"))
+    model = whitening.learn(steps)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(v)) for v in model.values / (model.trace or 1.0)])
+    rows = whitening.apply(steps, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), F.expr("try_cast(deviation AS long)").alias("deviation"),
+        "whitened", F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"))

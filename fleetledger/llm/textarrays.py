@@ -21,15 +21,15 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _byte_class(separators: bytes) -> np.ndarray:
+def byte_class(separators: bytes) -> np.ndarray:
     inside = np.ones(256, dtype=bool)
     inside[np.frombuffer(separators, dtype=np.uint8)] = False
     return inside
 
 
 # Words between white space, and words of letters and digits (every non-ASCII character counts as a letter).
-SPACED = _byte_class(b"\t\n\x0b\x0c\r ")
-ALPHANUMERIC = _byte_class(bytes(b for b in range(128) if not chr(b).isalnum()))
+SPACED = byte_class(b"\t\n\x0b\x0c\r ")
+ALPHANUMERIC = byte_class(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
 class Slice(NamedTuple):
