@@ -18,11 +18,8 @@ document ids are separate documents.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -33,67 +30,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetledger.llm.tokenids import column_encoder
+
 CHUNK_IDS = 1 << 17
-CACHED_WORDS = 1_000_000
-WORDS_AT_ONCE = 1000
-LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")  # before every space that stands alone between two other characters
-SPACE = "\u0120"  # how byte-level vocabularies write a space
 CHUNKS = ("range int, start long, size long, doc_ids array<long>, doc_numbers array<long>, doc_sizes array<long>, "
           "planes array<binary>")
 _POLYNOMIAL = 0xEDB88320
 
 
-class WordEncoder:
-    """Encode texts with a byte-level tokenizer, remembering the ids of words.
-
-    Such a tokenizer never joins a word with the next across a single space,
-    so a text's ids are those of its words in turn, each with the space before it.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        tokens = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(tokens.values()) + 1, dtype=bool)
-        self.opens[[number for token, number in tokens.items() if token.startswith(SPACE)]] = True
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of words that have one space each, at their start: encoded as one text, and cut at the tokens that open with a space."""
-        for k in range(0, len(words), WORDS_AT_ONCE):
-            ids = np.array(self.tokenizer.encode("".join(words[k:k + WORDS_AT_ONCE]), add_special_tokens=False).ids, dtype="<u4")
-            cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            yield from (data[a:b] for a, b in pairwise(cuts))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        split = [LONE_SPACE.split(t) for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        # A closing mark is a token of its own after a letter: the bare word is encoded once for all its marks.
-        bare = {w: w[:-1] for w in new if len(w) > 1 and w[-1] in ".,!?" and w[-2].isalpha()}
-        marks = dict(zip(".,!?", self._encode(list(".,!?")), strict=True)) if bare else {}
-        whole = list(({w for w in new if w not in bare} | set(bare.values())).difference(self.known))
-        spaced = [w for w in whole if w[:1] == " " and w.count(" ") == 1 and not w[-1].isspace()]
-        others = list(set(whole).difference(spaced))
-        self.known.update(zip(spaced, self._encode_words(spaced), strict=True))
-        self.known.update(zip(others, self._encode(others), strict=True))
-        self.known.update({w: self.known[b] + marks[w[-1]] for w, b in bare.items()})
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-
-@lru_cache(maxsize=2)
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
-
-
 def _transposed(ids: bytes) -> list[bytes]:
     planes = np.frombuffer(ids, dtype=np.uint8).reshape(-1, 4).T
     return [zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(p)) for p in planes]
@@ -132,21 +76,19 @@ def _chunks(documents: Iterator[tuple[int, bytes]], shard: int) -> Iterator[pa.R
 def write_token_files(df: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
     """Encode every text, append ``end_id`` to each, and write the ids in ascending key order to ``path``.
 
-    ``tokenizer`` is the path of a byte-level tokenizer's JSON file, read once on the driver.
+    ``tokenizer`` is the path of a tokenizer's JSON file, read once on the driver.
     """
     definition = df.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches):
-        encoder = _encoder(definition.value)
+        encoder = column_encoder(definition.value)
 
         def documents():
             for batch in batches:
-                for k in range(0, batch.num_rows, 256):
-                    part = batch.slice(k, 256)
-                    texts = [t or "" for t in part.column(1).to_pylist()]
-                    for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
-                        yield doc, ids + end
+                for part in encoder.encode(batch.column(1)):
+                    for doc, a, b in zip(batch.column(0)[part.rows].to_pylist(), part.first, part.first[1:], strict=False):
+                        yield doc, part.ids[a:b].tobytes() + end
 
         yield from _chunks(documents(), TaskContext.get().partitionId())
 
