@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.tables import kept
-from fleetledger.llm.textarrays import SLICE_BYTES, Words, byte_class, mix, per_text, shingles, slices, words
+from fleetledger.llm.textarrays import Words, byte_class, mix, per_text, shingles, slices, words
 
 MOST_WORDS = 5
 OVERLAP = MOST_WORDS - 1  # words in the window that closes a chunk
 CHUNK_WORDS = 32          # mean distance of trigger windows
-BATCH_BYTES = 16 << 20
 BITMAP_BITS = 1 << 27
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 INSIDE = byte_class(BREAKS + b" \t")
@@ -87,23 +86,10 @@ class Phrases(NamedTuple):
     text: np.ndarray
 
 
-def _larger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The same rows in batches of several megabytes, so that more repeats meet before the shuffle."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= BATCH_BYTES:
-            yield pa.Table.from_batches(held).combine_chunks()
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
-def _read(table: pa.Table) -> Iterator[tuple[Phrases, np.ndarray, slice]]:
+def _read(batch: pa.RecordBatch) -> Iterator[tuple[Phrases, np.ndarray, slice]]:
     """The phrases of each run of chunks, with the first keys: words told apart by language."""
-    seeds, own, times = (table[c].to_numpy() for c in ("seed", "own", "times"))
-    for part in slices(table["chunk"].combine_chunks(), max(SLICE_BYTES, BATCH_BYTES)):
+    seeds, own, times = (batch[c].to_numpy() for c in ("seed", "own", "times"))
+    for part in slices(batch["chunk"]):
         found = words(part, INSIDE)
         text = per_text(found.first)
         breaks = np.cumsum(~INSIDE[part.data] & (part.data != 32) & (part.data != 9))
@@ -139,8 +125,8 @@ def _frequent_keys(chunks: DataFrame, size: int, bitmap: np.ndarray, least: int)
 
     def count(batches):
         bitmap = shared.value
-        for table in _larger(batches):
-            for found, keys, _ in _read(table):
+        for batch in batches:
+            for found, keys, _ in _read(batch):
                 hashes, open_ = keys, np.ones(len(keys), dtype=bool)
                 for n in range(2, size + 1):
                     keys, open_ = _longer(keys, found, n, bitmap, hashes)
@@ -172,9 +158,9 @@ def frequent_phrases(chunks: DataFrame, least: int) -> DataFrame:
 
     def spell(batches):
         bitmap = shared.value
-        for table in _larger(batches):
-            for found, keys, rows in _read(table):
-                langs, hashes = table["lang"].combine_chunks()[rows], keys
+        for batch in batches:
+            for found, keys, rows in _read(batch):
+                langs, hashes = batch["lang"][rows], keys
                 for size in range(1, MOST_WORDS + 1):
                     open_ = np.ones(len(keys), dtype=bool)
                     if size > 1:

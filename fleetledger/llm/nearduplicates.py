@@ -184,7 +184,11 @@ def join_similar(df: DataFrame, key: str = "doc_id", text: str = "text", size: i
     texts = kept(known.groupBy("copy").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("nodes").alias("nodes")), "texts")
     reached = texts.select("copy", F.explode("nodes").alias("node"))
     shared = reached.groupBy("node").agg(F.min("copy").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    clusters = linked_groups(reached.join(shared, "node").select(F.col("copy").alias("a"), F.col("least").alias("b")))
+    # A text meets a least text in each of its nodes. It is linked to the first of them, and they to each other:
+    # texts of a large group share them, so that hardly more than one link for each text is left.
+    met = (reached.join(shared, "node").groupBy("copy").agg(F.collect_set("least").alias("least"))
+           .select(F.explode(F.array_union("least", F.array("copy"))).alias("a"), F.array_min("least").alias("b")))
+    clusters = linked_groups(met)
 
     blocks = clusters.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     members = (clusters.withColumnRenamed("node", "copy").join(blocks, "label").join(texts.drop("nodes"), "copy")
