@@ -11,6 +11,7 @@ that each gives to its own rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,15 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number ``_row`` of their own; kept, so that every use sees the same numbers."""
-    return kept(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    """The documents with a number ``_row`` that is the same whenever they are read again.
+
+    Rows of files are numbered by a hash of file and position; of some billions, two may share a
+    number and are then kept or dropped together.  Other rows are numbered in turn and written first.
+    """
+    try:
+        return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return kept(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
