@@ -175,7 +175,7 @@ FROM s"""
 def error_routing(spark: SparkSession, folder: str) -> DataFrame:
     t, p, region, run = _pending(spark, folder)
     rows = _valid_rows(p).where(S.allows_line_work())
-    errs = L.bucket_mapping_errors(t.invoice_lines)
+    errs = L.bucket_mapping_errors(t.scoped("invoice_lines", oic_instance_id=run))
     j = rows.join(errs, ["invoice_id", "oic_instance_id"], "left_semi")
     return j.select("invoice_id", "payment", "prior_status",
                     L.route_status(F.col("payment"), F.col("prior_status")).alias("new_status"),
@@ -195,8 +195,8 @@ FROM v WHERE EXISTS (SELECT 1 FROM invoice_lines l WHERE l.invoice_id = v.invoic
 
 def line_attachment(spark: SparkSession, folder: str) -> DataFrame:
     t, p, region, run = _pending(spark, folder)
-    return S.attach_lines(p, t.invoice_lines).select("invoice_id", "line_number", "tag", "amount", "discount",
-                                                      "line_type")
+    return S.attach_lines(p, t.scoped("invoice_lines", oic_instance_id=run)).select(
+        "invoice_id", "line_number", "tag", "amount", "discount", "line_type")
 
 
 LINE_ATTACHMENT_SQL = _PENDING_SQL + f""",
@@ -214,10 +214,10 @@ REGISTRATION_COLS = ["invoice_id", "invoice_number", "vin", "region", "invoice_d
 
 def invoice_registration(spark: SparkSession, folder: str) -> DataFrame:
     """Register unseen in-scope invoices and append them to a ledger table under the checkpoint folder."""
-    t, headers, region, run = _scope(spark, folder)
-    scoped = S.header_run_scan(headers, region, run)
+    t, _, region, run = _scope(spark, folder)
+    scoped = S.header_run_scan(t.scoped("invoice_headers", region=region, oic_instance_id=run), region, run)
     ledger = t.invoice_ledger
-    new = L.assign_record_ids(L.registration_rows(scoped, ledger), ledger)
+    new = L.assign_record_ids(L.registration_rows(scoped, ledger, run), ledger)
     base = scratch_path(spark, "ledger")
     store.write_snapshot(ledger, base)
     written = spark.read.schema(schemas.INVOICE_LEDGER).parquet(store.append(new.select(*ledger.columns), base))
@@ -243,6 +243,27 @@ SELECT invoice_id, invoice_number, vin, region, invoice_date, oic_instance_id, v
 FROM r WHERE rn = 1"""
 
 
+def invoice_extract_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices of the busiest run that its extract can't register, written to a rejects table under the checkpoint folder."""
+    t, _, region, run = _scope(spark, folder)
+    scoped = S.header_run_scan(t.scoped("invoice_headers", region=region, oic_instance_id=run), region, run)
+    rejects = L.registration_rejects(scoped, t.invoice_ledger, t.scoped("invoice_lines", oic_instance_id=run))
+    return spark.read.schema(rejects.schema).parquet(store.append(rejects, scratch_path(spark, "extract_rejects")))
+
+
+_TOO_LONG_SQL = ", ".join(f"CASE WHEN octet_length(encode({c})) > {L.ledger_width(c)} THEN '{c}' END" for c in sorted(L.LEDGER_COPIED_TEXT))
+
+INVOICE_EXTRACT_REJECTS_SQL = f"""WITH {INVOICE_PARAMS_SQL},
+new AS (SELECT invoice_id, oic_instance_id, list_filter([{_TOO_LONG_SQL}], lambda x: x IS NOT NULL) AS names
+        FROM hdr WHERE region = (SELECT region FROM p) AND oic_instance_id = (SELECT run FROM p)
+          AND invoice_id NOT IN (SELECT invoice_id FROM invoice_ledger)),
+r AS (SELECT invoice_id, list_sort(list_distinct(flatten(list(names)))) AS names FROM new
+      GROUP BY invoice_id HAVING min(len(names)) > 0)
+SELECT invoice_id, array_to_string(names, ',') AS too_long,
+       (SELECT count(*) FROM invoice_lines l WHERE l.invoice_id = r.invoice_id AND l.oic_instance_id = (SELECT run FROM p)) AS line_rows
+FROM r"""
+
+
 def invoice_requeue(spark: SparkSession, folder: str) -> DataFrame:
     t, p, region, run = _pending(spark, folder)
     rows = L.requeue_rows(p, t.invoice_ledger, run)
@@ -260,8 +281,8 @@ FROM pend WHERE in_ledger AND prior_status IS NULL"""
 
 def ledger_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Next ledger for the busiest run, written as a new snapshot and read back."""
-    t, headers, region, run = _scope(spark, folder)
-    scoped = S.header_run_scan(headers, region, run)
+    t, _, region, run = _scope(spark, folder)
+    scoped = S.header_run_scan(t.scoped("invoice_headers", region=region, oic_instance_id=run), region, run)
     nxt = L.merge_ledger(t.invoice_ledger, scoped, run)
     base = scratch_path(spark, "ledger")
     written = store.write_snapshot(nxt, base)
@@ -296,8 +317,8 @@ def ledger_record_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 LEDGER_RECORD_IDS_SQL = """WITH n AS (SELECT DISTINCT invoice_id FROM invoice_headers WHERE invoice_id IS NOT NULL
   AND invoice_id NOT IN (SELECT invoice_id FROM invoice_ledger))
-SELECT invoice_id, CAST(coalesce((SELECT max(record_id) FROM invoice_ledger), 0) + invoice_id
-  - (SELECT min(invoice_id) FROM n) + 1 AS BIGINT) AS record_id FROM n"""
+SELECT invoice_id, CAST(coalesce((SELECT max(record_id) FROM invoice_ledger), 0)
+  + row_number() OVER (ORDER BY invoice_id) AS BIGINT) AS record_id FROM n"""
 
 
 def ledger_constraint_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,9 +446,9 @@ SELECT invoice_id, conv_po_num, interface_source_code,
 
 def completeness_audit(spark: SparkSession, folder: str) -> DataFrame:
     t, headers, region, _ = _scope(spark, folder)
-    ledger = t.invoice_ledger
-    run = params.ledger_run(ledger, region)
-    return L.audit_completeness(ledger, t.invoice_lines, region, run)
+    run = params.ledger_run(t.invoice_ledger, region)
+    return L.audit_completeness(t.scoped("invoice_ledger", region=region, oic_instance_id=run),
+                                t.scoped("invoice_lines", oic_instance_id=run), region, run)
 
 
 COMPLETENESS_AUDIT_SQL = f"""WITH {LEDGER_RUN_SQL},

@@ -14,7 +14,9 @@ from fleetledger.sources.tables import Tables
 def _extract(spark: SparkSession, folder: str, profile: str):
     t = Tables(spark, folder)
     region, run = params.invoice_region_run(t.invoice_headers)
-    return run_extract(t.invoice_headers, t.invoice_lines, t.invoice_ledger, region, run,
+    # The earlier profile also takes up headers of other runs.
+    headers = t.scoped("invoice_headers", region=region, oic_instance_id=run if profile == S.PROFILE_REPROCESS else None)
+    return run_extract(headers, t.invoice_lines, t.invoice_ledger, region, run,
                        F.lit(params.RUN_TS), profile)
 
 

@@ -10,6 +10,7 @@ from fleetledger.functions.overpunch import decode_overpunch, encode_overpunch
 from fleetledger.functions.text import exceeds_width
 from fleetledger.operators.common import exact_eq, exact_in, nulls_last_key
 from fleetledger.operators.selection import TERMINAL
+from fleetledger.operators.sequence import running_total
 
 # Header text columns copied into the ledger, and the header-to-ledger renames.
 LEDGER_COPIED_TEXT = ["invoice_number", "invoice_date", "inv_type", "payment", "segment1", "vendor_site_code",
@@ -68,16 +69,15 @@ def representative_headers(headers: DataFrame) -> DataFrame:
     return best.select("__best.row.*")
 
 
-def registration_rows(scoped_headers: DataFrame, ledger: DataFrame, run: str | None = None,
+def registration_rows(scoped_headers: DataFrame, ledger: DataFrame, run: str | Column | None,
                       run_ts: Column | None = None) -> DataFrame:
-    """New ledger rows for in-scope invoices absent from the ledger.
+    """New ledger rows, under run id ``run``, for in-scope invoices absent from the ledger.
 
     Headers that do not fit the ledger are skipped; when one id has several
     fitting rows, the smallest by the registered values supplies them.
     """
     fitting = scoped_headers.where(F.col("invoice_id").isNotNull() & fits_ledger())
     new = fitting.join(ledger.select("invoice_id"), "invoice_id", "left_anti")
-    run_col = F.col("oic_instance_id") if run is None else F.lit(run)
     values = {
         "invoice_id": F.col("invoice_id"), "invoice_number": F.col("invoice_number"),
         "invoice_date": F.col("invoice_date"), "dealer_invoice_amt": F.col("dealer_invoice_amt"),
@@ -85,7 +85,7 @@ def registration_rows(scoped_headers: DataFrame, ledger: DataFrame, run: str | N
         "vendor_number": F.col("segment1"), "vendor_site_code": F.col("vendor_site_code"),
         "vendor_name": F.col("vendor_name"), "po_header_id": F.col("po_header_id"), "org_id": F.col("org_id"),
         "organization": F.col("org_name"), "vin": F.col("vin"), "region": F.col("region"),
-        "payment_date": F.col("check_date"), "plate_number": F.col("plate_number"), "oic_instance_id": run_col,
+        "payment_date": F.col("check_date"), "plate_number": F.col("plate_number"), "oic_instance_id": F.lit(run),
         "error_flag": F.lit("N"), "created_by": F.lit(-1),
     }
     if run_ts is not None:
@@ -98,20 +98,37 @@ def registration_rows(scoped_headers: DataFrame, ledger: DataFrame, run: str | N
     return best.select("b.row.*")
 
 
+def describe_rejects(rejected: DataFrame, lines: DataFrame) -> DataFrame:
+    """Invoices that can't be registered: (invoice_id, too_long, line_rows).
+
+    ``rejected`` holds all their header rows in scope; ``too_long`` names the columns that are
+    too long in any of them, ``line_rows`` counts the lines delivered in the same runs.
+    """
+    names = F.array_compact(F.array(*[F.when(exceeds_width(F.col(c), ledger_width(c)), F.lit(c)) for c in LEDGER_COPIED_TEXT]))
+    too_long = rejected.select("invoice_id", F.explode(names).alias("name")).groupBy("invoice_id").agg(
+        F.array_join(F.sort_array(F.collect_set("name")), ",").alias("too_long"))
+    keys = rejected.select("invoice_id", "oic_instance_id").distinct()
+    counts = (lines.join(keys, ["invoice_id", "oic_instance_id"], "left_semi").groupBy("invoice_id")
+              .agg(F.count(F.lit(1)).alias("line_rows")))
+    return too_long.join(counts, "invoice_id", "left").select(
+        "invoice_id", "too_long", F.coalesce("line_rows", F.lit(0)).cast("long").alias("line_rows"))
+
+
+def registration_rejects(scoped_headers: DataFrame, ledger: DataFrame, lines: DataFrame) -> DataFrame:
+    """In-scope invoices absent from the ledger none of whose header rows fits it."""
+    new = scoped_headers.where(F.col("invoice_id").isNotNull()).join(ledger.select("invoice_id"), "invoice_id", "left_anti")
+    unfit = new.where(~fits_ledger()).join(new.where(fits_ledger()).select("invoice_id"), "invoice_id", "left_anti")
+    return describe_rejects(unfit, lines)
+
+
 def assign_record_ids(new_rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Give new ledger rows record ids above every existing id.
+    """Number new ledger rows in invoice id order, from the ledger's greatest record id on.
 
-    ``record_id = max(existing) + invoice_id - min(new invoice_id) + 1``: unique
-    because invoice ids are unique among new rows, computed per row with no
-    global ordering, and the same on every rerun of the same input.  The two
-    bounds are single-value aggregates read back as literals.
+    The rows are numbered within ranges of ids, so no task holds them all.
     """
-    max_rid = ledger.agg(F.max("record_id")).first()[0] or 0
-    min_new = new_rows.agg(F.min("invoice_id")).first()[0]
-    if min_new is None:
-        return new_rows.withColumn("record_id", F.lit(None).cast("long"))
-    rid = F.lit(max_rid) + F.col("invoice_id") - F.lit(min_new) + F.lit(1)
-    return new_rows.withColumn("record_id", rid.cast("long"))
+    highest = ledger.agg(F.max("record_id")).first()[0] or 0
+    numbered = running_total(new_rows.drop("record_id").withColumn("__one", F.lit(1)), [], "invoice_id", "__one", "record_id")
+    return numbered.withColumn("record_id", F.col("record_id") + F.lit(highest)).drop("__one")
 
 
 def requeue_rows(pending_rows: DataFrame, ledger: DataFrame, run: str) -> DataFrame:
@@ -210,6 +227,17 @@ def bucket_mapping_errors(lines: DataFrame) -> DataFrame:
     return lines.where(bad).select("invoice_id", "oic_instance_id").distinct()
 
 
+def audit_message(line_rows: Column, profile: str) -> Column:
+    """What a ledger row lacks: lines, a PO number or an area, in this order; NULL if nothing."""
+    no_area = F.col("area_nummber").isNull() | (F.col("area_nummber") == schemas.DEFAULT_AREA)
+    no_po = F.col("po_number").isNull() | F.col("po_number").startswith("0000")
+    po_text = F.concat(F.coalesce(F.col("error_desc"), F.lit("")),
+                       F.lit((" " if profile == "open_only" else "") + schemas.MSG_NO_PO))
+    return (F.when(line_rows == 0, F.lit(schemas.MSG_NO_LINES))
+            .when(no_po, po_text)
+            .when(no_area, F.lit(schemas.MSG_NO_AREA)))
+
+
 def audit_completeness(ledger: DataFrame, lines: DataFrame, region: str, run: str,
                        profile: str = "reprocess") -> DataFrame:
     """Checked ledger rows of the run and region missing lines, an area or a PO number.
@@ -221,30 +249,29 @@ def audit_completeness(ledger: DataFrame, lines: DataFrame, region: str, run: st
     counts = (lines.where(F.col("oic_instance_id") == F.lit(run)).groupBy("invoice_id")
               .agg(F.count(F.lit(1)).alias("__n")))
     j = checked.join(counts, "invoice_id", "left")
-    n = F.coalesce(F.col("__n"), F.lit(0))
-    no_area = F.col("area_nummber").isNull() | (F.col("area_nummber") == schemas.DEFAULT_AREA)
-    no_po = F.col("po_number").isNull() | F.col("po_number").startswith("0000")
-    po_text = F.concat(F.coalesce(F.col("error_desc"), F.lit("")),
-                       F.lit((" " if profile == "open_only" else "") + schemas.MSG_NO_PO))
-    desc = (F.when(n == 0, F.lit(schemas.MSG_NO_LINES))
-            .when(no_po, po_text)
-            .when(no_area, F.lit(schemas.MSG_NO_AREA)))
-    return (j.withColumn("__desc", desc).where(F.col("__desc").isNotNull())
+    return (j.withColumn("__desc", audit_message(F.coalesce("__n", F.lit(0)), profile)).where(F.col("__desc").isNotNull())
             .select("invoice_id", F.lit(None).cast("string").alias("sent_status"), F.col("__desc").alias("error_desc")))
 
 
-def po_area_unique(lines: DataFrame) -> DataFrame:
-    """Per invoice over every run: the PO and area when each has exactly one distinct value."""
+def po_area_bounds(lines: DataFrame, *keys: str) -> DataFrame:
+    """Per key: least and greatest ITEM PO number (``p_``) and area (``a_``), and the number of lines."""
     item_po = F.when(exact_eq(F.col("line_type"), "ITEM"), F.col("po_segment1"))
-    agg = lines.groupBy("invoice_id").agg(
+    return lines.groupBy(*keys).agg(
         F.min(item_po).alias("p_min"), F.max(item_po).alias("p_max"),
-        F.min("lookup_code").alias("a_min"), F.max("lookup_code").alias("a_max"))
-    resolved = (F.col("p_min").isNotNull() & (F.col("p_min") == F.col("p_max"))
-                & F.col("a_min").isNotNull() & (F.col("a_min") == F.col("a_max")))
-    resolved = F.coalesce(resolved, F.lit(False))
-    return agg.select("invoice_id", resolved.alias("resolved"),
-                      F.when(resolved, F.col("p_min")).alias("po_number"),
-                      F.when(resolved, F.col("a_min")).alias("area"))
+        F.min("lookup_code").alias("a_min"), F.max("lookup_code").alias("a_max"), F.count(F.lit(1)).alias("line_rows"))
+
+
+def unambiguous() -> Column:
+    """Whether PO number and area each have exactly one value, from their bounds."""
+    return F.coalesce((F.col("p_min") == F.col("p_max")) & (F.col("a_min") == F.col("a_max")), F.lit(False))
+
+
+def po_area_unique(lines: DataFrame) -> DataFrame:
+    """Per invoice over every run: the PO and area when each has exactly one distinct value."""
+    return po_area_bounds(lines, "invoice_id").select(
+        "invoice_id", unambiguous().alias("resolved"),
+        F.when(unambiguous(), F.col("p_min")).alias("po_number"),
+        F.when(unambiguous(), F.col("a_min")).alias("area"))
 
 
 def po_area_max(lines: DataFrame) -> DataFrame:

@@ -2,27 +2,30 @@
 
 Order of the run, all as joins and per-invoice aggregates:
 
-1. select the region's pending headers with their prior status (one header
-   row per invoice: the latest by update date);
-2. register unseen invoices and requeue ledger rows whose selected status is NULL;
+1. select the region's pending headers with the status that their invoice has before the run;
+   an invoice may have several different header rows, taken in order of their last update;
+2. register unseen invoices with their first header row that fits the ledger, and requeue
+   ledger rows whose selected status is NULL; invoices without a fitting row are rejected;
 3. gates: unpaid errors and unpaid sent invoices are skipped, credit notes go
    to Manual, a malformed VIN flags the invoice;
-4. the invoice's lines of its own run are checked (company code, multiple PO,
+4. the lines of the header row's own run are checked (company code, multiple PO,
    bucket mapping), summed into buckets and their last attributes taken;
-5. valid invoices advance their status and get encoded amounts, invalid ones
+5. valid rows advance the status and set encoded amounts, invalid ones
    are routed to Manual or Error with the combined message;
 6. PO number and area are resolved over all runs' lines;
 7. every touched row of the region is audited for missing lines, area or PO.
 
-The result is the whole ledger: untouched rows unchanged plus one updated row
-per selected invoice.
+What a header row sets in the ledger depends on that row, its lines and the status before
+the run, never on what an earlier row has set.  So going through an invoice's rows in turn leaves,
+in each group of columns that are set together, the values of the last row that sets them:
+one aggregate, however many rows an invoice has.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetledger import schemas
@@ -33,52 +36,112 @@ from fleetledger.operators import selection as S
 from fleetledger.operators.common import exact_eq, exact_in
 from fleetledger.session import ensure_checkpointing
 
-HEADER_FIELDS = ["invoice_number", "vin", "payment", "check_date", "dealer_invoice_amt", "service_vehicle_tax_amt",
-                 "fact_invoice_rebate_amt", "org_id", "region", "oic_instance_id"]
+# Header rows that agree in these columns are one row.
+HEADER_COLUMNS = ["invoice_id", "plate_number", "vendor_id", "segment1", "vendor_name", "vendor_site_code", "wfapproval_status",
+                  "check_date", "inv_type", "payment", "po_header_id", "org_id", "org_name", "vin", "invoice_number", "dealer_invoice_amt",
+                  "service_vehicle_tax_amt", "fact_invoice_rebate_amt", "invoice_date", "region", "oic_instance_id"]
+ORDER = ["h_updated", "h_hash"]
+NEVER = "0001-01-01"
 
 
 @dataclass
 class ExtractResult:
     ledger: DataFrame        # the next ledger, every row
-    processed: DataFrame     # one row per selected invoice with its outcome
+    updated: DataFrame       # its rows of the selected invoices only
+    processed: DataFrame     # one row per selected invoice with the outcome of its last header row
+    rejects: DataFrame       # invoices that no header row could register
+    counts: dict[str, int]   # header rows selected, and those of rejected invoices
 
 
-def _selected(headers: DataFrame, ledger: DataFrame, region: str, run: str | None, profile: str) -> DataFrame:
-    sel = S.pending(headers, ledger, region, run, profile)
-    info = sel.select("invoice_id", "prior_status", "in_ledger").distinct()
-    rep = L.representative_headers(sel.drop("prior_status", "in_ledger", "ledger_status"))
-    return rep.join(info, "invoice_id")
+def _in_scope(headers: DataFrame, ledger: DataFrame, region: str | None, run: str | None, profile: str,
+              scope: DataFrame | None) -> DataFrame:
+    """Pending header rows with ``prior_status`` and ``in_ledger``, and the region and run (``x_``) under which they are processed."""
+    rows = headers.select(*HEADER_COLUMNS, "last_update_date")
+    if scope is None:
+        return S.pending(rows, ledger, region, run, profile).drop("ledger_status").withColumns(
+            {"x_region": F.lit(region).cast("string"), "x_run": F.lit(run).cast("string")})
+    steps = scope.select("invoice_id", F.col("region").alias("x_region"), F.col("run").alias("x_run"))
+    rows = rows.join(steps, "invoice_id").where(F.col("region") == F.col("x_region")).distinct()
+    this_run, status = exact_eq(F.col("oic_instance_id"), F.col("x_run")), F.col("ledger_status")
+    rows = rows.join(S.ledger_state(ledger), "invoice_id", "left").withColumn("in_ledger", F.coalesce("in_ledger", F.lit(False)))
+    if profile == S.PROFILE_OPEN_ONLY:
+        rows = rows.where(~exact_in(status, S.TERMINAL) & (this_run | status.isNull())).withColumn("prior_status", status)
+    else:
+        rows = rows.where(this_run).withColumn("prior_status", F.when(~exact_in(status, S.TERMINAL), status))
+    return rows.drop("ledger_status")
+
 
+def header_rows(headers: DataFrame, ledger: DataFrame, region: str | None, run: str | None, profile: str,
+                scope: DataFrame | None = None) -> DataFrame:
+    """Distinct pending header rows in processing order, and what each can do.
 
-def _gates(pay_col: str, amount_col: str, vin_col: str):
-    """(skip_error, credit, skip_sent, go, bad_vin) in the order the run applies the gates."""
-    pay, prior = F.col(pay_col), F.col("prior_status")
+    ``h_updated`` and ``h_hash`` order the rows of an invoice.  ``registers`` marks the row that
+    brings an unseen invoice into the ledger, ``applies`` it and all later ones, ``rejected`` all rows
+    of an unseen invoice none of which fits.
+    """
+    rows = _in_scope(headers, ledger, region, run, profile, scope)
+    rows = rows.groupBy(*[c for c in rows.columns if c != "last_update_date"]).agg(
+        F.coalesce(F.max("last_update_date"), F.lit(NEVER).cast("timestamp_ntz")).alias("h_updated"))
+    rows = rows.withColumn("h_hash", F.xxhash64(*HEADER_COLUMNS))
+    first = rows.groupBy("invoice_id").agg(F.min(F.when(L.fits_ledger(), F.struct(*ORDER))).alias("__first"))
+    fitted, known = F.col("__first").isNotNull(), F.col("in_ledger")
+    return rows.join(first, "invoice_id").withColumns({
+        "registers": ~known & F.coalesce(F.struct(*ORDER) == F.col("__first"), F.lit(False)),
+        "applies": known | F.coalesce(F.struct(*ORDER) >= F.col("__first"), F.lit(False)),
+        "rejected": ~known & ~fitted}).drop("__first")
+
+
+def _gates() -> dict[str, Column]:
+    """Outcome of the gates, in the order in which the run applies them."""
+    pay, prior = F.col("payment"), F.col("prior_status")
     skip_error = exact_eq(pay, "N") & exact_eq(prior, "Error")
-    credit = ~skip_error & F.coalesce(F.col(amount_col) < 0, F.lit(False))
-    skip_sent = ~skip_error & ~credit & exact_eq(pay, "N") & exact_eq(prior, "Sent")
-    go = ~skip_error & ~credit & ~skip_sent
-    bad_vin = go & ~S.vin_ok(vin_col)
-    return skip_error, credit, skip_sent, go, bad_vin
+    credit = ~skip_error & F.coalesce(F.col("dealer_invoice_amt") < 0, F.lit(False))
+    go = ~skip_error & ~credit & ~(exact_eq(pay, "N") & exact_eq(prior, "Sent"))
+    good = go & S.vin_ok()
+    return {"g_credit": credit, "g_bad_vin": go & ~S.vin_ok(), "g_go": good, "g_line_work": good & S.allows_line_work()}
 
 
-def _line_work_condition(pay_col: str, amount_col: str, vin_col: str) -> Column:
-    _, _, _, go, bad_vin = _gates(pay_col, amount_col, vin_col)
-    return go & ~bad_vin & S.allows_line_work()
+def _last_set(when: Column, **values: Column) -> Column:
+    """From all header rows of an invoice, the values of the last one that sets them; NULL if none does."""
+    return F.max(F.when(when, F.struct(*ORDER, F.struct(*[v.alias(k) for k, v in values.items()]).alias("values"))))["values"]
 
 
-def _scoped_selection(headers: DataFrame, ledger: DataFrame, scope: DataFrame) -> DataFrame:
-    """Selection for explicit (invoice, region, run) steps, reprocess rules."""
-    cond = ((headers.invoice_id == scope.s_invoice_id) & (headers.region == scope.x_region)
-            & (headers.oic_instance_id == scope.x_run))
-    scoped = headers.join(scope, cond).drop("s_invoice_id").distinct()
-    joined = scoped.join(S.ledger_state(ledger), "invoice_id", "left")
-    prior = F.when(exact_in(F.col("ledger_status"), S.TERMINAL), F.lit(None).cast("string")) \
-        .otherwise(F.col("ledger_status"))
-    sel = (joined.withColumn("prior_status", prior)
-           .withColumn("in_ledger", F.coalesce(F.col("in_ledger"), F.lit(False))))
-    info = sel.select("invoice_id", "prior_status", "in_ledger", "x_region", "x_run").distinct()
-    rep = L.representative_headers(sel.drop("prior_status", "in_ledger", "ledger_status", "x_region", "x_run"))
-    return rep.join(info, "invoice_id")
+def _amounts() -> dict[str, Column]:
+    """Ledger columns of a valid invoice's amounts: buckets, and header amounts, buckets and total as overpunch text."""
+    bucket = {b: F.coalesce(F.col(f"s_{b}"), F.lit(0)).cast(schemas.MONEY) for b in schemas.BUCKET_COLS}
+    total = F.lit(0)
+    for b in schemas.TOTAL_BUCKET_COLS:
+        total = total + bucket[b]
+    out = {"sum_of_amounts": F.coalesce(encode_overpunch(total), F.lit("0")), "format_zero": F.lit(schemas.ENCODED_ZERO)}
+    for b in schemas.BUCKET_COLS:
+        out[b] = (F.abs(bucket[b]) if b == "ic" else bucket[b]).cast(schemas.MONEY)
+        out[f"frm_{b}"] = F.coalesce(encode_overpunch(bucket[b]), F.lit("0"))
+    return out | {f"frm_{c}": encode_overpunch(F.col(c)) for c in schemas.HEADER_AMOUNT_COLS}
+
+
+def _settled(rows: DataFrame, profile: str) -> DataFrame:
+    """One row per invoice with what its header rows leave in the ledger, as groups of columns that are set together."""
+    run = F.coalesce(F.col("x_run"), F.col("oic_instance_id"))
+    credit, bad_vin, error, valid, encode = (F.col(c) for c in ("g_credit", "g_bad_vin", "g_line_error", "g_valid", "g_encode"))
+    prior, new = F.col("prior_status"), F.col("new_status")
+    requeued = prior.isNull() & ~F.col("registers")
+    advanced = valid & new.isNotNull() & ~new.eqNullSafe(prior)
+    paid = advanced & exact_eq(new, "Paid")
+    outcome = (F.when(credit, "credit_note").when(bad_vin, "bad_vin").when(error, "line_error").when(valid, "valid").otherwise("skipped"))
+    area_found = F.col("g_line_work") & F.col("area").isNotNull() & F.lit(profile != S.PROFILE_OPEN_ONLY)
+    return rows.groupBy("invoice_id", "x_region", "x_run").agg(
+        _last_set(requeued | credit | error | advanced, sent_status=F.when(credit, F.lit("Manual")).when(
+            error, L.route_status(F.col("payment"), prior)).when(advanced, new).otherwise(F.lit("N"))).alias("status"),
+        _last_set(requeued | credit | error | bad_vin, error_desc=F.when(credit, F.lit(schemas.MSG_CREDIT_NOTE)).when(
+            bad_vin, S.vin_message()).when(error, F.col("g_msg"))).alias("message"),
+        _last_set(requeued | (paid & exact_eq(prior, "Sent")), oic_instance_id=run).alias("run"),
+        _last_set(valid & F.col("status_code").isNotNull(), inv_status_code=F.col("status_code")).alias("code"),
+        _last_set(paid, payment_flag=F.col("new_payment_flag"), payment_date=F.col("new_payment_date")).alias("payment"),
+        _last_set(encode, po_number=L.strip_po_prefix(F.col("conv_po"), F.col("source_code")), **_amounts()).alias("amounts"),
+        _last_set(encode | area_found, area_nummber=F.coalesce("area", F.lit(schemas.DEFAULT_AREA))).alias("place"),
+        _last_set(F.lit(True), prior_status=prior, payment=F.col("payment"), outcome=outcome, encoded=encode).alias("last"),
+        F.max(credit | bad_vin | error).alias("flagged"),
+        F.max(F.col("registers") | requeued | credit | bad_vin | error | advanced).alias("touched"))
 
 
 def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region: str | None, run: str | None,
@@ -91,148 +154,69 @@ def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region:
     independent within a run, so many runs' invoices can be stepped at once.
     """
     run_ts = run_ts.cast("timestamp_ntz")
-    spark = headers.sparkSession
-    ensure_checkpointing(spark, local_default=True)
-    # The selected headers are a small, reused input of every later step: write
-    # them once to the shared checkpoint folder and cut the lineage there.
-    if scope is None:
-        sel = _selected(headers, ledger, region, run, profile).withColumns(
-            {"x_region": F.lit(region).cast("string"), "x_run": F.lit(run).cast("string")})
-    else:
-        sel = _scoped_selection(headers, ledger, scope.select(
-            F.col("invoice_id").alias("s_invoice_id"), F.col("region").alias("x_region"),
-            F.col("run").alias("x_run")))
-        run = None
-    sel = sel.checkpoint(eager=True)
-    run_col = F.coalesce(F.col("x_run"), F.col("h_oic_instance_id"))
+    ensure_checkpointing(headers.sparkSession, local_default=True)
     ledger_cols = [f.name for f in schemas.INVOICE_LEDGER.fields]
 
-    # 2. base ledger rows of the selected invoices: existing rows plus registrations
+    # 1. The selected headers are a small, reused input of every later step: write
+    # them once to the shared checkpoint folder and cut the lineage there.
+    seen = Observation("extract")
+    rows = header_rows(headers, ledger, region, run, profile, scope).observe(
+        seen, F.count(F.lit(1)).alias("header_rows"), F.count(F.when(F.col("rejected"), 1)).alias("rejected_rows")).checkpoint(eager=True)
+    sel = rows.where("applies")
+    # The lines are read once: those of the selected invoices, of every run.
+    own_lines = lines.join(rows.select("invoice_id").distinct(), "invoice_id", "left_semi").checkpoint(eager=True)
+
+    # 2. ledger rows of the selected invoices: existing rows plus registrations
     existing = ledger.join(sel.select("invoice_id"), "invoice_id", "left_semi")
-    fresh = L.assign_record_ids(
-        L.registration_rows(sel.where(~F.col("in_ledger")), ledger, run, run_ts), ledger)
-    base = existing.unionByName(fresh.select(*ledger_cols))
-    h = sel.select("invoice_id", "prior_status", "in_ledger", "x_region", "x_run",
-                   *[F.col(c).alias(f"h_{c}") for c in HEADER_FIELDS])
-    w = base.join(h, "invoice_id")
-
-    # 3. requeue and gates, in one projection
-    requeued = F.col("in_ledger") & F.col("prior_status").isNull()
-    skip_error, credit, skip_sent, go, bad_vin = _gates("h_payment", "h_dealer_invoice_amt", "h_vin")
-    w = w.withColumns({
-        "sent_status": F.when(requeued, F.lit("N")).otherwise(F.col("sent_status")),
-        "oic_instance_id": F.when(requeued, run_col).otherwise(F.col("oic_instance_id")),
-        "error_desc": F.when(requeued, F.lit(None)).otherwise(F.col("error_desc")),
-        "g_touched": requeued | ~F.col("in_ledger"),
-        "g_credit": credit, "g_bad_vin": bad_vin, "g_go": go & ~bad_vin,
-        "g_line_work": go & ~bad_vin & S.allows_line_work(),
-    })
-
-    # 4. lines of the invoice's own run: checks, bucket sums, last attributes
-    keys = (sel.where(_line_work_condition("payment", "dealer_invoice_amt", "vin"))
-            .select("invoice_id", "oic_instance_id"))
-    work_lines = lines.join(keys, ["invoice_id", "oic_instance_id"], "left_semi")
-    a = LN.annotate_lines(work_lines)
-    per_invoice = LN.line_summary(a, pieces).drop("oic_instance_id")
-    # One row per invoice; materialised so the line work runs once and a lost
-    # executor never sends the run back to the lines.
-    per_invoice = per_invoice.select("invoice_id", "last_conflict", "company_failures", "unknown_first",
-                                     "line_error", "area", "conv_po", "source_code",
-                                     *[F.col(b).alias(f"s_{b}") for b in schemas.BUCKET_COLS]).checkpoint(eager=True)
-    w = w.join(per_invoice, "invoice_id", "left")
-    line_error = F.col("g_line_work") & F.coalesce(F.col("line_error"), F.lit(False))
-    w = w.withColumns({"g_line_error": line_error, "g_valid": F.col("g_go") & ~line_error,
-                       "g_encode": F.col("g_go") & ~line_error & F.col("g_line_work"),
-                       "payment": F.col("h_payment"), "check_date": F.col("h_check_date")})
-    w = L.status_transition(w, profile)
-    w = w.withColumn("g_msg", LN.error_message(w, "h_invoice_number", "h_org_id"))
-
-    # 5. status, routing and encoded amounts in one projection
-    credit_c, err_c, valid_c, enc = F.col("g_credit"), F.col("g_line_error"), F.col("g_valid"), F.col("g_encode")
-    paid_now = valid_c & exact_eq(F.col("new_status"), "Paid")
-    sent_to_paid = paid_now & exact_eq(F.col("prior_status"), "Sent")
-    new_status = (F.when(credit_c, F.lit("Manual"))
-                  .when(err_c, L.route_status(F.col("h_payment"), F.col("prior_status")))
-                  .when(valid_c, F.col("new_status")).otherwise(F.col("sent_status")))
-    changed = credit_c | err_c | (valid_c & ~F.col("new_status").eqNullSafe(F.col("sent_status")))
-    bucket = {b: F.coalesce(F.col(f"s_{b}"), F.lit(0)).cast(schemas.MONEY) for b in schemas.BUCKET_COLS}
-    total = F.lit(0)
-    for b in schemas.TOTAL_BUCKET_COLS:
-        total = total + bucket[b]
-    updates = {
-        "sent_status": new_status,
-        "inv_status_code": F.when(valid_c, F.coalesce(F.col("status_code"), F.col("inv_status_code")))
-        .otherwise(F.col("inv_status_code")),
-        "payment_flag": F.when(paid_now, F.col("new_payment_flag")).otherwise(F.col("payment_flag")),
-        "payment_date": F.when(paid_now, F.col("new_payment_date")).otherwise(F.col("payment_date")),
-        "oic_instance_id": F.when(sent_to_paid, run_col).otherwise(F.col("oic_instance_id")),
-        "error_flag": F.when(credit_c | F.col("g_bad_vin") | err_c, F.lit("Y")).otherwise(F.col("error_flag")),
-        "error_desc": (F.when(credit_c, F.lit(schemas.MSG_CREDIT_NOTE))
-                       .when(F.col("g_bad_vin"), S.vin_message("h_invoice_number"))
-                       .when(err_c, F.col("g_msg")).otherwise(F.col("error_desc"))),
-        "sum_of_amounts": F.when(enc, F.coalesce(encode_overpunch(total), F.lit("0"))).otherwise(F.col("sum_of_amounts")),
-        "format_zero": F.when(enc, F.lit(schemas.ENCODED_ZERO)).otherwise(F.col("format_zero")),
-        "po_number": F.when(enc, L.strip_po_prefix(F.col("conv_po"), F.col("source_code"))).otherwise(F.col("po_number")),
-        "area_nummber": F.when(enc, F.coalesce("area", F.lit(schemas.DEFAULT_AREA))).otherwise(F.col("area_nummber")),
-        "g_changed": changed,
-    }
-    for b in schemas.BUCKET_COLS:
-        stored = F.abs(bucket[b]) if b == "ic" else bucket[b]
-        updates[b] = F.when(enc, stored.cast(schemas.MONEY)).otherwise(F.col(b))
-        updates[f"frm_{b}"] = F.when(enc, F.coalesce(encode_overpunch(bucket[b]), F.lit("0"))).otherwise(F.col(f"frm_{b}"))
-    for c in schemas.HEADER_AMOUNT_COLS:
-        updates[f"frm_{c}"] = F.when(enc, encode_overpunch(F.col(f"h_{c}"))).otherwise(F.col(f"frm_{c}"))
-    keep = ledger_cols + ["prior_status", "h_payment", "x_region", "x_run", "g_credit", "g_bad_vin", "g_line_error", "g_valid",
-                          "g_encode", "g_touched", "g_line_work", "area"]
-    w = w.select(*[updates[c].alias(c) if c in updates else F.col(c) for c in keep], updates["g_changed"].alias("g_changed"))
-
-    # 6. PO and area over every run's lines
-    sel_lines = lines.join(sel.select("invoice_id"), "invoice_id", "left_semi")
+    fresh = L.assign_record_ids(L.registration_rows(
+        sel.where("registers"), ledger, F.coalesce(F.col("x_run"), F.col("oic_instance_id")), run_ts), ledger)
+    base = existing.select(*ledger_cols).unionByName(fresh.select(*ledger_cols))
+
+    # 3. and 4. gates, and the lines of each header row's own run
+    gated = sel.withColumns(_gates())
+    keys = gated.where("g_line_work").select("invoice_id", "oic_instance_id").distinct()
+    work = LN.annotate_lines(own_lines.join(keys, ["invoice_id", "oic_instance_id"], "left_semi"))
+    per_run = LN.line_summary(work, pieces).select(
+        "invoice_id", "oic_instance_id", "last_conflict", "company_failures", "unknown_first", "line_error", "area", "conv_po", "source_code",
+        *[F.col(b).alias(f"s_{b}") for b in schemas.BUCKET_COLS]).checkpoint(eager=True)
+    w = gated.join(per_run, ["invoice_id", "oic_instance_id"], "left")
+    error = F.col("g_line_work") & F.coalesce(F.col("line_error"), F.lit(False))
+    w = w.withColumns({"g_line_error": error, "g_valid": F.col("g_go") & ~error, "g_encode": F.col("g_line_work") & ~error,
+                       "in_ledger": ~F.col("registers")})
+    w = L.status_transition(w, profile).withColumn("g_msg", LN.error_message(w))
+
+    # 5. what the header rows leave in the ledger
+    w = base.join(_settled(w, profile), "invoice_id")
+    for group, names in (("status", ["sent_status"]), ("message", ["error_desc"]), ("run", ["oic_instance_id"]), ("code", ["inv_status_code"]),
+                         ("payment", ["payment_flag", "payment_date"]), ("amounts", ["po_number", *_amounts()]), ("place", ["area_nummber"])):
+        values = F.col(f"__{group}")
+        w = w.withColumnRenamed(group, f"__{group}").withColumns(
+            {c: F.when(values.isNotNull(), values[c]).otherwise(F.col(c)) for c in names}).drop(f"__{group}")
+    w = w.withColumns({"error_flag": F.when(F.col("flagged"), F.lit("Y")).otherwise(F.col("error_flag")),
+                       "last_update_date": F.when(F.col("touched"), run_ts).otherwise(F.col("last_update_date"))})
+
+    # 6. PO and area over every run's lines, with the number of lines of this run
+    bounds = L.po_area_bounds(own_lines, "invoice_id", "oic_instance_id").join(sel.select("invoice_id", "x_run").distinct(), "invoice_id")
+    bounds = bounds.groupBy("invoice_id").agg(
+        *[f(c).alias(c) for f, c in ((F.min, "p_min"), (F.max, "p_max"), (F.min, "a_min"), (F.max, "a_max"))],
+        F.coalesce(F.sum(F.when(F.col("oic_instance_id") == F.col("x_run"), F.col("line_rows"))), F.lit(0)).alias("g_n"))
+    w = w.join(bounds, "invoice_id", "left")
     if profile == S.PROFILE_OPEN_ONLY:
-        res = L.po_area_max(sel_lines).select("invoice_id", F.lit(True).alias("r_ok"),
-                                              F.col("po_number").alias("r_po"), F.col("area").alias("r_area"))
-        po = F.coalesce(F.col("r_po"), F.col("po_number"))
-        area = F.coalesce(F.col("r_area"), F.col("area_nummber"))
+        w = w.withColumns({"po_number": F.coalesce("p_max", "po_number"), "area_nummber": F.coalesce("a_max", "area_nummber")})
     else:
-        res = L.po_area_unique(sel_lines).select("invoice_id", F.col("resolved").alias("r_ok"),
-                                                 F.col("po_number").alias("r_po"), F.col("area").alias("r_area"))
-        ok = F.coalesce(F.col("r_ok"), F.lit(False))
-        po = F.when(ok, F.col("r_po")).otherwise(F.col("po_number"))
-        area = (F.when(ok, F.col("r_area")).when(F.col("g_line_work") & F.col("area").isNotNull(), F.col("area"))
-                .otherwise(F.col("area_nummber")))
-    w = w.join(res, "invoice_id", "left")
-    touched = F.col("g_touched") | F.col("g_changed") | F.col("g_bad_vin")
-    w = w.withColumns({"po_number": po, "area_nummber": area,
-                       "last_update_date": F.when(touched, run_ts).otherwise(F.col("last_update_date")),
-                       "g_touched_all": touched})
+        w = w.withColumns({"po_number": F.when(L.unambiguous(), F.col("p_min")).otherwise(F.col("po_number")),
+                           "area_nummber": F.when(L.unambiguous(), F.col("a_min")).otherwise(F.col("area_nummber"))})
 
     # 7. audit of the region's touched rows, also those registered by an earlier run
-    counts = (lines.where(F.col("oic_instance_id").isNotNull())
-              .join(sel.select("invoice_id").distinct(), "invoice_id", "left_semi")
-              .groupBy("invoice_id", F.col("oic_instance_id").alias("x_run")).agg(F.count(F.lit(1)).alias("g_n")))
-    w = w.join(counts, ["invoice_id", "x_run"], "left")
-    checked = (F.col("g_touched_all") & F.col("x_run").isNotNull()
-               & F.coalesce(F.col("region") == F.col("x_region"), F.lit(False))
+    checked = (F.col("touched") & F.col("x_run").isNotNull() & F.coalesce(F.col("region") == F.col("x_region"), F.lit(False))
                & F.col("error_flag").isNotNull() & (F.col("error_flag") != "Y"))
-    n = F.coalesce(F.col("g_n"), F.lit(0))
-    no_area = F.col("area_nummber").isNull() | (F.col("area_nummber") == schemas.DEFAULT_AREA)
-    no_po = F.col("po_number").isNull() | F.col("po_number").startswith("0000")
-    po_text = F.concat(F.coalesce(F.col("error_desc"), F.lit("")),
-                       F.lit((" " if profile == S.PROFILE_OPEN_ONLY else "") + schemas.MSG_NO_PO))
-    audit = (F.when(~checked, F.lit(None)).when(n == 0, F.lit(schemas.MSG_NO_LINES))
-             .when(no_po, po_text).when(no_area, F.lit(schemas.MSG_NO_AREA)))
+    audit = F.when(checked, L.audit_message(F.coalesce("g_n", F.lit(0)), profile))
     w = w.withColumn("g_audit", audit)
-    w = w.withColumns({
-        "sent_status": F.when(F.col("g_audit").isNotNull(), F.lit(None)).otherwise(F.col("sent_status")),
-        "error_desc": F.coalesce(F.col("g_audit"), F.col("error_desc"))})
+    w = w.withColumns({"sent_status": F.when(F.col("g_audit").isNull(), F.col("sent_status")),
+                       "error_desc": F.coalesce("g_audit", "error_desc")})
 
     updated = w.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.INVOICE_LEDGER.fields])
-    processed = w.select(
-        "invoice_id", "prior_status", F.col("h_payment").alias("payment"), "sent_status", "inv_status_code",
-        "error_flag", "error_desc",
-        F.when(F.col("g_credit"), "credit_note").when(F.col("g_bad_vin"), "bad_vin")
-         .when(F.col("g_line_error"), "line_error").when(F.col("g_valid"), "valid").otherwise("skipped")
-         .alias("outcome"),
-        F.col("g_encode").alias("encoded"), F.col("g_audit").isNotNull().alias("audit_reset"))
-    untouched = ledger.join(updated.select("invoice_id"), "invoice_id", "left_anti").select(*ledger_cols)
-    return ExtractResult(untouched.unionByName(updated).select(*ledger_cols), processed)
+    processed = w.select("invoice_id", "last.prior_status", "last.payment", "sent_status", "inv_status_code", "error_flag", "error_desc",
+                         "last.outcome", "last.encoded", F.col("g_audit").isNotNull().alias("audit_reset"))
+    untouched = ledger.join(sel.select("invoice_id"), "invoice_id", "left_anti").select(*ledger_cols)
+    return ExtractResult(untouched.unionByName(updated), updated, processed, L.describe_rejects(rows.where("rejected"), own_lines), seen.get)
