@@ -10,6 +10,7 @@ from fleetledger.jobs import params
 from fleetledger.jobs.params import FEED_LOAD_SQL, LOAD_RUN_SQL, MASTER_RUN_SQL
 from fleetledger.operators import batching as B
 from fleetledger.operators import vehicles as V
+from fleetledger.operators.periods import fleet_periods
 from fleetledger.session import scratch_path
 from fleetledger.sources import store
 from fleetledger.sources.tables import Tables
@@ -262,6 +263,18 @@ SELECT f.vs_value, f.action,
 FROM f LEFT JOIN e ON f.action = e.action AND f.vs_value = e.vs_value"""
 
 
+def vehicle_fleet_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """When each vehicle was in the fleet, from the actions of all loads."""
+    return fleet_periods(Tables(spark, folder).vehicle_feed)
+
+
+VEHICLE_FLEET_PERIODS_SQL = """WITH e AS (SELECT DISTINCT vs_value, creation_date AS at, action = 'D' AS gone FROM vehicle_feed
+  WHERE action IN ('I', 'D') AND vs_value <> '' AND NOT starts_with(vs_value, '-')),
+s AS (SELECT *, lag(gone, 1, true) OVER (PARTITION BY vs_value ORDER BY at, gone) AS was_gone FROM e),
+c AS (SELECT vs_value, gone, at, lead(at) OVER (PARTITION BY vs_value ORDER BY at, gone) AS next_at FROM s WHERE gone <> was_gone)
+SELECT vs_value, at AS started, next_at AS ended FROM c WHERE NOT gone"""
+
+
 def vehicle_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     feed = Tables(spark, folder).vehicle_feed
     return feed.groupBy("batch_id").agg(

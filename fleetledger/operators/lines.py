@@ -200,9 +200,12 @@ def line_checks(a: DataFrame, pieces: int | None = None) -> DataFrame:
                       line_error.alias("line_error"))
 
 
-def error_message(checks: DataFrame, number_col: str = "invoice_number", org_col: str = "org_id"):
+def error_message(checks: DataFrame, number_col: str = "invoice_number", org_col: str = "org_id", most: int | None = None):
     """Column expression of the invoice's single line-error message (NULL when there is none).
 
+    ``most`` bounds how often the company text is repeated, so that the message of an
+    invoice with very many failing lines stays short.
+
     A multiple-PO failure replaces earlier text and company failures after it
     append; otherwise an unknown bucket opens the message only when it came
     before every company failure, and each company failure appends.
@@ -215,7 +218,8 @@ def error_message(checks: DataFrame, number_col: str = "invoice_number", org_col
         mid, tail = rest.split("{o}")
         return F.concat(F.lit(head), n, F.lit(mid), o, F.lit(tail))
 
-    company = F.repeat(fill(schemas.MSG_COMPANY), F.coalesce(F.col("company_failures"), F.lit(0)))
+    times = F.coalesce(F.col("company_failures"), F.lit(0))
+    company = F.repeat(fill(schemas.MSG_COMPANY), times if most is None else F.least(times, F.lit(most)))
     conflict_text = F.when(F.col("last_conflict.kind") == 0, fill(schemas.MSG_MULTI_CONV_PO)) \
         .otherwise(fill(schemas.MSG_MULTI_PO_HEADER))
     start = F.when(F.col("last_conflict").isNotNull(), conflict_text) \

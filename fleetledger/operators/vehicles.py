@@ -97,7 +97,7 @@ def replace_by_key(master: DataFrame, incoming: DataFrame, keys: list[str] = KEY
     return kept.unionByName(incoming, allowMissingColumns=True)
 
 
-def change_feed(parsed_run: DataFrame, run: str | Column, run_ts: Column | None = None) -> DataFrame:
+def change_feed(parsed_run: DataFrame, run: str | Column, run_ts: Column | None = None, user: Column | None = None) -> DataFrame:
     """In/de-fleet actions of type 01 runs: ``vs_value`` is VIN, dash, licence (NULL parts empty).
 
     ``run`` is the run id, or a column holding each row's run id.
@@ -108,7 +108,7 @@ def change_feed(parsed_run: DataFrame, run: str | Column, run_ts: Column | None
         run_col.alias("batch_id"),
         F.concat_ws("", F.col("vin"), F.lit("-"), F.col("license")).alias("vs_value"),
         "country", F.col("status_code").alias("action"), F.lit("N").alias("status"),
-        F.lit(None).cast("string").alias("err_message"), F.lit(None).cast("string").alias("created_by"),
+        F.lit(None).cast("string").alias("err_message"), (F.lit(None) if user is None else user).cast("string").alias("created_by"),
         ts.alias("creation_date"), F.lit(None).cast("string").alias("last_updated_by"),
         ts.alias("last_update_date"), F.lit(None).cast("string").alias("oracle_instance_id"),
         F.lit(None).cast("long").alias("batch_no"))

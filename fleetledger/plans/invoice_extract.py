@@ -42,6 +42,7 @@ HEADER_COLUMNS = ["invoice_id", "plate_number", "vendor_id", "segment1", "vendor
                   "service_vehicle_tax_amt", "fact_invoice_rebate_amt", "invoice_date", "region", "oic_instance_id"]
 ORDER = ["h_updated", "h_hash"]
 NEVER = "0001-01-01"
+MOST_REPEATS = 20  # of the company text in a message, which then fills its 2,000 characters
 
 
 @dataclass
@@ -183,7 +184,7 @@ def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region:
     error = F.col("g_line_work") & F.coalesce(F.col("line_error"), F.lit(False))
     w = w.withColumns({"g_line_error": error, "g_valid": F.col("g_go") & ~error, "g_encode": F.col("g_line_work") & ~error,
                        "in_ledger": ~F.col("registers")})
-    w = L.status_transition(w, profile).withColumn("g_msg", LN.error_message(w))
+    w = L.status_transition(w, profile).withColumn("g_msg", LN.error_message(w, most=MOST_REPEATS))
 
     # 5. what the header rows leave in the ledger
     w = base.join(_settled(w, profile), "invoice_id")

@@ -2,12 +2,14 @@
 
 Steps: parse the run's fixed-width records and their dates (a bad date
 rejects the whole load), restrict the commercial-vehicle indicator, look up
-org ids, stage the rows, replace master rows by (vin, country), purge the
-run from staging, and for type 01 files write the change feed.
-
-A load first records which master and feed versions it starts from.  A load that
-stopped part-way is finished by running it again: it begins from those versions,
-so the outcome is that of an uninterrupted load.  A finished load is not repeated.
+org ids, stage the rows, replace master rows by (vin, country), for type 01 files
+write the change feed, and purge the load from staging.
+
+A load first records its runs and the master version that it starts from.  A load that
+stopped part-way is finished by running it again: it begins from that version,
+so the outcome is that of an uninterrupted load.  A run that has been loaded is not
+loaded again, whatever runs come with it.  Staging has a folder for each load and feed rows
+are appended, so a load rewrites no rows of other loads but the master's.
 """
 
 from __future__ import annotations
@@ -24,8 +26,6 @@ from fleetledger.operators import vehicles as V
 from fleetledger.session import ensure_checkpointing
 from fleetledger.sources import store
 
-STEPS = ("stage", "master", "purge", "feed")
-
 
 @dataclass
 class LoadResult:
@@ -52,31 +52,47 @@ class VehicleState:
         written = store.write_snapshot(df, self.path(name))
         return self.spark.read.schema(df.schema).parquet(written)
 
-    def begin(self, load: str) -> tuple[DataFrame, DataFrame]:
-        """Master and feed that this load starts from, recorded at its first start."""
+    def feed(self) -> DataFrame:
+        """The feed as it was at first, and the rows that each load has added."""
+        added = store.read_appended(self.spark, self.path("vehicle_feed"), schemas.VEHICLE_FEED)
+        return self.read("vehicle_feed", schemas.VEHICLE_FEED).unionByName(added)
+
+    def _loads(self) -> dict[str, list[str]]:
+        """Runs of every load that has begun."""
+        rows = store.read_labelled(self.spark, self.path("loads"), "begin-", "load string, runs array<string>, master string")
+        return {r.load: r.runs for r in rows.select("load", "runs").collect()}
+
+    def _ended(self) -> set[str]:
+        return {x[4:] for x in store.labels(self.spark, self.path("loads")) if x.startswith("end-")}
+
+    def loaded_runs(self) -> set[str]:
+        ended = self._ended()
+        return {run for load, runs in self._loads().items() if load in ended for run in runs}
+
+    def unfinished(self) -> list[list[str]]:
+        """Runs of loads that have begun but not ended."""
+        ended = self._ended()
+        return [runs for load, runs in self._loads().items() if load not in ended]
+
+    def begin(self, load: str, runs: list[str]) -> DataFrame:
+        """The master that this load starts from, recorded at its first start."""
         loads = self.path("loads")
-        labels = store.labels(self.spark, loads)
-        others = {x[6:] for x in labels if x.startswith("begin-")} - {x[4:] for x in labels if x.startswith("end-")} - {load}
+        others = [x for x in self.unfinished() if sorted(x) != sorted(runs)]
         if others:
-            raise RuntimeError(f"a load that stopped part-way must be finished first: {sorted(others)}")
-        if f"begin-{load}" not in labels:
-            paths = [store.latest_snapshot_path(self.spark, self.path(n)) for n in ("vehicle_master", "vehicle_feed")]
-            store.write_snapshot(self.spark.createDataFrame([paths], "master string, feed string"), loads, version=f"begin-{load}")
-        base = self.spark.read.parquet(store.version_path(self.spark, loads, f"begin-{load}")).first()
-        read = lambda path, schema: self.spark.read.schema(schema).parquet(path) if path else self.spark.createDataFrame([], schema)
-        return read(base.master, schemas.VEHICLE_MASTER), read(base.feed, schemas.VEHICLE_FEED)
+            raise RuntimeError(f"a load that stopped part-way must be finished first: {others}")
+        if not store.has_version(self.spark, loads, f"begin-{load}"):
+            master = store.latest_snapshot_path(self.spark, self.path("vehicle_master"))
+            row = self.spark.createDataFrame([(load, runs, master)], "load string, runs array<string>, master string")
+            store.write_snapshot(row, loads, version=f"begin-{load}")
+        path = self.spark.read.parquet(store.version_path(self.spark, loads, f"begin-{load}")).first().master
+        return self.spark.read.schema(schemas.VEHICLE_MASTER).parquet(path) if path else self.spark.createDataFrame([], schemas.VEHICLE_MASTER)
 
     def end(self, load: str) -> None:
         store.write_snapshot(self.spark.createDataFrame([(load,)], "load string"), self.path("loads"), version=f"end-{load}")
 
-    def ended(self, load: str) -> bool:
-        return store.has_version(self.spark, self.path("loads"), f"end-{load}")
-
-    def initialise(self, master: DataFrame, feed: DataFrame, stage: DataFrame | None = None) -> None:
+    def initialise(self, master: DataFrame, feed: DataFrame) -> None:
         self.write("vehicle_master", master.select(*schemas.VEHICLE_MASTER.fieldNames()))
         self.write("vehicle_feed", feed.select(*schemas.VEHICLE_FEED.fieldNames()))
-        if stage is not None:
-            self.write("vehicle_stage", stage)
 
 
 def prepare_incoming(raw: DataFrame, lookups: DataFrame, load_runs: DataFrame, runs: list[str],
@@ -136,46 +152,43 @@ def run_vehicle_load(state: VehicleState, raw: DataFrame, lookups: DataFrame, lo
     """Load one run, or several runs as if one after another, into the kept tables.
 
     A run with an impossible date is rejected as a whole and changes nothing.
-    ``stop_after`` ends early after ``stage``, ``master`` or ``purge`` (used to
+    ``stop_after`` ends early after ``stage``, ``master`` or ``feed`` (used to
     exercise restarts); running again completes the load.
     """
-    spark = state.spark
-    ensure_checkpointing(spark, local_default=True)
-    runs = [run] if isinstance(run, str) else list(run)
-    load = hashlib.sha256("\n".join(sorted(runs)).encode()).hexdigest()[:16]
+    ensure_checkpointing(state.spark, local_default=True)
+    loaded = state.loaded_runs()
+    runs = [r for r in ([run] if isinstance(run, str) else run) if r not in loaded]
     incoming, warnings = prepare_incoming(raw, lookups, load_runs, runs, run_ts)
-    if state.ended(load):
-        return LoadResult(True, state.read("vehicle_master", schemas.VEHICLE_MASTER), state.read("vehicle_feed", schemas.VEHICLE_FEED), warnings)
+
+    def result(accepted: bool) -> LoadResult:
+        return LoadResult(accepted, state.read("vehicle_master", schemas.VEHICLE_MASTER), state.feed(), warnings)
+
+    if not runs:
+        return result(True)
     incoming = incoming.checkpoint(eager=True)
     bad = {r[0] for r in incoming.where("date_error").select("oracle_instance_id").distinct().collect()}
     runs = [r for r in runs if r not in bad]
     if not runs:
-        return LoadResult(False, state.read("vehicle_master", schemas.VEHICLE_MASTER), state.read("vehicle_feed", schemas.VEHICLE_FEED), warnings)
-    master, feed = state.begin(load)
-    rows = incoming.where(F.col("oracle_instance_id").isin(*runs)).drop("date_error")
-    in_runs = F.coalesce(F.col("oracle_instance_id").isin(*runs), F.lit(False))
-
-    stage_cols = schemas.VEHICLE_MASTER.fieldNames() + ["record_id"]
-    stage = state.read("vehicle_stage", rows.schema) if store.latest_snapshot_path(
-        spark, state.path("vehicle_stage")) else spark.createDataFrame([], rows.schema)
-    stage = state.write("vehicle_stage", stage.where(~in_runs).unionByName(rows.select(*stage_cols)))
+        return result(False)
+    load = hashlib.sha256("\n".join(sorted(runs)).encode()).hexdigest()[:16]
+    master = state.begin(load, runs)
+
+    columns, staging = schemas.VEHICLE_MASTER.fieldNames(), os.path.join("vehicle_stage", load)
+    staged = state.write(staging, incoming.where(F.col("oracle_instance_id").isin(*runs)).select(*columns))
     if stop_after == "stage":
-        return LoadResult(True, master, feed, warnings)
+        return result(True)
 
-    staged_runs = stage.where(in_runs).drop("record_id")
-    next_master = replace_in_order(master, staged_runs, run_order(load_runs, runs))
-    master = state.write("vehicle_master", next_master.select(*schemas.VEHICLE_MASTER.fieldNames()))
+    state.write("vehicle_master", replace_in_order(master, staged, run_order(load_runs, runs)).select(*columns))
     if stop_after == "master":
-        return LoadResult(True, master, feed, warnings)
+        return result(True)
 
-    state.write("vehicle_stage", stage.where(~in_runs))
-    if stop_after == "purge":
-        return LoadResult(True, master, feed, warnings)
+    feed_runs = load_runs.where(V.is_feed_file(F.col("file_name"))).select(F.col("oic_instance_id").alias("oracle_instance_id"))
+    if not store.has_version(state.spark, state.path("vehicle_feed"), load, prefix="a"):
+        store.append(V.change_feed(staged.join(feed_runs, "oracle_instance_id", "left_semi"), F.col("oracle_instance_id"),
+                                   F.col("creation_date"), F.col("created_by")), state.path("vehicle_feed"), version=load)
+    if stop_after == "feed":
+        return result(True)
 
-    feed_runs = load_runs.where(F.col("oic_instance_id").isin(*runs) & V.is_feed_file(F.col("file_name"))) \
-        .select(F.col("oic_instance_id").alias("oracle_instance_id"))
-    new_feed = V.change_feed(staged_runs.join(feed_runs, "oracle_instance_id", "left_semi"),
-                             F.col("oracle_instance_id"), F.col("creation_date"))
-    feed = state.write("vehicle_feed", feed.unionByName(new_feed))
+    state.write(staging, staged.limit(0))
     state.end(load)
-    return LoadResult(True, master, feed, warnings)
+    return result(True)

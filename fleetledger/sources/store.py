@@ -74,6 +74,12 @@ def labels(spark: SparkSession, base: str, prefix: str = "v") -> set[str]:
     return {label for _, label, _, done in _children(spark, base, prefix) if done}
 
 
+def read_labelled(spark: SparkSession, base: str, label: str, schema: str) -> DataFrame:
+    """Rows of all committed versions whose label starts with ``label``."""
+    parts = [path for _, name, path, done in _children(spark, base, "v") if done and name.startswith(label)]
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+
+
 def has_version(spark: SparkSession, base: str, version: str, prefix: str = "v") -> bool:
     """True when a committed folder with that label exists."""
     return version_path(spark, base, version, prefix) is not None

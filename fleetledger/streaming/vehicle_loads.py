@@ -31,10 +31,29 @@ def start_vehicle_arrivals(spark: SparkSession, source: str, state: VehicleState
     return writer.start()
 
 
-def load_arrived_runs(state: VehicleState, lookups: DataFrame, load_runs: DataFrame, runs: list[str] | None = None) -> LoadResult | None:
-    """Load runs whose delivery is complete, as if one after another; all that have arrived unless ``runs`` names them."""
+def complete_runs(state: VehicleState, quiet: int = 0) -> list[str]:
+    """Delivered runs of which none of the last ``quiet`` deliveries brought a record."""
     raw = store.read_appended(state.spark, state.path("vehicle_raw"), schemas.VEHICLE_RECORDS)
-    if runs is None:
-        # One short id for each delivered run.
-        runs = sorted(r[0] for r in raw.select("oic_instance_id").where(F.col("oic_instance_id").isNotNull()).distinct().collect())
+    if not raw.inputFiles():
+        return []
+    number = F.regexp_extract("_metadata.file_path", r"/a-(\d+)-[^/]*/[^/]*$", 1).cast("long")
+    latest = raw.groupBy("oic_instance_id").agg(F.max(number).alias("latest")).collect()  # one short row for each run
+    newest = max((r.latest for r in latest), default=0)
+    return sorted(r.oic_instance_id for r in latest if r.oic_instance_id is not None and r.latest <= newest - quiet)
+
+
+def load_arrived_runs(state: VehicleState, lookups: DataFrame, load_runs: DataFrame, runs: list[str] | None = None,
+                      quiet: int = 0) -> LoadResult | None:
+    """Load runs whose delivery is complete and that haven't been loaded, as if one after another.
+
+    To be called again as deliveries arrive: each run is loaded once.  A load that
+    stopped part-way is finished first.  ``runs`` names complete runs; without it a run counts as
+    complete when the last ``quiet`` deliveries brought nothing of it.  Records that arrive
+    for a run after its load stay in the raw table.
+    """
+    raw = store.read_appended(state.spark, state.path("vehicle_raw"), schemas.VEHICLE_RECORDS)
+    for stopped in state.unfinished():
+        run_vehicle_load(state, raw, lookups, load_runs, stopped)
+    loaded = state.loaded_runs()
+    runs = [r for r in (complete_runs(state, quiet) if runs is None else runs) if r not in loaded]
     return run_vehicle_load(state, raw, lookups, load_runs, runs) if runs else None

@@ -75,6 +75,43 @@ def test_run_in_several_files_loads_as_from_one(spark):
     assert same(*masters)
 
 
+def test_runs_that_arrive_one_by_one_are_loaded_once(spark):
+    """Two runs arrive in turn, the first in two files; a load follows each delivery, and one of them stops half-way."""
+    t = Tables(spark, folder("sf0.001"))
+    bad = V.parse_dates(V.parse_records(t.vehicle_records)).where("date_error").select("oic_instance_id")
+    feeds = t.load_runs.where(V.is_feed_file(F.col("file_name")))
+    good = t.vehicle_records.join(bad, "oic_instance_id", "left_anti").join(feeds, "oic_instance_id", "left_semi").cache()
+    started = good.select("oic_instance_id").distinct().join(t.load_runs, "oic_instance_id").orderBy("started_at", "oic_instance_id")
+    first, second = [r.oic_instance_id for r in started.limit(2).collect()]
+    source, offsets = scratch_path(spark, "delivered"), scratch_path(spark, "offsets")
+    state = VL.VehicleState(spark, scratch_path(spark, "state"))
+    state.initialise(t.vehicle_master, t.vehicle_feed)
+    runs = good.where(F.col("oic_instance_id") == first), good.where(F.col("oic_instance_id") == second)
+
+    def deliver(rows):
+        rows.coalesce(1).write.mode("append").parquet(source)
+        start_vehicle_arrivals(spark, source, state, offsets).awaitTermination()
+
+    deliver(runs[0].where("record_id % 2 = 0"))
+    deliver(runs[0].where("record_id % 2 = 1"))
+    assert load_arrived_runs(state, t.org_lookups, t.load_runs, quiet=1) is None  # the last delivery still brought records
+    load_arrived_runs(state, t.org_lookups, t.load_runs)
+    deliver(runs[1])
+    raw = store.read_appended(spark, state.path("vehicle_raw"), schemas.VEHICLE_RECORDS)
+    VL.run_vehicle_load(state, raw, t.org_lookups, t.load_runs, second, stop_after="master")
+    for _ in range(2):
+        load_arrived_runs(state, t.org_lookups, t.load_runs)
+    assert state.loaded_runs() == {first, second} and not state.unfinished()
+
+    once = VL.VehicleState(spark, scratch_path(spark, "state"))
+    once.initialise(t.vehicle_master, t.vehicle_feed)
+    whole = VL.run_vehicle_load(once, good, t.org_lookups, t.load_runs, [first, second])
+    assert same(state.read("vehicle_master", schemas.VEHICLE_MASTER), whole.master) and same(state.feed(), whole.feed)
+    added = runs[0].count() + runs[1].count()
+    assert added > 0 and whole.feed.count() == t.vehicle_feed.count() + added
+    assert whole.feed.where("created_by is not null").count() >= added
+
+
 def test_requeue_changes_only_its_rows(spark):
     ledger = Tables(spark, folder()).invoice_ledger
     ids = ledger.orderBy("invoice_id").limit(3).select("invoice_id")
