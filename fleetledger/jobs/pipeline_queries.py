@@ -59,6 +59,34 @@ def vehicle_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     return result.master
 
 
+def vehicle_master_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """The vehicle master after every delivered run is loaded in order, but for refused ones; written as a table and read back."""
+    from fleetledger.plans.vehicle_load import rebuild_master
+    from fleetledger.session import scratch_path
+    from fleetledger.sources import store
+    t = Tables(spark, folder)
+    master = rebuild_master(t.vehicle_master, t.vehicle_records, t.load_runs)
+    return spark.read.schema(master.schema).parquet(store.write_snapshot(master, scratch_path(spark, "vehicle_master")))
+
+
+VEHICLE_MASTER_REBUILD_SQL = """WITH r AS (
+  SELECT oic_instance_id AS run, dense_rank() OVER (ORDER BY started_at, oic_instance_id) AS turn,
+    NULLIF(trim(substr(vehicle_record, 1, 2)), '') AS country, NULLIF(trim(substr(vehicle_record, 13, 10)), '') AS license,
+    NULLIF(trim(substr(vehicle_record, 23, 18)), '') AS vin, NULLIF(trim(substr(vehicle_record, 113, 1)), '') AS status_code,
+    [NULLIF(trim(substr(vehicle_record, 92, 8)), ''), NULLIF(trim(substr(vehicle_record, 115, 8)), '')] AS dates
+  FROM vehicle_records JOIN load_runs USING (oic_instance_id)),
+refused AS (SELECT DISTINCT run FROM (SELECT run, unnest(dates) AS d FROM r)
+  WHERE d <> '00000000' AND (NOT regexp_full_match(d, '[0-9]{8}') OR try_strptime(d, '%Y%m%d') IS NULL)),
+loaded AS (SELECT * FROM r WHERE run NOT IN (SELECT run FROM refused)),
+latest AS (SELECT vin, country, max(turn) AS turn FROM loaded WHERE vin IS NOT NULL AND country IS NOT NULL GROUP BY vin, country)
+SELECT vin, country, license, status_code, run AS oracle_instance_id FROM loaded l
+WHERE vin IS NULL OR country IS NULL OR turn = (SELECT turn FROM latest x WHERE x.vin = l.vin AND x.country = l.country)
+UNION ALL
+SELECT vin, country, license, status_code, oracle_instance_id FROM vehicle_master m
+WHERE NOT (record_status IS NOT DISTINCT FROM 'X' AND EXISTS (SELECT 1 FROM loaded))
+  AND NOT EXISTS (SELECT 1 FROM latest x WHERE x.vin = m.vin AND x.country = m.country)"""
+
+
 def table_stream_path(folder: str, name: str) -> str:
     """Path pattern a file stream reads a table's arriving files from."""
     import os
@@ -103,23 +131,34 @@ def streaming_vehicle_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RESUME_PAGE_SIZE = 5
+PAGE_SIZE = 50
 
 
-def invoice_extract_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """The busiest run extracted in pages, stopped after the first page and resumed to the end."""
+def _extract_pages(spark: SparkSession, folder: str, profile: str, page_size: int, *stops: int | None) -> DataFrame:
+    """Extract the busiest run in pages, with a call for each of ``stops`` (the pages after which it ends)."""
     from fleetledger.plans.replay import run_extract_paged
     from fleetledger.session import ensure_checkpointing, scratch_path
     from fleetledger.sources import store
     ensure_checkpointing(spark, local_default=True)
     t = Tables(spark, folder)
     region, run = params.invoice_region_run(t.invoice_headers)
+    headers = t.scoped("invoice_headers", region=region, oic_instance_id=run if profile == S.PROFILE_REPROCESS else None)
     base = scratch_path(spark, "ledger_paged")
     store.write_snapshot(t.invoice_ledger, f"{base}/ledger", version="initial")
-    ts = F.lit(params.RUN_TS)
-    run_extract_paged(spark, f"{base}/ledger", t.invoice_headers, t.invoice_lines, region, run, ts,
-                      RESUME_PAGE_SIZE, f"{base}/work", max_pages=1)
-    return run_extract_paged(spark, f"{base}/ledger", t.invoice_headers, t.invoice_lines, region, run, ts,
-                             RESUME_PAGE_SIZE, f"{base}/work")
+    for stop in stops:
+        ledger = run_extract_paged(spark, f"{base}/ledger", headers, t.invoice_lines, region, run, F.lit(params.RUN_TS),
+                                   page_size, f"{base}/work", stop, profile)
+    return ledger
+
+
+def invoice_extract_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest run extracted in pages, stopped after the first page and resumed to the end."""
+    return _extract_pages(spark, folder, S.PROFILE_REPROCESS, RESUME_PAGE_SIZE, 1, None)
+
+
+def invoice_extract_page_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after the busiest run is extracted page by page under the earlier profile."""
+    return _extract_pages(spark, folder, S.PROFILE_OPEN_ONLY, PAGE_SIZE, None)
 
 
 def invoice_multi_run_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -268,11 +268,11 @@ def vehicle_fleet_periods(spark: SparkSession, folder: str) -> DataFrame:
     return fleet_periods(Tables(spark, folder).vehicle_feed)
 
 
-VEHICLE_FLEET_PERIODS_SQL = """WITH e AS (SELECT DISTINCT vs_value, creation_date AS at, action = 'D' AS gone FROM vehicle_feed
+VEHICLE_FLEET_PERIODS_SQL = """WITH e AS (SELECT DISTINCT vs_value, creation_date AS moment, action = 'D' AS gone FROM vehicle_feed
   WHERE action IN ('I', 'D') AND vs_value <> '' AND NOT starts_with(vs_value, '-')),
-s AS (SELECT *, lag(gone, 1, true) OVER (PARTITION BY vs_value ORDER BY at, gone) AS was_gone FROM e),
-c AS (SELECT vs_value, gone, at, lead(at) OVER (PARTITION BY vs_value ORDER BY at, gone) AS next_at FROM s WHERE gone <> was_gone)
-SELECT vs_value, at AS started, next_at AS ended FROM c WHERE NOT gone"""
+s AS (SELECT *, lag(gone, 1, true) OVER (PARTITION BY vs_value ORDER BY moment, gone) AS was_gone FROM e),
+c AS (SELECT vs_value, gone, moment, lead(moment) OVER (PARTITION BY vs_value ORDER BY moment, gone) AS next_moment FROM s WHERE gone <> was_gone)
+SELECT vs_value, moment AS started, next_moment AS ended FROM c WHERE NOT gone"""
 
 
 def vehicle_action_counts(spark: SparkSession, folder: str) -> DataFrame:

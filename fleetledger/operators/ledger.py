@@ -121,12 +121,13 @@ def registration_rejects(scoped_headers: DataFrame, ledger: DataFrame, lines: Da
     return describe_rejects(unfit, lines)
 
 
-def assign_record_ids(new_rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Number new ledger rows in invoice id order, from the ledger's greatest record id on.
+def assign_record_ids(new_rows: DataFrame, ledger: DataFrame, highest: int | None = None) -> DataFrame:
+    """Number new ledger rows in invoice id order, from ``highest`` or the ledger's greatest record id on.
 
     The rows are numbered within ranges of ids, so no task holds them all.
     """
-    highest = ledger.agg(F.max("record_id")).first()[0] or 0
+    if highest is None:
+        highest = ledger.agg(F.max("record_id")).first()[0] or 0
     numbered = running_total(new_rows.drop("record_id").withColumn("__one", F.lit(1)), [], "invoice_id", "__one", "record_id")
     return numbered.withColumn("record_id", F.col("record_id") + F.lit(highest)).drop("__one")
 

@@ -147,12 +147,13 @@ def _settled(rows: DataFrame, profile: str) -> DataFrame:
 
 def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region: str | None, run: str | None,
                 run_ts: Column, profile: str = S.PROFILE_REPROCESS,
-                pieces: int | None = None, scope: DataFrame | None = None) -> ExtractResult:
+                pieces: int | None = None, scope: DataFrame | None = None, top_record_id: int | None = None) -> ExtractResult:
     """Run the extract for one region and run, or for explicit steps.
 
     ``scope`` (columns ``invoice_id``, ``region``, ``run``) processes each listed
     invoice under its own region and run in the same plan; invoices are
     independent within a run, so many runs' invoices can be stepped at once.
+    New ledger rows are numbered from ``top_record_id`` on, or from the greatest number in ``ledger``.
     """
     run_ts = run_ts.cast("timestamp_ntz")
     ensure_checkpointing(headers.sparkSession, local_default=True)
@@ -170,7 +171,7 @@ def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region:
     # 2. ledger rows of the selected invoices: existing rows plus registrations
     existing = ledger.join(sel.select("invoice_id"), "invoice_id", "left_semi")
     fresh = L.assign_record_ids(L.registration_rows(
-        sel.where("registers"), ledger, F.coalesce(F.col("x_run"), F.col("oic_instance_id")), run_ts), ledger)
+        sel.where("registers"), ledger, F.coalesce(F.col("x_run"), F.col("oic_instance_id")), run_ts), ledger, top_record_id)
     base = existing.select(*ledger_cols).unionByName(fresh.select(*ledger_cols))
 
     # 3. and 4. gates, and the lines of each header row's own run

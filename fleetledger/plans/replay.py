@@ -52,39 +52,52 @@ def _run_tag(region: str, run: str) -> str:
     return f"{quote(region, safe='')}~{quote(run, safe='')}"
 
 
+def _page_ranges(headers: DataFrame, ledger: DataFrame, region: str, run: str, page_size: int, profile: str) -> DataFrame:
+    """Ranges of invoice ids that hold ``page_size`` pending invoices each: (page, low, high)."""
+    ids = S.pending(headers, ledger, region, run, profile).select("invoice_id").distinct().withColumn("__w", F.lit(1))
+    ranked = running_total(ids, [], "invoice_id", "__w", "pos")
+    return (ranked.groupBy(F.ceil(F.col("pos") / F.lit(page_size)).cast("int").alias("page"))
+            .agg(F.min("invoice_id").alias("low"), F.max("invoice_id").alias("high")))
+
+
 def run_extract_paged(spark, ledger_base: str, headers: DataFrame, lines: DataFrame, region: str, run: str,
                       run_ts: Column, page_size: int, work_base: str, max_pages: int | None = None,
                       profile: str = S.PROFILE_REPROCESS) -> DataFrame:
-    """Extract one run page by page, committing a ledger snapshot per page.
+    """Extract one run page by page; returns the ledger that this leaves.
 
-    The run's pending invoices and their pages are fixed once, in a committed
-    table under ``work_base``; a page whose snapshot exists is skipped, so
-    calling again after a stop finishes the run with the ledger an
-    uninterrupted call gives.  ``max_pages`` stops after that many new pages.
+    The run's pending invoices are cut into ranges of ids once, in a committed table under
+    ``work_base``.  A page reads the headers, lines and ledger rows of its own range, and appends the
+    ledger rows that it changes there.  A committed page is skipped, so calling again after a stop
+    finishes the run with the ledger that an uninterrupted call gives.  With the last page, the ledger at
+    ``ledger_base`` gets its next version.  ``max_pages`` stops after that many new pages.
     """
-    pages_base = f"{work_base.rstrip('/')}/pages"
-    pages_path = store.version_path(spark, pages_base, _run_tag(region, run))
-    if pages_path is None:
-        ledger = store.read_snapshot(spark, ledger_base, schemas.INVOICE_LEDGER)
-        ids = S.pending(headers, ledger, region, run, profile).select("invoice_id").distinct() \
-            .withColumn("__w", F.lit(1))
-        ranked = running_total(ids.withColumn("__k", F.struct("invoice_id")), [], "__k", "__w", "pos")
-        pages = ranked.select("invoice_id", F.lit(region).alias("region"), F.lit(run).alias("run"),
-                              F.ceil(F.col("pos") / F.lit(page_size)).cast("int").alias("page"))
-        pages_path = store.write_snapshot(pages, pages_base, version=_run_tag(region, run))
-    pages = spark.read.parquet(pages_path)
-    n_pages = pages.agg(F.max("page")).collect()[0][0] or 0
-    done = 0
-    for p in range(1, n_pages + 1):
-        tag = f"{_run_tag(region, run)}~page{p:06d}"
-        if store.has_version(spark, ledger_base, tag):
+    tag = _run_tag(region, run)
+    base, pages_base = work_base.rstrip("/"), f"{work_base.rstrip('/')}/pages"
+    if store.has_version(spark, ledger_base, tag):
+        return store.read_snapshot(spark, ledger_base, schemas.INVOICE_LEDGER)
+    ledger = store.read_snapshot(spark, ledger_base, schemas.INVOICE_LEDGER)
+    if not store.has_version(spark, pages_base, tag):
+        store.write_snapshot(_page_ranges(headers, ledger, region, run, page_size, profile), pages_base, version=tag)
+    # Three numbers for each page that this loop goes through.
+    pages = spark.read.parquet(store.version_path(spark, pages_base, tag)).orderBy("page").collect()
+    changed_base, done = f"{base}/{tag}", 0
+    top = ledger.agg(F.max("record_id")).first()[0] or 0
+
+    def merged() -> DataFrame:
+        changed = store.read_appended(spark, changed_base, schemas.INVOICE_LEDGER)
+        return ledger.join(changed.select("invoice_id"), "invoice_id", "left_anti").select(*changed.columns).unionByName(changed)
+
+    for page in pages:
+        label = f"page{page.page:06d}"
+        if store.has_version(spark, changed_base, label, prefix="a"):
             continue
-        if max_pages is not None and done >= max_pages:
-            break
-        ledger = store.read_snapshot(spark, ledger_base, schemas.INVOICE_LEDGER)
-        scope = pages.where(F.col("page") == p).select("invoice_id", "region", "run")
-        nxt = run_extract(headers, lines, ledger, None, None, run_ts, profile, scope=scope).ledger
-        store.write_snapshot(nxt, ledger_base, version=tag)
+        if done == max_pages:
+            return merged()
+        own = F.col("invoice_id").between(page.low, page.high)
+        newest = store.read_appended(spark, changed_base, schemas.INVOICE_LEDGER).agg(F.max("record_id")).first()[0] or 0
+        result = run_extract(headers.where(own), lines.where(own), ledger.where(own), region, run, run_ts, profile,
+                             top_record_id=max(top, newest))
+        store.append(result.updated, changed_base, version=label)
         done += 1
+    store.write_snapshot(merged(), ledger_base, version=tag)
     return store.read_snapshot(spark, ledger_base, schemas.INVOICE_LEDGER)
-

@@ -146,6 +146,23 @@ def replace_in_order(master: DataFrame, incoming: DataFrame, order: DataFrame) -
     return V.replace_by_key(master, kept_in)
 
 
+def rebuild_master(master: DataFrame, raw: DataFrame, load_runs: DataFrame) -> DataFrame:
+    """The master (vin, country, license, status_code, oracle_instance_id) after loading all delivered runs, in one pass.
+
+    Runs count in order of their start.  A run with an impossible date is refused as a whole, and records
+    of unknown runs are left out.  How the records of a run are spread over files makes no difference.
+    """
+    order = load_runs.select(F.col("oic_instance_id").alias("oracle_instance_id"), F.struct("started_at", "oic_instance_id").alias("run_rank"))
+    parsed = V.parse_dates(V.parse_records(raw)).withColumnRenamed("oic_instance_id", "oracle_instance_id")
+    parsed = parsed.join(order.select("oracle_instance_id"), "oracle_instance_id", "left_semi")
+    refused = parsed.where("date_error").select("oracle_instance_id").distinct()
+    columns = ["vin", "country", "license", "status_code", "oracle_instance_id"]
+    incoming = parsed.join(refused, "oracle_instance_id", "left_anti").select(*columns)
+    if incoming.isEmpty():
+        return master.select(*columns)  # no load, so rows marked X stay too
+    return replace_in_order(master, incoming, order).select(*columns)
+
+
 def run_vehicle_load(state: VehicleState, raw: DataFrame, lookups: DataFrame, load_runs: DataFrame,
                      run: str | list[str], run_ts: Column | None = None,
                      stop_after: str | None = None) -> LoadResult:

@@ -50,18 +50,11 @@ def test_extract_is_repeatable(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_resume_equals_uninterrupted(spark):
-    from fleetledger.plans.replay import run_extract_paged
-    from fleetledger.session import scratch_path
-    from fleetledger.sources import store
-    t = Tables(spark, folder())
-    region, run = params.invoice_region_run(t.invoice_headers)
-    base = scratch_path(spark, "paged-once")
-    store.write_snapshot(t.invoice_ledger, f"{base}/ledger", version="initial")
-    once = run_extract_paged(spark, f"{base}/ledger", t.invoice_headers, t.invoice_lines, region, run,
-                             F.lit(params.RUN_TS), PQ.RESUME_PAGE_SIZE, f"{base}/work")
-    resumed = PQ.invoice_extract_resume(spark, folder())
-    assert once.exceptAll(resumed).count() == 0 and resumed.exceptAll(once).count() == 0
+@pytest.mark.parametrize("profile", [S.PROFILE_REPROCESS, S.PROFILE_OPEN_ONLY])
+def test_pages_leave_the_ledger_of_one_run(spark, profile):
+    whole = PQ._extract(spark, folder("sf0.001"), profile).ledger
+    paged = PQ._extract_pages(spark, folder("sf0.001"), profile, 8, 1, None)  # stopped after a page, then resumed
+    assert paged.exceptAll(whole).count() == 0 and whole.exceptAll(paged).count() == 0
 
 
 def test_multi_run_ledger_unique(spark):
