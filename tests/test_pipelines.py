@@ -52,9 +52,11 @@ def test_extract_is_repeatable(spark):
 
 @pytest.mark.parametrize("profile", [S.PROFILE_REPROCESS, S.PROFILE_OPEN_ONLY])
 def test_pages_leave_the_ledger_of_one_run(spark, profile):
-    whole = PQ._extract(spark, folder("sf0.001"), profile).ledger
-    paged = PQ._extract_pages(spark, folder("sf0.001"), profile, 8, 1, None)  # stopped after a page, then resumed
-    assert paged.exceptAll(whole).count() == 0 and whole.exceptAll(paged).count() == 0
+    small = folder("sf0.001")
+    result = PQ._extract(spark, small, profile)
+    half = -(-result.processed.count() // 2)
+    paged = PQ._extract_pages(spark, small, profile, half, 1, None)  # stopped after a page, then resumed
+    assert sorted(map(str, paged.collect())) == sorted(map(str, result.ledger.collect()))
 
 
 def test_multi_run_ledger_unique(spark):
