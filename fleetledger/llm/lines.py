@@ -5,21 +5,24 @@ space), or as they are if nothing is left of them then.  Equal lines are copies,
 however short; only blank lines always stay, as do null texts.
 
 Lines of ``MIN_WORDS`` words or more are also compared with lines like them.  In
-scripts without spaces every character counts as a word.  Each line gets ``BANDS``
-bands of ``ROWS`` MinHash values over its words; longer words have smaller values and win
-more often, as they make up more of the line.  Lines at similarity 0.8 share about 0.6 of
-the words' weight, and so a band with a chance of 0.99.  Candidates that differ in too
-many bits of a sketch of these values are dropped, the others verified by edit
-similarity: first over whole words, where at most half may differ, then over
-characters unless so few words differ that the answer is known.  Verified pairs are joined into connected groups, and of each group only
-the first occurrence in document order stays.
+scripts without spaces every character counts as a word.  Each line gets ``HASHES``
+MinHash values over its words, where longer words win more often, as they make up more
+of the line.  Every value starts a band of three.  Lines at similarity 0.8 share about
+0.6 of the words' weight, and so a band with a chance of 0.98 or more.
+
+Lines that share a band are verified by edit similarity: first over whole words, where at
+most half may differ, then over characters unless so few words differ that the answer is
+known.  This happens in two steps.  First each line is compared with one line of its band;
+then only lines that are not yet in the same group are compared with each other, so the
+many variants of one template don't form all their pairs.  Of each connected group only the
+first occurrence in document order stays.
 
 Everything runs on DataFrame functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,50 +30,49 @@ from pyspark.sql import functions as F
 from fleetledger.llm.tables import kept, linked_groups
 
 MIN_WORDS = 5
-BANDS, ROWS = 26, 3
-SKETCH_BITS = 64
-MAX_BITS = 26  # of the sketch; lines that share half of their words differ in 16 on average
+HASHES = 24
+BAND = (0, 1, 3)  # which values after its first make up a band; no two bands share more than one value
 # Thai, Lao, Burmese, Khmer, kana and Han characters; ranges are tested much faster than script names.
 UNSPACED = r"([\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}])"
 
 
-def normalised(line: Column) -> Column:
-    """The line as it is compared."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{Nd}", "0"), r"[^\p{L}\p{M}0]+", " "))
+def normalised(text: Column) -> Column:
+    """The text as its lines are compared; line ends stay."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), r"\p{Nd}", "0"), r"[^\p{L}\p{M}0\n]+", " ")
 
 
 def occurrences(df: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, at, line): every line that isn't blank, with its number in the text from 0."""
-    lines = df.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("at", "raw"))
-    line = F.coalesce(F.nullif(normalised(F.col("raw")), F.lit("")), F.regexp_replace("raw", r"(?U)\s+", ""))
-    return lines.select("key", "at", line.alias("line")).where("line <> ''")
+    """(key, at, line, id): every line that isn't blank, with its number in the text from 0 and a hash."""
+    line = lambda plain, raw: F.when(F.trim(plain) != "", F.trim(plain)).otherwise(F.regexp_replace(raw, r"(?U)\s+", ""))
+    lines = F.zip_with(F.split(normalised(F.col(text)), "\n"), F.split(text, "\n"), line)
+    return (df.select(F.col(key).alias("key"), F.posexplode(lines).alias("at", "line")).where("line <> ''")
+            .withColumn("id", F.xxhash64("line")))
 
 
 def words(line: Column) -> Column:
     """The line's words."""
-    return F.split(F.trim(F.regexp_replace(line, UNSPACED, " $1 ")), " +")
+    spaced = F.trim(F.regexp_replace(F.regexp_replace(line, UNSPACED, " $1 "), " +", " "))
+    return F.split(F.when(F.octet_length(line) == F.length(line), line).otherwise(spaced), " ")
 
 
-def signatures(lines: DataFrame) -> DataFrame:
-    """(id, size, sketch, bands) for each distinct line of enough words."""
-    long = lines.select("id", "line").distinct().withColumn("words", words(F.col("line"))).where(F.size("words") >= MIN_WORDS)
-    each = (long.select("id", "line", F.explode("words").alias("word"))
-            .select("id", "line", F.xxhash64("word").alias("h"), F.length("word").alias("weight")))
-    least = [F.min(F.expr(f"cast((hash(h, {k}) & 2147483647) div weight as int)")).alias(f"m{k}") for k in range(BANDS * ROWS)]
-    found = each.groupBy("id", "line").agg(*least)
-    sketch = reduce(Column.bitwiseOR, [F.shiftleft(F.col(f"m{k}").bitwiseAND(1).cast("long"), k) for k in range(SKETCH_BITS)])
-    bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + k}" for k in range(ROWS)]) for b in range(BANDS)])
-    return found.select("id", F.length("line").alias("size"), sketch.alias("sketch"), bands.alias("bands"))
+def banded(lines: DataFrame) -> DataFrame:
+    """(band, id): the bands of each distinct line of enough words."""
+    each = lines.select("id", F.explode(words(F.col("line"))).alias("word")).select(
+        "id", F.hash("word").bitwiseAND(0x7FFFFFFF).cast("long").alias("h"), F.least(F.lit(3), F.round(F.log2(F.length("word")))).cast("int").alias("weight"))
+    # Each odd factor puts the words in another order; a word of twice the length has half the value.
+    factors = random.Random(HASHES)
+    least = [F.min(F.expr(f"shiftright(h * {factors.getrandbits(31) | 1} & {0x7FFFFFFF}, weight)")).alias(f"m{k}") for k in range(HASHES)]
+    # Copies of a line add to its words, but not to its least values.
+    found = each.groupBy("id").agg(*least)
+    bands = [F.xxhash64(F.lit(k), *[f"m{(k + step) % HASHES}" for step in BAND]) for k in range(HASHES)]
+    return found.select("id", F.explode(F.array(*bands)).alias("band"))
 
 
-def candidates(signed: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of line ids that share a band and are close in length and sketch."""
-    banded = signed.select("id", "size", "sketch", F.explode("bands").alias("band"))
-    a, b = banded.alias("a"), banded.alias("b")
-    close = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= MAX_BITS
-    alike = F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9
-    return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id")) & alike & close)
-            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+def shared_bands(lines: DataFrame) -> DataFrame:
+    """(band, id, hub): the bands that several lines have, with the least of these lines."""
+    rows = banded(lines.where(F.size(words(F.col("line"))) >= MIN_WORDS)).repartition("band")
+    hubs = rows.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
+    return rows.join(hubs.select("band", "hub").hint("merge"), "band")
 
 
 def word_codes(line: Column) -> Column:
@@ -84,28 +86,44 @@ def edits(a: str, b: str, share: float) -> Column:
     return F.call_function("levenshtein", F.col(a), F.col(b), F.floor(share * F.greatest(F.length(a), F.length(b)) + 1e-9).cast("int"))
 
 
-def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
-    """(key, at): the lines to remove.  The first occurrence is the one with the least key, then the least line number."""
-    found = kept(occurrences(df, key, text).withColumn("id", F.xxhash64("line")), "lines")
-    places = found.select("key", "at", "id")
-    pairs = kept(candidates(kept(signatures(found), "signatures"), similarity), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # Of each wanted line, only the copies in one document are moved.
-    first = places.join(wanted, "id").groupBy("id").agg(F.min("key").alias("key"))
-    longest = F.array_max(F.transform(words(F.col("line")), F.length))
-    texts = kept(found.join(first, ["id", "key"]).select("id", "line").dropDuplicates(["id"]).select(
-        "id", "line", word_codes(F.col("line")).alias("codes"), F.length("line").alias("size"), longest.alias("longest")), "texts")
+def alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) of line ids whose lines have this edit similarity."""
     # Word codes are short: the lines themselves are moved only for pairs that share half of their words.
     codes, whole = texts.select("id", "codes", "size", "longest"), texts.select("id", "line")
+    near = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * similarity - 1e-9
     close = (pairs.join(codes.toDF("a", "v", "size_a", "longest_a"), "a").join(codes.toDF("b", "w", "size_b", "longest_b"), "b")
-             .withColumn("changed", edits("v", "w", 0.5)).where("changed >= 0"))
+             .where(near).withColumn("changed", edits("v", "w", 0.5)).where("changed >= 0"))
     # An edited word costs its length and a space at most, so few edited words settle a pair.
     few = F.col("changed") * (F.greatest("longest_a", "longest_b") + 1) <= (1 - similarity) * F.greatest("size_a", "size_b")
     close = kept(close.select("a", "b", few.alias("few")), "close")
     rest = close.where("not few").join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b").where(edits("x", "y", 1 - similarity) >= 0)
-    near = close.where("few").select("a", "b").union(rest.select("a", "b"))
-    groups = linked_groups(near).withColumnRenamed("node", "id")
-    grouped = places.join(groups, "id", "left").select("key", "at", F.coalesce("label", "id").alias("line"))
+    return close.where("few").select("a", "b").union(rest.select("a", "b"))
+
+
+def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
+    """(node, label): the group of every line that is like another one."""
+    shared = kept(shared_bands(lines), "shared")
+    wanted = lines.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    longest = F.array_max(F.transform(words(F.col("line")), F.length))
+    texts = kept(wanted.select("id", "line", word_codes(F.col("line")).alias("codes"), F.length("line").alias("size"), longest.alias("longest")), "texts")
+    first = kept(alike(shared.where("hub <> id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), texts, similarity), "near")
+    groups = linked_groups(first)
+    members = kept(shared.join(groups, shared["id"] == groups["node"], "left").select("band", "hub", "id", F.coalesce("label", "id").alias("label")), "members")
+    split = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
+    left = members.join(split, "band", "left_semi")
+    a, b = left.alias("a"), left.alias("b")
+    # Pairs with the hub have been compared already.
+    apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.label") != F.col("b.label")) & (F.col("a.id") != F.col("a.hub"))
+    second = alike(a.join(b, apart).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), texts, similarity)
+    return linked_groups(first.union(second))
+
+
+def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
+    """(key, at): the lines to remove.  The first occurrence is the one with the least key, then the least line number."""
+    lines = occurrences(df, key, text)
+    groups = similar_lines(lines.select("id", "line"), similarity)
+    grouped = lines.select("key", "at", "id").join(groups, F.col("id") == F.col("node"), "left").select("key", "at", F.coalesce("label", "id").alias("line"))
+    grouped = kept(grouped, "lines")
     stays = grouped.groupBy("line").agg(F.min(F.struct("key", "at")).alias("stays"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return grouped.join(stays, "line").where(F.struct("key", "at") != F.col("stays")).select(F.col("key").alias(key), "at")
 
