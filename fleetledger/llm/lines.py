@@ -81,6 +81,13 @@ def word_codes(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words(line), code), "")), "UTF-16BE")
 
 
+def word_marks(line: Column, half: int) -> Column:
+    """64 of 128 bits, one set by each word; an edited word changes two of them at most."""
+    places = F.filter(F.transform(words(line), lambda word: F.hash(word).bitwiseAND(127)), lambda place: F.shiftright(place, 6) == half)
+    bit = lambda place: F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63))
+    return F.aggregate(places, F.lit(0).cast("long"), lambda marks, place: marks.bitwiseOR(bit(place)))
+
+
 def edits(a: str, b: str, share: float) -> Column:
     """Characters to edit to turn one text into the other, or -1 if that is more than this share of the longer one."""
     return F.call_function("levenshtein", F.col(a), F.col(b), F.floor(share * F.greatest(F.length(a), F.length(b)) + 1e-9).cast("int"))
@@ -105,16 +112,20 @@ def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     shared = kept(shared_bands(lines), "shared")
     wanted = lines.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     longest = F.array_max(F.transform(words(F.col("line")), F.length))
-    texts = kept(wanted.select("id", "line", word_codes(F.col("line")).alias("codes"), F.length("line").alias("size"), longest.alias("longest")), "texts")
+    texts = kept(wanted.select("id", "line", word_codes(F.col("line")).alias("codes"), F.length("line").alias("size"), longest.alias("longest"),
+                               *[word_marks(F.col("line"), half).alias(f"marks{half}") for half in (0, 1)]), "texts")
     first = kept(alike(shared.where("hub <> id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), texts, similarity), "near")
     groups = linked_groups(first)
     members = kept(shared.join(groups, shared["id"] == groups["node"], "left").select("band", "hub", "id", F.coalesce("label", "id").alias("label")), "members")
     split = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
-    left = members.join(split, "band", "left_semi")
+    left = members.join(split, "band", "left_semi").join(texts.select("id", "size", F.length("codes").alias("words"), "marks0", "marks1"), "id")
     a, b = left.alias("a"), left.alias("b")
     # Pairs with the hub have been compared already.
     apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.label") != F.col("b.label")) & (F.col("a.id") != F.col("a.hub"))
-    second = alike(a.join(b, apart).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), texts, similarity)
+    # No more than half of the words may differ: most pairs end here, before they are moved.
+    marks = sum(F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in ("marks0", "marks1"))
+    near = (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9) & (marks <= F.greatest("a.words", "b.words"))
+    second = alike(a.join(b, apart & near).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), texts, similarity)
     return linked_groups(first.union(second))
 
 
