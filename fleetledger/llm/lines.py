@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.tables import kept, linked_groups
@@ -116,12 +116,15 @@ def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
                                *[word_marks(F.col("line"), half).alias(f"marks{half}") for half in (0, 1)]), "texts")
     first = kept(alike(shared.where("hub <> id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), texts, similarity), "near")
     groups = linked_groups(first)
-    members = kept(shared.join(groups, shared["id"] == groups["node"], "left").select("band", "hub", "id", F.coalesce("label", "id").alias("label")), "members")
-    split = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
-    left = members.join(split, "band", "left_semi").join(texts.select("id", "size", F.length("codes").alias("words"), "marks0", "marks1"), "id")
+    about = texts.select("id", "size", F.length("codes").alias("words"), "marks0", "marks1")
+    members = (shared.join(about, "id").join(groups, F.col("id") == F.col("node"), "left")
+               .select("band", "hub", *about.columns, F.coalesce("label", "id").alias("label")))
+    band = Window.partitionBy("band")
+    left = members.withColumns({"low": F.min("label").over(band), "high": F.max("label").over(band)}).where("low < high").drop("low", "high")
     a, b = left.alias("a"), left.alias("b")
-    # Pairs with the hub have been compared already.
-    apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.label") != F.col("b.label")) & (F.col("a.id") != F.col("a.hub"))
+    # Pairs with the hub have been compared already; as the least line of its band it is never b.
+    apart = ((F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.label") != F.col("b.label"))
+             & (F.col("a.id") != F.col("a.hub")) & (F.col("b.id") != F.col("b.hub")))
     # No more than half of the words may differ: most pairs end here, before they are moved.
     marks = sum(F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in ("marks0", "marks1"))
     near = (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9) & (marks <= F.greatest("a.words", "b.words"))
