@@ -174,7 +174,7 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
 
     Returns for every row its key, ``n_words``, ``n_hit`` (words inside any
     occurrence of a window) and ``items`` (sorted ids, as text, of the items
-    with occurring windows).
+    with occurring windows; a null stands for all items without an id).
     """
     context = docs.sparkSession.sparkContext
     indexes = [context.broadcast(x) for x in build_indexes(docs, items, text, item, item_text)]
@@ -195,7 +195,7 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
                 inside = np.cumsum(hit)[:-1] > 0
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[part.rows], pa.array(np.diff(found.first), pa.int64()),
-                    pa.array(sums(inside, found.first).astype(np.int64)), pa.array([sorted(x) for x in named], pa.list_(pa.string()))],
+                    pa.array(sums(inside, found.first).astype(np.int64)), pa.array([sorted(x, key=lambda name: (name is not None, name)) for x in named], pa.list_(pa.string()))],
                     names=[key, "n_words", "n_hit", "items"])
 
     kind = docs.schema[key].dataType.simpleString()

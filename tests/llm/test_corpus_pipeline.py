@@ -39,3 +39,11 @@ def test_mix_with_equal_and_missing_ids(stage):
     # One source: its target is its size, so every row is taken once.
     rows = [(1, text(1), "a")] * 3 + [(None, text(2), "a"), (None, text(3), "a")]
     assert stage(corpus_pipeline.mix_to_weights, rows) == Counter((r[0], r[1]) for r in rows)
+
+
+def test_extra_columns_keep_their_values(spark):
+    # Made-up columns named like those that the stages work with.
+    rows = [(k, text(k), "aa", "a", "mine", "own", k) for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, score string, _lang string, col long")
+    for step in (corpus_pipeline.keep_known_languages, corpus_pipeline.mix_to_weights):
+        assert sorted(map(tuple, step(spark, docs, "").collect())) == rows

@@ -71,6 +71,14 @@ def test_fingerprints_add_up(spark):
     assert row[0] == row[1] != row[2] == row[3]
 
 
+def test_likeness_of_texts_without_marks(spark):
+    # Made-up texts of 60 words without any punctuation: two thirds of each are in its edited copy.
+    rng = random.Random(8)
+    texts = [(k, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(60))) for k in range(50)]
+    found = fingerprints.compare_edits(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert all(r.near_edited > max(0.3, r.near_next) for r in found)
+
+
 def test_languages(docs, rows, none):
     found = by_id(language.identify(docs, language.learn(docs.where("doc_id % 3 > 0"))))
     for k, text, lang, *_ in rows:
@@ -224,7 +232,7 @@ def test_likelihoods(docs, rows, none):
 def test_benchmark_passages(spark, docs, rows, monkeypatch, block):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
     cut = re.sub(r"\s+", " ", rows[3][1])[:200]
-    items = [(1, "Before " + cut.upper().replace("Ñ", "ñ")), (2, "one"), (3, None), (4, "!?"), (2, rows[5][1]), (5, "two gaps")]
+    items = [(1, "Before " + cut.upper().replace("Ñ", "ñ")), (2, "one"), (3, None), (4, "!?"), (2, rows[5][1]), (5, "two gaps"), (None, "two gaps")]
     found = by_id(decontamination.find_passages(docs, spark.createDataFrame(items, "item_id long, text string")))
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     for k, text, *_ in rows:
@@ -236,8 +244,8 @@ def test_benchmark_passages(spark, docs, rows, monkeypatch, block):
                 for j in range(len(words) - size + 1):
                     if words[j:j + size] == other[i:i + size]:
                         hit |= set(range(j, j + size))
-                        named.add(str(item))
-        assert (found[k].n_words, found[k].n_hit, found[k]["items"]) == (len(words), len(hit), sorted(named))
+                        named.add("" if item is None else str(item))
+        assert (found[k].n_words, found[k].n_hit, [i or "" for i in found[k]["items"]]) == (len(words), len(hit), sorted(named))
 
 
 def test_quality_tells_repeats_from_prose(spark, docs, rows, none):
