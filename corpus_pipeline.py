@@ -39,9 +39,9 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters or in none of the languages that the labelled documents teach."""
-    found = language.identify(docs.withColumnRenamed("lang", "_lang"), language.learn(docs))
-    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return found.where(known).withColumnRenamed("_lang", "lang").select(*docs.columns)
+    # The documents travel in one column, so that theirs can't clash with the results.
+    found = language.identify(docs.select("text", F.struct("*").alias("doc")), language.learn(docs))
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -66,7 +66,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     # Shuffled by id or else by text, so that the mix doesn't depend on how the rows are stored.
     named = rows.withColumn("_name", F.coalesce(F.col("doc_id"), F.xxhash64("text")))
     taken = mixing.mix_sources(named, "_row", shuffle_by="_name").where("repeats > 0")
-    return rows.join(taken.select("_row", F.explode(F.sequence(F.lit(1), "repeats"))), "_row").select(*docs.columns)
+    copies = taken.select("_row", F.explode(F.sequence(F.lit(1), "repeats")).alias("_copy"))
+    return rows.join(copies, "_row").select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
