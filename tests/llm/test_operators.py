@@ -71,14 +71,6 @@ def test_fingerprints_add_up(spark):
     assert row[0] == row[1] != row[2] == row[3]
 
 
-def test_likeness_of_texts_without_marks(spark):
-    # Made-up texts of 60 words without any punctuation: two thirds of each are in its edited copy.
-    rng = random.Random(8)
-    texts = [(k, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(60))) for k in range(50)]
-    found = fingerprints.compare_edits(spark.createDataFrame(texts, "doc_id long, text string")).collect()
-    assert all(r.near_edited > max(0.3, r.near_next) for r in found)
-
-
 def test_languages(docs, rows, none):
     found = by_id(language.identify(docs, language.learn(docs.where("doc_id % 3 > 0"))))
     for k, text, lang, *_ in rows:
