@@ -30,6 +30,15 @@ def invoice_extract_open_only(spark: SparkSession, folder: str) -> DataFrame:
     return _extract(spark, folder, S.PROFILE_OPEN_ONLY).ledger
 
 
+def backlog_reprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every queued invoice after the busiest backlog run is extracted again."""
+    from fleetledger.plans.backlog import reprocess_backlog
+    t = Tables(spark, folder)
+    run = params.backlog_run(t.invoice_backlog)
+    return reprocess_backlog(t.scoped("invoice_backlog", oic_instance_id=run), t.invoice_headers, t.invoice_lines, t.invoice_ledger,
+                             run, F.lit(params.RUN_TS)).report
+
+
 def _vehicle_state(spark: SparkSession, folder: str):
     from fleetledger.plans.vehicle_load import VehicleState
     from fleetledger.session import ensure_checkpointing, scratch_path
