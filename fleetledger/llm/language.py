@@ -7,6 +7,9 @@ names every language that contains it.  A text's language is the one that
 contains most of its trigrams, after taking off the share that the filter's
 false positives would give.
 
+In scripts of thousands of letters, where a letter stands for a syllable or a word, a
+single letter tells as much as a trigram elsewhere, and is counted in its place.
+
 Texts that are null or have no letter get ``und`` and score 0.  A trigram enters
 a language's filter from a fixed rate upward, which bounds the filter's size
 however large the training texts are.
@@ -29,6 +32,7 @@ from fleetledger.llm.textarrays import mix
 
 UNDETERMINED = "und"
 SLICE_CHARS = 1 << 20
+LARGE_SCRIPTS = 0x2E80  # from here on lie the Chinese, Japanese, Korean and Yi scripts
 
 
 class Filters(NamedTuple):
@@ -57,7 +61,8 @@ def _trigrams(texts: list[str | None]) -> Iterator[tuple[slice, np.ndarray, np.n
         codes = _folded()[np.frombuffer(("\n" + "\n".join(part) + "\n").encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
         codes = codes.astype(np.int64)
         middle = np.flatnonzero(codes[1:-1] != 32) + 1
-        grams = codes[middle - 1] << 42 | codes[middle] << 21 | codes[middle + 1]
+        around = np.where(codes[middle] < LARGE_SCRIPTS, codes[middle - 1] << 42 | codes[middle + 1], 0)
+        grams = around | codes[middle] << 21
         ends = np.cumsum([len(t) + 1 for t in part])
         yield slice(row, end), grams, np.searchsorted(ends, middle - 1, side="right")
         row = end

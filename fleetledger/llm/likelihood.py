@@ -3,9 +3,9 @@
 A word can be cut into pieces of an existing vocabulary in many ways.  The
 probability of the word is the sum over all of them, each the product of its
 pieces' probabilities; a forward recursion in log space adds them up without
-listing them.  Piece probabilities start from the vocabulary's own scores, settle on
-about ``START_ROWS`` texts, and are then estimated from the expected counts over all
-training texts.
+listing them.  Piece probabilities start from the vocabulary's own scores and are
+re-estimated ``ROUNDS`` times from the expected counts over all training texts.  The texts
+are read once: each round goes through their distinct words, weighted by their counts.
 
 Words seen in training are pieces too: a discounted part of the probability goes
 to the counted words, and the rest to the lattice, which spells out any other word.
@@ -18,6 +18,8 @@ read; the counts of all others are joined.  Words are told apart by 64-bit hashe
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.tables import kept
-from fleetledger.llm.textarrays import Slice, Words, _byte_values, mix, per_text, slices, sums, words
+from fleetledger.llm.textarrays import SLICE_BYTES, Slice, Words, _byte_values, mix, per_text, slices, sums, words
 
 FREQUENT = 1e-6
-START_ROWS, START_ROUNDS = 400, 6
+ROUNDS = 4
+LONG = 256  # bytes from which a word is handled on its own
+GATHERED = 1 << 16  # words taken together in an estimation round
 END = 0  # stands for the end of a text among word hashes
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.uint64(mix(np.array([77], dtype=np.uint64))[0])
@@ -78,6 +82,17 @@ def _hash(piece: bytes) -> int:
     return int(mix(np.array([(total + len(piece)) % (1 << 64)], dtype=np.uint64))[0])
 
 
+def piece_numbers(pieces: Pieces, hashes: np.ndarray, length: int) -> np.ndarray:
+    """The piece with each hash of ``length`` bytes, or one past the last."""
+    hashes = mix(hashes + np.uint64(length))
+    place = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    out = np.full(len(hashes), pieces.end + 1, np.int32)
+    for keys, numbers in zip(pieces.keys, pieces.numbers, strict=True):
+        hit = keys[place] == hashes
+        out[hit] = numbers[place[hit]]
+    return out
+
+
 class Lattice:
     """All cuts of distinct words into pieces, built position by position for all words at once."""
 
@@ -99,16 +114,7 @@ class Lattice:
             value = values[self.offsets[:count] + position]
             # hash(x + c) = hash(x) + c * base ^ length, kept for each open start
             running = [value] + [h[:count] + value * np.uint64(pow(_BASE, k, 1 << 64)) for k, h in enumerate(running[:pieces.longest - 1], 1)]
-            self.arcs.append([self._numbers(h, k) for k, h in enumerate(running, 1)])
-
-    def _numbers(self, hashes: np.ndarray, length: int) -> np.ndarray:
-        hashes = mix(hashes + np.uint64(length))
-        place = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-        out = np.full(len(hashes), self.pieces.end + 1, np.int32)
-        for keys, numbers in zip(self.pieces.keys, self.pieces.numbers, strict=True):
-            hit = keys[place] == hashes
-            out[hit] = numbers[place[hit]]
-        return out
+            self.arcs.append([piece_numbers(pieces, h, k) for k, h in enumerate(running, 1)])
 
     def forward(self) -> list[np.ndarray]:
         """Log probability of each word's first bytes, by their number."""
@@ -150,6 +156,60 @@ def _log_sum(terms: np.ndarray) -> np.ndarray:
     return top + np.log(np.exp(terms - np.where(np.isfinite(top), top, 0)).sum(axis=0)) if len(terms) > 1 else terms[0]
 
 
+class LongWord:
+    """All cuts of one long word into pieces: only the pieces that occur in it are kept, so its cost grows with its length."""
+
+    def __init__(self, pieces: Pieces, word: np.ndarray):
+        values = np.concatenate([[_SPACE], _byte_values()[word]])
+        self.pieces, self.size, found = pieces, len(values), []
+        hashes = np.zeros(len(values), np.uint64)  # of the bytes from each position on, by length
+        for length in range(1, min(pieces.longest, len(values)) + 1):
+            hashes = hashes[:len(values) - length + 1] + values[length - 1:] * np.uint64(pow(_BASE, length - 1, 1 << 64))
+            numbers = piece_numbers(pieces, hashes, length)
+            start = np.flatnonzero(numbers <= pieces.end)
+            found.append((start, start + length, numbers[start]))
+        self.start, self.end, self.number = (np.concatenate(column) for column in zip(*found, strict=True))
+
+    def _sweep(self, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Log probability of all ways from position 0 to each position, along arcs from ``source`` to ``target``."""
+        order = np.argsort(target, kind="stable")
+        first = np.searchsorted(target[order], np.arange(self.size + 2)).tolist()
+        source, logs = source[order].tolist(), self.pieces.logs[self.number[order]].tolist()
+        reached = [0.0] + [-math.inf] * self.size
+        for position in range(1, self.size + 1):
+            terms = [reached[source[arc]] + logs[arc] for arc in range(first[position], first[position + 1])]
+            top = max(terms, default=-math.inf)
+            if top > -math.inf:
+                reached[position] = top + math.log(sum(math.exp(t - top) for t in terms))
+        return np.array(reached)
+
+    def total(self) -> float:
+        return self._sweep(self.start, self.end)[-1]
+
+    def expected(self, count: float) -> np.ndarray:
+        before, after = self._sweep(self.start, self.end), self._sweep(self.size - self.end, self.size - self.start)[::-1]
+        share = np.exp(before[self.start] + self.pieces.logs[self.number] + after[self.end] - before[-1])
+        return np.bincount(self.number, weights=count * share, minlength=self.pieces.end + 2)
+
+
+def spelled(pieces: Pieces, part: Slice, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Log probability of each word, over all its cuts."""
+    long, logs = end - start >= LONG, np.zeros(len(start))
+    lattice = Lattice(pieces, part, start[~long], end[~long])
+    logs[~long] = lattice.totals(lattice.forward())
+    logs[long] = [LongWord(pieces, part.data[a:b]).total() for a, b in zip(start[long], end[long], strict=True)]
+    return logs
+
+
+def expected_uses(pieces: Pieces, part: Slice, start: np.ndarray, end: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Expected uses of each piece in words that occur ``counts`` times."""
+    long = end - start >= LONG
+    uses = Lattice(pieces, part, start[~long], end[~long]).expected(counts[~long])
+    for a, b, n in zip(start[long], end[long], counts[long], strict=True):
+        uses += LongWord(pieces, part.data[a:b]).expected(n)
+    return uses
+
+
 class Model(NamedTuple):
     """What scoring needs: re-estimated pieces, frequent words with counts, all counts as a table, and totals."""
     pieces: Pieces
@@ -175,63 +235,80 @@ def _estimated(pieces: Pieces, uses: np.ndarray) -> Pieces:
     return pieces._replace(logs=np.append(np.log(expected / expected.sum()), -np.inf))
 
 
-def settled(df: DataFrame, pieces: Pieces, text: str) -> Pieces:
-    """Re-estimate the pieces a few times on a small part of the texts, chosen by their hashes."""
-    share = min(1.0, START_ROWS / max(1, df.count()))
-    sample = df.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < share * (1 << 30)).select(text)
-    shared = df.sparkSession.sparkContext.broadcast(pieces)
-
-    def settle(batches):
-        parts = [part for batch in batches for part in slices(batch.column(0))]
-        found, pieces = [words(part) for part in parts], shared.value
-        for _ in range(START_ROUNDS if parts else 0):
-            uses = np.zeros(pieces.end + 2)
-            uses[pieces.end] = sum(len(part.offsets) - 1 for part in parts)
-            for part, w in zip(parts, found, strict=True):
-                _, at, _, n = _distinct(w)
-                uses += Lattice(pieces, part, w.start[at], w.end[at]).expected(n)
-            pieces = _estimated(pieces, uses)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pieces.logs))), pa.array(pieces.logs)], names=["piece", "log"])
-
-    logs = sample.repartition(1).mapInArrow(settle, "piece long, log double").toPandas().sort_values("piece")["log"].to_numpy()
-    return pieces._replace(logs=logs) if len(logs) else pieces
-
-
-def learn(df: DataFrame, pieces: Pieces, text: str = "text") -> Model:
-    """Count words and expected pieces over all texts of ``df``."""
-    pieces = settled(df, pieces, text)
-    shared = df.sparkSession.sparkContext.broadcast(pieces)
-
+def word_counts(df: DataFrame, text: str) -> DataFrame:
+    """Distinct words of all texts in lower case, with their hashes: (hash, word, n).  The end of a text has no letters."""
     def count(batches):
         for batch in batches:
-            uses, seen, numbers = np.zeros(shared.value.end + 2), [np.array([END], np.uint64)], [np.array([batch.num_rows])]
-            uses[shared.value.end] = batch.num_rows
+            yield pa.RecordBatch.from_arrays([pa.array([END]), pa.array([""]), pa.array([batch.num_rows])], names=names)
             for part in slices(batch.column(0)):
                 found = words(part)
                 hashes, at, _, n = _distinct(found)
-                uses += Lattice(shared.value, part, found.start[at], found.end[at]).expected(n)
-                seen.append(hashes)
-                numbers.append(n)
-            hashes, which = np.unique(np.concatenate(seen), return_inverse=True)
-            n = np.bincount(which, weights=np.concatenate(numbers))
+                size = found.end[at] - found.start[at]
+                offsets = np.concatenate([[0], np.cumsum(size)])
+                letters = part.data[np.arange(offsets[-1]) + np.repeat(found.start[at] - offsets[:-1], size)]
+                letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters).astype(np.uint8)
+                text = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters)])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), text, pa.array(n)], names=names)
+
+    names = ["hash", "word", "n"]
+    return df.select(text).mapInArrow(count, "hash long, word string, n long").groupBy("hash", "word").agg(F.sum("n").alias("n"))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches put together to tables of ``GATHERED`` rows or more."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= GATHERED:
+            yield pa.Table.from_batches(waiting).combine_chunks()
+            waiting, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def estimate(counted: DataFrame, pieces: Pieces) -> Pieces:
+    """Re-estimate the pieces' probabilities ``ROUNDS`` times from all counted words.
+
+    A round returns one number for each piece of the vocabulary to the driver.
+    """
+    context = counted.sparkSession.sparkContext
+    tables = context.broadcast(pieces)
+    for _ in range(ROUNDS):
+        logs = context.broadcast(pieces.logs)
+
+        def expect(batches, logs=logs):
+            current = tables.value._replace(logs=logs.value)
+            uses = np.zeros(current.end + 2)
+            for table in _gathered(batches):
+                counts = table["n"].to_numpy()
+                for part in slices(table["word"].chunk(0), SLICE_BYTES // 4):
+                    start, end, n = part.offsets[:-1], part.offsets[1:], counts[part.rows]
+                    filled = end > start
+                    uses[current.end] += n[~filled].sum()
+                    uses += expected_uses(current, part, start[filled], end[filled], n[filled])
             some = np.flatnonzero(uses)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(n) + len(some)) < len(n)), pa.array(np.concatenate([hashes.view(np.int64), some])),
-                 pa.array(np.concatenate([n, uses[some]]))], names=["word", "key", "n"])
-
-    counted = kept(df.select(text).mapInArrow(count, "word boolean, key long, n double").groupBy("word", "key").agg(F.sum("n").alias("n")), "counts")
-    uses = counted.where("not word").toPandas()
-    expected = np.zeros(pieces.end + 2)
-    expected[uses["key"].to_numpy(dtype=np.int64)] = uses["n"]
-    totals = counted.where("word").agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct"),
-                                       F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(uses[some])], names=["piece", "uses"])
+
+        found = counted.select("word", "n").mapInArrow(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toPandas()
+        uses = np.zeros(pieces.end + 2)
+        uses[found["piece"].to_numpy(dtype=np.int64)] = found["uses"]
+        pieces = _estimated(pieces, uses)
+    return pieces
+
+
+def learn(df: DataFrame, pieces: Pieces, text: str = "text") -> Model:
+    """Count the words of all texts of ``df`` and estimate the pieces from them."""
+    counted = kept(word_counts(df, text), "counts")
+    totals = counted.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct"),
+                         F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     tokens = int(totals.tokens or 0)
-    counts = counted.where("word").select(F.col("key").alias("hash"), F.col("n").cast("long").alias("count"))
+    counts = counted.select("hash", F.col("n").alias("count"))
     frequent = counts.where(F.col("count") >= max(1.0, FREQUENT * tokens)).toPandas()
     hashes = frequent["hash"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(hashes)
     discount = max(0.1, min(0.9, totals.once / max(1, totals.once + 2 * totals.twice)))
-    return Model(_estimated(pieces, expected), hashes[order],
+    return Model(estimate(counted, pieces) if tokens else pieces, hashes[order],
                  frequent["count"].to_numpy(dtype=np.int64)[order], counts, tokens, totals.distinct, discount)
 
 
@@ -262,8 +339,7 @@ def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text")
             for part in slices(batch.column(1)):
                 found = words(part)
                 hashes, at, which, _ = _distinct(found)
-                lattice = Lattice(pieces, part, found.start[at], found.end[at])
-                logs = lattice.totals(lattice.forward())
+                logs = spelled(pieces, part, found.start[at], found.end[at])
                 n = count_of(hashes)
                 here = (n > 0)[which]
                 known = lambda values: sums(np.where(here, values[which], 0), found.first)

@@ -204,6 +204,33 @@ def test_lattice_adds_up_all_cuts():
     assert uses.sum() > 4 and np.isfinite(uses).all()
 
 
+def test_scripts_of_many_letters_are_known(spark):
+    """Made-up texts of 3,000 letters, few of them common, as in Chinese: unseen texts consist of known letters."""
+    draw = np.random.default_rng(1)
+    letters, rank = 0x4E00 + draw.permutation(3000), 1 / np.arange(1, 3001)
+    rows = [(k, "".join(map(chr, draw.choice(letters, 400, p=rank / rank.sum()))), "zh") for k in range(300)]
+    rows += [(k, " ".join("".join(draw.choice(list("abcdeilnorst"), 5)) for _ in range(60)), "xx") for k in range(300, 400)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify(texts.where("doc_id % 4 = 0"), language.learn(texts.where("doc_id % 4 > 0"))).collect()
+    assert all(r.lang_pred == r.lang for r in found) and min(r.score for r in found if r.lang == "zh") > 0.9
+
+
+def test_long_words_are_scored_like_short_ones(monkeypatch):
+    import pyarrow as pa
+    from fleetledger.llm.textarrays import slices, words
+
+    pieces = likelihood.load_pieces(tokenizer_file(PIECES))
+    part = next(slices(pa.array(["The encyclopædia", "a", "https://example.org/" + "abcXYZ09" * 20])))
+    found, n = words(part), np.array([1, 3, 2, 5])
+    monkeypatch.setattr(likelihood, "LONG", 10 ** 9)
+    logs, uses = likelihood.spelled(pieces, part, found.start, found.end), likelihood.expected_uses(pieces, part, found.start, found.end, n)
+    monkeypatch.setattr(likelihood, "LONG", 2)
+    assert likelihood.spelled(pieces, part, found.start, found.end) == pytest.approx(logs)
+    assert likelihood.expected_uses(pieces, part, found.start, found.end, n) == pytest.approx(uses)
+    million = next(slices(pa.array(["q7Rz" * 250_000])))  # made up to stand for an embedded image
+    assert np.isfinite(likelihood.spelled(pieces, million, np.array([0]), np.array([10 ** 6]))).all()
+
+
 def test_likelihoods(docs, rows, none):
     model = likelihood.learn(docs.where("doc_id % 5 > 0"), likelihood.load_pieces(tokenizer_file(PIECES)))
     found = by_id(likelihood.score(docs, model))
