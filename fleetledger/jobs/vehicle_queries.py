@@ -10,7 +10,9 @@ from fleetledger.jobs import params
 from fleetledger.jobs.params import FEED_LOAD_SQL, LOAD_RUN_SQL, MASTER_RUN_SQL
 from fleetledger.operators import batching as B
 from fleetledger.operators import vehicles as V
+from fleetledger.operators.history import delivery_history, fleet_differences
 from fleetledger.operators.periods import fleet_periods
+from fleetledger.operators.vin_repair import propose_vins
 from fleetledger.session import scratch_path
 from fleetledger.sources import store
 from fleetledger.sources.tables import Tables
@@ -275,6 +277,55 @@ c AS (SELECT vs_value, gone, moment, lead(moment) OVER (PARTITION BY vs_value OR
 SELECT vs_value, moment AS started, next_moment AS ended FROM c WHERE NOT gone"""
 
 
+def vehicle_delivery_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence and status of each vehicle from run to run, over all delivered runs."""
+    t = Tables(spark, folder)
+    return delivery_history(t.vehicle_records, t.load_runs)
+
+
+VEHICLE_DELIVERY_HISTORY_SQL = """WITH r AS (SELECT record_id, started_at, oic_instance_id AS run,
+    NULLIF(trim(substr(vehicle_record, 23, 18)), '') AS vin, NULLIF(trim(substr(vehicle_record, 1, 2)), '') AS country,
+    NULLIF(trim(substr(vehicle_record, 13, 10)), '') AS license, NULLIF(trim(substr(vehicle_record, 113, 1)), '') AS status_code
+  FROM vehicle_records JOIN load_runs USING (oic_instance_id)),
+t AS (SELECT *, row_number() OVER (PARTITION BY vin, country, run ORDER BY record_id DESC) AS place FROM r
+  WHERE vin IS NOT NULL AND country IS NOT NULL),
+o AS (SELECT *, row_number() OVER w AS turn, lag(license) OVER w AS license_before, lag(status_code) OVER w AS status_before
+  FROM (SELECT vin, country, run, started_at, license, status_code FROM t WHERE place = 1) WINDOW w AS (PARTITION BY vin, country ORDER BY started_at, run)),
+v AS (SELECT *, count(*) FILTER (WHERE turn = 1 OR license IS DISTINCT FROM license_before OR status_code IS DISTINCT FROM status_before)
+  OVER (PARTITION BY vin, country ORDER BY turn) AS version FROM o)
+SELECT vin, country, version, any_value(license) AS license, any_value(status_code) AS status_code, min(started_at) AS valid_from,
+  lead(min(started_at)) OVER (PARTITION BY vin, country ORDER BY version) AS valid_to, count(*) AS runs
+FROM v GROUP BY vin, country, version"""
+
+
+def fleet_status_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles that the master has in the fleet but the change feed doesn't, or the other way round."""
+    t = Tables(spark, folder)
+    return fleet_differences(t.vehicle_master, t.vehicle_feed)
+
+
+FLEET_STATUS_RECONCILIATION_SQL = """WITH m AS (SELECT concat(vin, '-', license) AS vs_value, status_code AS state, creation_date FROM vehicle_master
+  WHERE record_status IS DISTINCT FROM 'X'),
+e AS (SELECT 'master' AS side, * FROM m UNION ALL SELECT 'feed', vs_value, action, creation_date FROM vehicle_feed),
+l AS (SELECT * FROM e WHERE state IN ('I', 'D') AND vs_value <> '' AND NOT starts_with(vs_value, '-')
+  QUALIFY row_number() OVER (PARTITION BY side, vs_value ORDER BY creation_date DESC, state) = 1)
+SELECT vs_value, max(state) FILTER (WHERE side = 'master') AS master_status, max(state) FILTER (WHERE side = 'feed') AS feed_action
+FROM l GROUP BY vs_value HAVING count(*) FILTER (WHERE state = 'I') = 1"""
+
+
+def vin_repair_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """Fleet VINs closest to the malformed VIN of each invoice."""
+    t = Tables(spark, folder)
+    return propose_vins(t.invoice_headers, t.vehicle_master)
+
+
+VIN_REPAIR_PROPOSALS_SQL = """WITH b AS (SELECT DISTINCT invoice_id, vin, upper(regexp_replace(vin, '[^A-Za-z0-9]', '', 'g')) AS cleaned FROM invoice_headers
+  WHERE vin <> '' AND NOT regexp_full_match(vin, '[A-Za-z0-9 ]{17}')),
+f AS (SELECT DISTINCT vin AS fleet_vin FROM vehicle_master WHERE regexp_full_match(vin, '[A-Z0-9]{17}')),
+c AS (SELECT invoice_id, vin, fleet_vin, levenshtein(cleaned, fleet_vin) AS edits FROM b, f WHERE length(cleaned) BETWEEN 15 AND 19)
+SELECT * FROM c WHERE edits <= 2 QUALIFY edits = min(edits) OVER (PARTITION BY invoice_id, vin)"""
+
+
 def vehicle_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     feed = Tables(spark, folder).vehicle_feed
     return feed.groupBy("batch_id").agg(
