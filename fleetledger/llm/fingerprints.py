@@ -7,8 +7,9 @@ adding or subtracting its vector.
 
 A vector has two parts.  Eight exact numbers come from the whole paragraph and
 tell equal documents from others.  The other 64 are votes, one up or down from
-each of its longer phrases (the runs between punctuation marks); they stay close when
-paragraphs share most phrases, and their cosine is the likeness of two documents.
+each of its phrases; they stay close when paragraphs share most phrases, and their cosine is
+the likeness of two documents.  Phrases end at punctuation marks and after words with certain
+last letters, so an edit changes only the phrases around it, also in texts without marks.
 
 A null text counts as empty, and all empty texts share one fingerprint.  Equal
 texts have equal fingerprints, as have texts with the same paragraphs in
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from fleetledger.llm.tables import kept
 
 EXACT_BITS, VOTE_BITS = 32, 22
-MARKS = ".,;:!?\n"
-MIN_PHRASE = 12  # characters; shorter phrases are in most texts
+# Marks of Latin and East Asian scripts, or a space after one of some letters, which end about every third word.
+PHRASE_END = r"[.,;:!?\n。、，；：！？]+|(?<=[adgkmortuz]) "
 _EVERY = 1 | 1 << VOTE_BITS | 1 << 2 * VOTE_BITS
 
 
@@ -44,7 +45,7 @@ def fingerprint(text: Column) -> Column:
     low = F.lit((1 << EXACT_BITS) - 1)
     exact = F.aggregate(F.split(text, "\n"), zeros(8), lambda total, paragraph: _added(
         total, F.transform(numbers(8), lambda k: F.xxhash64(k, paragraph).bitwiseAND(low)), EXACT_BITS))
-    phrases = F.filter(F.split(F.translate(text, MARKS, MARKS[0] * len(MARKS)), r"\."), lambda p: F.length(p) >= MIN_PHRASE)
+    phrases = F.filter(F.split(text, PHRASE_END), lambda phrase: F.trim(phrase) != "")
     packed = F.aggregate(F.transform(phrases, lambda phrase: F.xxhash64(phrase)), zeros(VOTE_BITS), lambda total, h: F.zip_with(
         total, numbers(VOTE_BITS), lambda a, k: (a + F.call_function("shiftrightunsigned", h, k).bitwiseAND(F.lit(_EVERY))).bitwiseAND(F.lit((1 << 63) - 1))))
     return F.struct(exact.alias("exact"), packed.alias("packed"), F.size(phrases).cast("long").alias("phrases"))
@@ -112,9 +113,11 @@ def compare_edits(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     rows = with_following(df, key, text)
     third = F.floor(F.length(text) / 3).cast("int")
     edited = F.concat(F.substring(F.col(text), F.lit(1), F.length(text) - third), F.substring(F.col("next_text"), F.lit(1), third))
+    # Exploding an array of one keeps Spark from working the fingerprints out again for each use of their parts.
     prints = rows.select(key, F.length(text).cast("long").alias("n_chars"), text, edited.alias("_edited"), "next_text").select(
-        key, "n_chars", F.sha2("_edited", 256).alias("edited_sha256"), *[
-            fingerprint(F.col(c)).alias(n) for c, n in ((text, "_own"), ("_edited", "_copy"), ("next_text", "_next"))])
+        key, "n_chars", F.sha2("_edited", 256).alias("edited_sha256"), F.explode(F.array(F.struct(*[
+            fingerprint(F.col(c)).alias(n) for c, n in ((text, "_own"), ("_edited", "_copy"), ("next_text", "_next"))]))).alias("_prints")).select(
+        key, "n_chars", "edited_sha256", "_prints.*")
     compared = prints.select("*", votes(F.col("_own")).alias("_a"), votes(F.col("_copy")).alias("_b"), votes(F.col("_next")).alias("_c"))
     near = lambda other, votes: F.when(F.col("_own") == F.col(other), F.lit(1.0)).otherwise(likeness(F.col("_a"), F.col(votes)))
     return compared.select(
