@@ -31,3 +31,9 @@ def test_scoped_scan_pushes_filters_and_prunes(spark):
     assert "PushedFilters: [" in text and "region" in text.split("PushedFilters")[1][:400]
     read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "vendor_name" not in read_schema and "attribute1" not in read_schema
+
+
+@pytest.mark.parametrize("job", [LQ.invoice_error_messages])
+def test_line_checks_compare_positions_not_whole_lines(spark, job):
+    text = plan_text(job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")))
+    assert "po_segment1" not in text  # it takes part in the order of lines, but in no rule
