@@ -33,7 +33,7 @@ def test_scoped_scan_pushes_filters_and_prunes(spark):
     assert "vendor_name" not in read_schema and "attribute1" not in read_schema
 
 
-@pytest.mark.parametrize("job", [LQ.invoice_error_messages])
+@pytest.mark.parametrize("job", [LQ.invoice_error_messages, LQ.invoice_error_messages_exact])
 def test_line_checks_compare_positions_not_whole_lines(spark, job):
     text = plan_text(job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")))
     assert "po_segment1" not in text  # it takes part in the order of lines, but in no rule
