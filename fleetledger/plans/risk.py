@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetledger.operators import ledger as L
 from fleetledger.operators.common import exact_in
 from fleetledger.plans.validation import invoice_signals
+from fleetledger.session import kept
 
 FEATURES = ["vin_invalid", "credit_note", "pay_y", "pay_n", "pay_p", "pay_other", "log_lines",
             "company_failures", "conv_po_conflict", "header_conflict", "unknown_bucket", "no_lines",
@@ -41,12 +42,26 @@ def features(signals: DataFrame) -> DataFrame:
         F.log1p(F.col("company_failures").cast("double")).alias("company_failures"))
 
 
+def describe(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """The features of each invoice, written to a table: training passes over them many times."""
+    return kept(features(invoice_signals(invoices, lines)), "invoice_features")
+
+
+def outcomes(ledger: DataFrame) -> DataFrame:
+    """Ledger invoices with a final status and their label."""
+    return ledger.where(F.col("sent_status").isin(GOOD_OUTCOMES + BAD_OUTCOMES)).select(
+        "invoice_id", F.when(exact_in(F.col("sent_status"), BAD_OUTCOMES), 1.0).otherwise(0.0).alias("label"))
+
+
+def past_invoices(headers: DataFrame, labelled: DataFrame) -> DataFrame:
+    """One header row of each invoice with an outcome."""
+    return L.representative_headers(headers.join(labelled.select("invoice_id"), "invoice_id", "left_semi"))
+
+
 def training_set(headers: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ledger invoices with a final status, their features and label."""
-    labelled = ledger.where(F.col("sent_status").isin(GOOD_OUTCOMES + BAD_OUTCOMES)).select(
-        "invoice_id", F.when(exact_in(F.col("sent_status"), BAD_OUTCOMES), 1.0).otherwise(0.0).alias("label"))
-    invoices = L.representative_headers(headers.join(labelled.select("invoice_id"), "invoice_id", "left_semi"))
-    return features(invoice_signals(invoices, lines)).join(labelled, "invoice_id")
+    labelled = outcomes(ledger)
+    return describe(past_invoices(headers, labelled), lines).join(labelled, "invoice_id")
 
 
 def train(training: DataFrame) -> PipelineModel:
@@ -55,9 +70,9 @@ def train(training: DataFrame) -> PipelineModel:
     return pipe.fit(training)
 
 
-def score(model: PipelineModel, invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    f = features(invoice_signals(invoices, lines))
-    scored = model.transform(f)
+def score(model: PipelineModel, described: DataFrame) -> DataFrame:
+    """Risk of each invoice of :func:`describe`."""
+    scored = model.transform(described)
     from pyspark.ml.functions import vector_to_array
     risk = vector_to_array(F.col("probability"))[1]
     return scored.select("invoice_id", risk.alias("risk"), (risk >= 0.5).alias("likely_error"))

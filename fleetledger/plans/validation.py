@@ -19,14 +19,7 @@ def invoice_signals(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """
     keys = invoices.select("invoice_id", "oic_instance_id").distinct()
     own = lines.join(keys, ["invoice_id", "oic_instance_id"], "left_semi")
-    a = LN.annotate_lines(own)
-    checks = LN.line_checks(a)
-    conflicts = LN.po_conflicts(a).drop("last_conflict")
-    sums = LN.bucket_sums(a).select(*LN.GROUP, "unknown_tag")
-    attrs = LN.last_attributes(a)
-    counts = own.groupBy(*LN.GROUP).agg(F.count(F.lit(1)).cast("long").alias("line_rows"))
-    per = (counts.join(checks, LN.GROUP, "left").join(conflicts, LN.GROUP, "left")
-           .join(sums, LN.GROUP, "left").join(attrs, LN.GROUP, "left"))
+    per = LN.line_summary(LN.annotate_lines(own)).drop("last_conflict")
     j = invoices.join(per, ["invoice_id", "oic_instance_id"], "left")
     no_lines = F.coalesce(F.col("line_rows"), F.lit(0)) == 0
     po = L.strip_po_prefix(F.col("conv_po"), F.col("source_code"))
