@@ -47,6 +47,9 @@ def replay_history(headers: DataFrame, lines: DataFrame, ledger: DataFrame, run_
     return current
 
 
+INVOICES_AT_ONCE = 1_000_000  # of a paged run: what a stop can lose
+
+
 def _run_tag(region: str, run: str) -> str:
     """Label of one region's run, usable in a folder name."""
     return f"{quote(region, safe='')}~{quote(run, safe='')}"
@@ -60,16 +63,22 @@ def _page_ranges(headers: DataFrame, ledger: DataFrame, region: str, run: str, p
             .agg(F.min("invoice_id").alias("low"), F.max("invoice_id").alias("high")))
 
 
+def _finished_pages(spark, changed_base: str) -> int:
+    """Number of the run's first pages whose changes are committed."""
+    return max([0, *(int(label.removeprefix("upto")) for label in store.labels(spark, changed_base, "a"))])
+
+
 def run_extract_paged(spark, ledger_base: str, headers: DataFrame, lines: DataFrame, region: str, run: str,
                       run_ts: Column, page_size: int, work_base: str, max_pages: int | None = None,
                       profile: str = S.PROFILE_REPROCESS) -> DataFrame:
-    """Extract one run page by page; returns the ledger that this leaves.
+    """Extract one run in pages; returns the ledger that this leaves.
 
     The run's pending invoices are cut into ranges of ids once, in a committed table under
-    ``work_base``.  A page reads the headers, lines and ledger rows of its own range, and appends the
-    ledger rows that it changes there.  A committed page is skipped, so calling again after a stop
-    finishes the run with the ledger that an uninterrupted call gives.  With the last page, the ledger at
-    ``ledger_base`` gets its next version.  ``max_pages`` stops after that many new pages.
+    ``work_base``.  Pages follow each other in id order and don't influence each other, so those of up to
+    ``INVOICES_AT_ONCE`` invoices are extracted by one plan.  It reads the headers, lines and ledger rows of
+    their range, and appends the ledger rows that it changes there.  Committed pages are skipped, so calling
+    again after a stop finishes the run with the ledger that an uninterrupted call gives.  With the last page, the
+    ledger at ``ledger_base`` gets its next version.  ``max_pages`` stops after that many new pages.
     """
     tag = _run_tag(region, run)
     base, pages_base = work_base.rstrip("/"), f"{work_base.rstrip('/')}/pages"
@@ -78,26 +87,26 @@ def run_extract_paged(spark, ledger_base: str, headers: DataFrame, lines: DataFr
     ledger = store.read_snapshot(spark, ledger_base, schemas.INVOICE_LEDGER)
     if not store.has_version(spark, pages_base, tag):
         store.write_snapshot(_page_ranges(headers, ledger, region, run, page_size, profile), pages_base, version=tag)
-    # Three numbers for each page that this loop goes through.
-    pages = spark.read.parquet(store.version_path(spark, pages_base, tag)).orderBy("page").collect()
-    changed_base, done = f"{base}/{tag}", 0
+    pages = spark.read.parquet(store.version_path(spark, pages_base, tag))
+    changed_base = f"{base}/{tag}"
+    done, last = _finished_pages(spark, changed_base), pages.agg(F.max("page")).first()[0] or 0
+    stop = last if max_pages is None else min(last, done + max_pages)
     top = ledger.agg(F.max("record_id")).first()[0] or 0
 
     def merged() -> DataFrame:
         changed = store.read_appended(spark, changed_base, schemas.INVOICE_LEDGER)
         return ledger.join(changed.select("invoice_id"), "invoice_id", "left_anti").select(*changed.columns).unionByName(changed)
 
-    for page in pages:
-        label = f"page{page.page:06d}"
-        if store.has_version(spark, changed_base, label, prefix="a"):
-            continue
-        if done == max_pages:
-            return merged()
-        own = F.col("invoice_id").between(page.low, page.high)
+    while done < stop:
+        upto = min(stop, done + max(1, INVOICES_AT_ONCE // page_size))
+        ids = pages.where(F.col("page").between(done + 1, upto)).agg(F.min("low").alias("low"), F.max("high").alias("high")).first()
+        own = F.col("invoice_id").between(ids.low, ids.high)
         newest = store.read_appended(spark, changed_base, schemas.INVOICE_LEDGER).agg(F.max("record_id")).first()[0] or 0
         result = run_extract(headers.where(own), lines.where(own), ledger.where(own), region, run, run_ts, profile,
                              top_record_id=max(top, newest))
-        store.append(result.updated, changed_base, version=label)
-        done += 1
+        store.append(result.updated, changed_base, version=f"upto{upto:012d}")
+        done = upto
+    if done < last:
+        return merged()
     store.write_snapshot(merged(), ledger_base, version=tag)
     return store.read_snapshot(spark, ledger_base, schemas.INVOICE_LEDGER)
