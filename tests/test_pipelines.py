@@ -59,6 +59,17 @@ def test_pages_leave_the_ledger_of_one_run(spark, profile):
     assert sorted(map(str, paged.collect())) == sorted(map(str, result.ledger.collect()))
 
 
+def test_small_pages_share_a_plan(spark, monkeypatch):
+    from fleetledger.plans import replay
+    plans = []
+    monkeypatch.setattr(replay, "run_extract", lambda *args, **more: plans.append(1) or run_extract(*args, **more))
+    small = folder("sf0.001")
+    whole = PQ._extract(spark, small, S.PROFILE_REPROCESS)
+    assert whole.processed.count() > 3
+    paged = PQ._extract_pages(spark, small, S.PROFILE_REPROCESS, 1, 1, None)  # one invoice a page, stopped after the first
+    assert sorted(map(str, paged.collect())) == sorted(map(str, whole.ledger.collect())) and len(plans) == 2
+
+
 def test_multi_run_ledger_unique(spark):
     led = PQ.invoice_multi_run_ledger(spark, folder())
     assert led.count() == led.select("invoice_id").distinct().count()
