@@ -99,6 +99,19 @@ def test_stream_registration_laws(spark):
     assert kept.exceptAll(out.select(*kept.columns)).count() == 0
 
 
+def test_small_header_files_register_in_one_batch(spark):
+    from fleetledger.session import scratch_path
+    from fleetledger.sources import store
+    from fleetledger.streaming.registration import current_ledger, start_ledger_registration
+    t, source, base = Tables(spark, folder("sf0.001")), scratch_path(spark, "headers"), scratch_path(spark, "registered")
+    t.invoice_headers.repartition(4).write.parquet(source)
+    store.write_snapshot(t.invoice_ledger, base)
+    start_ledger_registration(spark, source, base, scratch_path(spark, "offsets")).awaitTermination()
+    ledger = current_ledger(spark, base)
+    assert len(store.labels(spark, base, "a")) == 1
+    assert ledger.count() == ledger.select("invoice_id").distinct().count() > t.invoice_ledger.count()
+
+
 def test_one_pass_load_equals_sequential_loads(spark):
     from fleetledger.plans.vehicle_load import VehicleState, run_vehicle_load
     from fleetledger.session import scratch_path
