@@ -34,7 +34,7 @@ from fleetledger.operators import ledger as L
 from fleetledger.operators import lines as LN
 from fleetledger.operators import selection as S
 from fleetledger.operators.common import exact_eq, exact_in
-from fleetledger.session import ensure_checkpointing
+from fleetledger.session import ensure_checkpointing, kept
 
 # Header rows that agree in these columns are one row.
 HEADER_COLUMNS = ["invoice_id", "plate_number", "vendor_id", "segment1", "vendor_name", "vendor_site_code", "wfapproval_status",
@@ -166,7 +166,7 @@ def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region:
         seen, F.count(F.lit(1)).alias("header_rows"), F.count(F.when(F.col("rejected"), 1)).alias("rejected_rows")).checkpoint(eager=True)
     sel = rows.where("applies")
     # The lines are read once: those of the selected invoices, of every run.
-    own_lines = lines.join(rows.select("invoice_id").distinct(), "invoice_id", "left_semi").checkpoint(eager=True)
+    own_lines = kept(lines.select(*schemas.LINE_KEY_COLS).join(rows.select("invoice_id").distinct(), "invoice_id", "left_semi"), "own_lines")
 
     # 2. ledger rows of the selected invoices: existing rows plus registrations
     existing = ledger.join(sel.select("invoice_id"), "invoice_id", "left_semi")
