@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetledger.operators import ledger as L
 from fleetledger.operators.common import exact_in
 from fleetledger.plans.validation import invoice_signals
-from fleetledger.session import kept
+from fleetledger.session import kept, scratch_path
 
 FEATURES = ["vin_invalid", "credit_note", "pay_y", "pay_n", "pay_p", "pay_other", "log_lines",
             "company_failures", "conv_po_conflict", "header_conflict", "unknown_bucket", "no_lines",
@@ -67,7 +67,10 @@ def training_set(headers: DataFrame, lines: DataFrame, ledger: DataFrame) -> Dat
 def train(training: DataFrame) -> PipelineModel:
     pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
                             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
-    return pipe.fit(training)
+    # A fitted model keeps its training summary and with it the session, which can't be sent to tasks; a stored one doesn't.
+    path = scratch_path(training.sparkSession, "risk_model")
+    pipe.fit(training).save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, described: DataFrame) -> DataFrame:

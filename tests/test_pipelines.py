@@ -155,3 +155,18 @@ def test_risk_model_beats_majority_on_held_out(spark):
     acc = test.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0]
     base = data.where(held).select(F.avg("label")).collect()[0][0]
     assert len(FEATURES) > 5 and acc >= max(base, 1 - base) - 0.02
+
+
+def test_risk_scores_after_an_observed_query(spark):
+    # Made-up invoices: those without a line end in error.
+    from pyspark.sql import Observation
+
+    from fleetledger.plans.risk import FEATURES, score, train
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    bad = (F.col("id") % 2).cast("double")
+    described = spark.range(40).select(F.col("id").alias("invoice_id"), bad.alias("label"),
+                                       *[(bad if c == "no_lines" else F.lit(0.0)).alias(c) for c in FEATURES])
+    scored = score(train(described), described.drop("label")).collect()
+    assert len(scored) == 40 and all(r.likely_error == (r.invoice_id % 2 == 1) for r in scored)
