@@ -107,17 +107,30 @@ def _last_set(when: Column, **values: Column) -> Column:
     return F.max(F.when(when, F.struct(*ORDER, F.struct(*[v.alias(k) for k, v in values.items()]).alias("values"))))["values"]
 
 
-def _amounts() -> dict[str, Column]:
-    """Ledger columns of a valid invoice's amounts: buckets, and header amounts, buckets and total as overpunch text."""
-    bucket = {b: F.coalesce(F.col(f"s_{b}"), F.lit(0)).cast(schemas.MONEY) for b in schemas.BUCKET_COLS}
-    total = F.lit(0)
-    for b in schemas.TOTAL_BUCKET_COLS:
-        total = total + bucket[b]
-    out = {"sum_of_amounts": F.coalesce(encode_overpunch(total), F.lit("0")), "format_zero": F.lit(schemas.ENCODED_ZERO)}
-    for b in schemas.BUCKET_COLS:
-        out[b] = (F.abs(bucket[b]) if b == "ic" else bucket[b]).cast(schemas.MONEY)
-        out[f"frm_{b}"] = F.coalesce(encode_overpunch(bucket[b]), F.lit("0"))
-    return out | {f"frm_{c}": encode_overpunch(F.col(c)) for c in schemas.HEADER_AMOUNT_COLS}
+# Amounts that a valid invoice gets: header amounts, buckets and the total.
+AMOUNTS = [*schemas.ENCODED_AMOUNT_COLS, "total"]
+
+
+def _amounts() -> Column:
+    """The amounts of a header row, in the order of ``AMOUNTS``."""
+    buckets = {b: f"coalesce(s_{b}, 0)" for b in schemas.BUCKET_COLS}
+    total = " + ".join(buckets[b] for b in schemas.TOTAL_BUCKET_COLS)
+    return F.expr(f"array({', '.join([*schemas.HEADER_AMOUNT_COLS, *buckets.values(), total])})").cast(f"array<{schemas.MONEY.simpleString()}>")
+
+
+def _next_values() -> dict[str, str]:
+    """SQL of the ledger columns that header rows set, from the groups of :func:`_settled`; a NULL group leaves its columns as they are."""
+    groups = {"status": ["sent_status"], "message": ["error_desc"], "run": ["oic_instance_id"], "code": ["inv_status_code"],
+              "payment": ["payment_flag", "payment_date"], "amounts": ["po_number"], "place": ["area_nummber"]}
+    values = {c: (group, f"g_{group}.{c}") for group, names in groups.items() for c in names}
+    for at, c in enumerate(AMOUNTS):
+        stored, text = f"g_amounts.money[{at}]", f"g_texts[{at}]"
+        if c in schemas.BUCKET_COLS:
+            values[c] = ("amounts", f"abs({stored})" if c == "ic" else stored)
+        values["sum_of_amounts" if c == "total" else f"frm_{c}"] = (
+            "amounts", text if c in schemas.HEADER_AMOUNT_COLS else f"coalesce({text}, '0')")
+    values["format_zero"] = ("amounts", f"'{schemas.ENCODED_ZERO}'")
+    return {c: f"if(g_{group} IS NULL, {c}, {value})" for c, (group, value) in values.items()}
 
 
 def _settled(rows: DataFrame, profile: str) -> DataFrame:
@@ -132,14 +145,14 @@ def _settled(rows: DataFrame, profile: str) -> DataFrame:
     area_found = F.col("g_line_work") & F.col("area").isNotNull() & F.lit(profile != S.PROFILE_OPEN_ONLY)
     return rows.groupBy("invoice_id", "x_region", "x_run").agg(
         _last_set(requeued | credit | error | advanced, sent_status=F.when(credit, F.lit("Manual")).when(
-            error, L.route_status(F.col("payment"), prior)).when(advanced, new).otherwise(F.lit("N"))).alias("status"),
+            error, L.route_status(F.col("payment"), prior)).when(advanced, new).otherwise(F.lit("N"))).alias("g_status"),
         _last_set(requeued | credit | error | bad_vin, error_desc=F.when(credit, F.lit(schemas.MSG_CREDIT_NOTE)).when(
-            bad_vin, S.vin_message()).when(error, F.col("g_msg"))).alias("message"),
-        _last_set(requeued | (paid & exact_eq(prior, "Sent")), oic_instance_id=run).alias("run"),
-        _last_set(valid & F.col("status_code").isNotNull(), inv_status_code=F.col("status_code")).alias("code"),
-        _last_set(paid, payment_flag=F.col("new_payment_flag"), payment_date=F.col("new_payment_date")).alias("payment"),
-        _last_set(encode, po_number=L.strip_po_prefix(F.col("conv_po"), F.col("source_code")), **_amounts()).alias("amounts"),
-        _last_set(encode | area_found, area_nummber=F.coalesce("area", F.lit(schemas.DEFAULT_AREA))).alias("place"),
+            bad_vin, S.vin_message()).when(error, F.col("g_msg"))).alias("g_message"),
+        _last_set(requeued | (paid & exact_eq(prior, "Sent")), oic_instance_id=run).alias("g_run"),
+        _last_set(valid & F.col("status_code").isNotNull(), inv_status_code=F.col("status_code")).alias("g_code"),
+        _last_set(paid, payment_flag=F.col("new_payment_flag"), payment_date=F.col("new_payment_date")).alias("g_payment"),
+        _last_set(encode, po_number=L.strip_po_prefix(F.col("conv_po"), F.col("source_code")), money=_amounts()).alias("g_amounts"),
+        _last_set(encode | area_found, area_nummber=F.coalesce("area", F.lit(schemas.DEFAULT_AREA))).alias("g_place"),
         _last_set(F.lit(True), prior_status=prior, payment=F.col("payment"), outcome=outcome, encoded=encode).alias("last"),
         F.max(credit | bad_vin | error).alias("flagged"),
         F.max(F.col("registers") | requeued | credit | bad_vin | error | advanced).alias("touched"))
@@ -188,14 +201,11 @@ def run_extract(headers: DataFrame, lines: DataFrame, ledger: DataFrame, region:
     w = L.status_transition(w, profile).withColumn("g_msg", LN.error_message(w, most=MOST_REPEATS))
 
     # 5. what the header rows leave in the ledger
-    w = base.join(_settled(w, profile), "invoice_id")
-    for group, names in (("status", ["sent_status"]), ("message", ["error_desc"]), ("run", ["oic_instance_id"]), ("code", ["inv_status_code"]),
-                         ("payment", ["payment_flag", "payment_date"]), ("amounts", ["po_number", *_amounts()]), ("place", ["area_nummber"])):
-        values = F.col(f"__{group}")
-        w = w.withColumnRenamed(group, f"__{group}").withColumns(
-            {c: F.when(values.isNotNull(), values[c]).otherwise(F.col(c)) for c in names}).drop(f"__{group}")
-    w = w.withColumns({"error_flag": F.when(F.col("flagged"), F.lit("Y")).otherwise(F.col("error_flag")),
-                       "last_update_date": F.when(F.col("touched"), run_ts).otherwise(F.col("last_update_date"))})
+    w = base.join(_settled(w, profile), "invoice_id").withColumn("g_texts", F.transform("g_amounts.money", encode_overpunch))
+    values = _next_values()
+    w = w.selectExpr(*[f"{values.get(c, c)} AS {c}" for c in ledger_cols], "x_region", "x_run", "last", "flagged", "touched").withColumns({
+        "error_flag": F.when(F.col("flagged"), F.lit("Y")).otherwise(F.col("error_flag")),
+        "last_update_date": F.when(F.col("touched"), run_ts).otherwise(F.col("last_update_date"))})
 
     # 6. PO and area over every run's lines, with the number of lines of this run
     bounds = L.po_area_bounds(own_lines, "invoice_id", "oic_instance_id").join(sel.select("invoice_id", "x_run").distinct(), "invoice_id")

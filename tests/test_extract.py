@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetledger import schemas
+from fleetledger.functions.overpunch import encode_overpunch
 from fleetledger.operators import selection as S
+from fleetledger.plans import invoice_extract
 from fleetledger.plans.invoice_extract import run_extract
 
 VIN = "1HGCM82633A004352"
@@ -99,3 +101,15 @@ def test_rows_of_one_run_each_use_its_lines(spark):
     lines = [{**LINE, "invoice_id": 1, "oic_instance_id": "A"}, {**LINE, "invoice_id": 1, "tag": "??"}]
     row = extract(spark, headers, lines, [], run=None).ledger.first()
     assert (row.sent_status, row.error_desc, row.bo) == ("Error", schemas.MSG_UNKNOWN_BUCKET, 5)
+
+
+def test_all_amounts_are_encoded_by_one_expression(spark, monkeypatch):
+    # A made-up invoice. An expression for each amount makes the plan of every page slow to build.
+    built = []
+    monkeypatch.setattr(invoice_extract, "encode_overpunch", lambda amount: built.append(1) or encode_overpunch(amount))
+    row = extract(spark, [{**HEADER, "invoice_id": 1, "dealer_invoice_amt": Decimal("7.01")}],
+                  [{**LINE, "invoice_id": 1}, {**LINE, "invoice_id": 1, "tag": "IC", "amount": Decimal("-2.5")}], []).updated.first()
+    assert len(built) == 1
+    assert (row.bo, row.ic, row.ad) == (5, Decimal("2.5"), 0)
+    assert (row.frm_bo, row.frm_ic, row.frm_ad, row.sum_of_amounts) == ("50{", "25}", schemas.ENCODED_ZERO, "50{")
+    assert (row.frm_dealer_invoice_amt, row.frm_fact_invoice_rebate_amt) == ("70A", schemas.ENCODED_ZERO)
