@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -284,3 +285,25 @@ def test_quality_tells_repeats_from_prose(spark, docs, rows, none):
     assert all((found[k].score > 0.5) == (k < 60) for k in [*range(60), *range(1000, 1060)]) and len(found) == len(rows) + 60
     assert {r.score for r in quality.score(statistics, quality.learn(labelled.where("label = 1"), "label")).collect()} == {1.0}
     assert quality.text_statistics(none).count() == 0
+
+
+def test_comparing_two_blocks_takes_little_memory():
+    # Made-up shingle sets: variants of one text, dealt over two blocks.
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 2 ** 62, 60)
+    members = []
+    for k in range(2000):
+        grams = base.copy()
+        changed = rng.random(60) < rng.choice([0.02, 0.3])
+        grams[changed] = rng.integers(0, 2 ** 62, int(changed.sum()))
+        members.append((k, k % 2, 1 + k % 3, np.unique(grams)))
+    tracemalloc.start()
+    found = list(nearduplicates._links(members, 0.8, True))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * len(members) ** 2
+    sets = [set(m[3].tolist()) for m in members]
+    near = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) - 1e-6
+    links = {key: n for key, _, n in found}
+    for k in range(0, 2000, 100):
+        assert links.get(k, 0) == sum(members[o][2] for o in range(2000) if o % 2 != k % 2 and near(k, o))
