@@ -171,3 +171,17 @@ def test_encode_amounts_keeps_ic_sign_and_total(spark):
     out = encode_amounts(spark.createDataFrame([tuple(row.values())], fields)).collect()[0]
     assert out.frm_ic == "123M" and out.frm_bo == "0" and out.sum_of_amounts == "0"
     assert out.frm_dealer_invoice_amt == "0000000000{" and out.format_zero == "0000000000{"
+
+
+def test_many_lines_get_more_ranges(spark, monkeypatch):
+    # However many lines there are, a task sorts a bounded number; one invoice may lie in several ranges.
+    rows = make_lines(spark, [(k // 3, "ITEM", "BO" if k % 5 else "XX", "1", "0", {"segment1": "A" if k % 7 else "B"}) for k in range(900)])
+    few = LN.line_checks(LN.flagged_lines(rows)).drop("last_conflict").collect()
+    monkeypatch.setattr(LN, "RANGE_LINES", 30)
+    sizes = [r["count"] for r in LN.ordered_lines(rows).groupBy(F.shiftright("okey", LN.RANGE_BITS)).count().collect()]
+    assert sum(sizes) == 900 and max(sizes) <= 90 and len(sizes) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checks = LN.line_checks(LN.flagged_lines(rows))
+    want = LN.line_checks(LN.annotate_lines(rows))
+    compared = [[r.company_failures, r.unknown_first, r.line_error] for df in (checks, want) for r in df.collect()]
+    assert compared[0] == compared[1] == [few[0].company_failures, few[0].unknown_first, few[0].line_error]
+    assert compared[0][0] > 100
