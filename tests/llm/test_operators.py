@@ -133,6 +133,31 @@ def test_repeated_lines_of_ordinary_length(spark):
     assert removed <= {(1, k) for k in range(300)} and len(removed) >= 0.97 * 300
 
 
+def test_repeated_lines_with_typos(spark):
+    # Made-up lines of 5 to 30 words, each with a copy that has one letter changed in three of ten words.
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    lines_of = [[], []]
+    for k in range(400):
+        line = ["".join(rng.choices(letters, k=rng.randint(3, 10))) for _ in range(5 + k % 26)]
+        copy = list(line)
+        for at in rng.sample(range(len(line)), max(1, round(0.3 * len(line)))):
+            copy[at] = copy[at][:1] + rng.choice(letters) + copy[at][2:]
+        for side, words in zip(lines_of, (line, copy), strict=True):
+            side.append(" ".join(words))
+    docs = spark.createDataFrame([(k, "\n".join(side)) for k, side in enumerate(lines_of)], "doc_id long, text string")
+    removed = {(r.doc_id, r["at"]) for r in lines.repeated_lines(docs).collect()}
+    assert removed <= {(1, k) for k in range(400)} and len(removed) >= 0.98 * 400
+
+
+def test_unlike_lines_of_common_words_are_not_compared(spark):
+    # Made-up lines of 20 words each, all from the same 200 words.
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(200)]
+    made = [(k, " ".join(rng.choices(words, k=20))) for k in range(3000)]
+    assert lines.shared_bands(spark.createDataFrame(made, "id long, line string")).count() <= 30
+
+
 def test_short_and_unspaced_lines(spark):
     # Made-up texts: short copies, marks only, blank lines, and a line without spaces with one character changed.
     texts = [(1, "All rights reserved.\n\n***\n天地玄黄宇宙洪荒日月盈昃"), (2, "all rights reserved\n\n***\n天地玄黄宇宙洪荒日月盈冬\n---"), (3, " \nOne\nOne")]
